@@ -1,0 +1,33 @@
+"""Sample jobs against their reference SQL, plus properties of splits and scalers."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from sphaera.plans import jobs
+from sphaera.plans.reference_sql import load_sql
+from tests.compare import assert_same
+
+KEYED = {
+    "clean_samples": ["sample_id"],
+    "split_samples": ["sample_id"],
+    "fit_and_scale_samples": ["sample_id"],
+    "describe_splits": ["dataset", "split", "column_name"],
+    "split_sizes": ["dataset", "split"],
+    "preview_samples": ["dataset", "split", "position"],
+    "assign_minibatches": ["sample_id"],
+    "fit_minmax_scaler": ["dataset", "column_name"],
+    "fit_robust_scaler": ["dataset", "column_name"],
+    "campaign_quality_report": ["campaign"],
+    "late_arrival_report": ["campaign"],
+    "null_counts": ["dataset", "column_name"],
+    "distinct_values": ["dataset", "ufac"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(KEYED))
+def test_matches_reference_sql(spark, sf_dir, duck, name):
+    result = getattr(jobs, name)(spark, sf_dir)
+    expected = duck.execute(load_sql(name)).df()
+    assert_same(result, expected, KEYED[name])
