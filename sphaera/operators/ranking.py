@@ -53,23 +53,58 @@ def rank_by_value(
     df: DataFrame,
     group_cols: Sequence[str],
     value: str,
-    tie_cols: Sequence[str] = (),
+    tie_cols: Sequence[Column | str] = (),
     rank_col: str = "rank",
     n_buckets: int = 64,
     accuracy: int = 10000,
 ) -> DataFrame:
     """0-based rank of ``value`` ascending within groups, ties broken by ``tie_cols``.
 
-    Bucket bounds are approximate quantiles of each group, so buckets are of
-    similar size whatever the distribution. Null values must be removed first.
+    NaN values rank after all numbers and nulls after NaN. Bucket bounds are
+    approximate quantiles of each group's numbers, so buckets are of similar
+    size whatever the distribution.
     """
     group_cols = list(group_cols)
+    v = F.col(value)
+    number = v.isNotNull() & ~F.isnan(v)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group_cols).agg(
+    bounds = df.where(number).groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx(value, fractions, accuracy)).alias("_bounds")
     )
-    joined = df.join(bounds, group_cols)
-    ranked = rank_by_buckets(
-        joined, group_cols, value_bucket(F.col(value), F.col("_bounds")), [F.col(value), *tie_cols], rank_col
+    joined = df.join(bounds, group_cols, "left")
+    bucket = (
+        F.when(v.isNull(), F.lit(n_buckets + 1))
+        .when(F.isnan(v), F.lit(n_buckets))
+        .otherwise(value_bucket(v, F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))))
     )
+    ranked = rank_by_buckets(joined, group_cols, bucket, [v.asc_nulls_last(), *tie_cols], rank_col)
     return ranked.drop("_bounds")
+
+
+def running_min(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value: str,
+    out_col: str,
+    bucket_width: int = 1024,
+) -> DataFrame:
+    """Running minimum of ``value`` in ``order_col`` order within groups, without sorting a group in one task.
+
+    ``order_col`` is integral; rows are bucketed by ``order_col div bucket_width``.
+    Each bucket's minimum is found by a partial aggregate, the minimum of all
+    earlier buckets by a window over the small bucket table, and the rest by a
+    window within the bucket.
+    """
+    group_cols = list(group_cols)
+    b = F.floor(F.col(order_col) / F.lit(bucket_width)).alias("_b")
+    with_b = df.withColumn("_b", b)
+    per_bucket = with_b.groupBy(*group_cols, "_b").agg(F.min(value).alias("_bmin"))
+    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select(*group_cols, "_b", F.min("_bmin").over(before).alias("_prefix"))
+    within = Window.partitionBy(*group_cols, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        with_b.join(prefix, [*group_cols, "_b"])
+        .withColumn(out_col, F.least(F.min(value).over(within), F.col("_prefix")))
+        .drop("_b", "_prefix")
+    )

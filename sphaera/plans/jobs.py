@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sphaera.operators import cleaning, profiling, scaling, splitting
+from sphaera.operators import cleaning, features, metrics, network, profiling, scaling, search, splitting, study
 from sphaera.plans.samples import SampleStages
-from sphaera.tables import read_table
+from sphaera.session import new_run_dir
+from sphaera.sources import csv_files, npy, stores
+from sphaera.tables import materialize, read_table
 
 # Samples -------------------------------------------------------------------------------
 
@@ -106,3 +108,277 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.approx_distinct_samples(read_table(spark, data_dir, "samples"))
+
+
+# Scored predictions ---------------------------------------------------------------------
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.scored_rows(read_table(spark, data_dir, "predictions"))
+
+
+def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    report, unreadable = metrics.evaluate_predictions(read_table(spark, data_dir, "predictions"))
+    unreadable.write.parquet(new_run_dir(spark, "unreadable_raw_text"))
+    return report
+
+
+def regression_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.regression_losses(_scored(spark, data_dir))
+
+
+def tolerance_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.tolerance_accuracy(_scored(spark, data_dir), tol=0.1)
+
+
+def relative_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.relative_errors(_scored(spark, data_dir)).select("trial_id", "smape", "nmae", "n_undefined")
+
+
+def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.residuals(_scored(spark, data_dir))
+
+
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.residual_histogram(_scored(spark, data_dir), bins=30)
+
+
+def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.normal_qq(_scored(spark, data_dir))
+
+
+def _scored_with_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = SampleStages(spark, data_dir, write=False).clean
+    return metrics.with_sample_angles(_scored(spark, data_dir), clean)
+
+
+def model_error_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.model_error_by_factor(_scored_with_samples(spark, data_dir))
+
+
+def error_by_angle_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.error_by_angle_bins(_scored_with_samples(spark, data_dir))
+
+
+def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.approx_error_quantiles(_scored(spark, data_dir))
+
+
+def batch_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = study.current_trials(read_table(spark, data_dir, "trials"))
+    return metrics.batch_epoch_metrics(_scored(spark, data_dir), cur)
+
+
+# Studies -------------------------------------------------------------------------------
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.current_trials(read_table(spark, data_dir, "trials"))
+
+
+def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.study_report(
+        _current(spark, data_dir), read_table(spark, data_dir, "epochs"), read_table(spark, data_dir, "studies")
+    )
+
+
+def _report_with_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    studies = read_table(spark, data_dir, "studies").select("study_id", "feature_set", "kind")
+    return _report(spark, data_dir).join(F.broadcast(studies), "study_id")
+
+
+def model_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.model_sizes(_current(spark, data_dir), read_table(spark, data_dir, "studies"))
+
+
+def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study summaries, written as one summary CSV and one best-parameter CSV per study."""
+    report = _report(spark, data_dir)
+    out = new_run_dir(spark, "study_report")
+    csv_files.write_study_summaries(report, f"{out}/summaries")
+    csv_files.write_best_parameters(study.best_trial(_current(spark, data_dir)), f"{out}/best_parameters")
+    study.trial_state_counts(_current(spark, data_dir), read_table(spark, data_dir, "studies")).write.parquet(f"{out}/state_counts")
+    return report
+
+
+def trial_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.trial_state_counts(_current(spark, data_dir), read_table(spark, data_dir, "studies"))
+
+
+def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.best_trial(_current(spark, data_dir))
+
+
+def top_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.top_trials(_report_with_set(spark, data_dir), n=10)
+
+
+def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.trial_history(read_table(spark, data_dir, "epochs"))
+
+
+def threshold_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.threshold_epochs(read_table(spark, data_dir, "epochs"), limit=3.0)
+
+
+def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.best_epochs(read_table(spark, data_dir, "epochs"))
+
+
+def optimization_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.optimization_history(_current(spark, data_dir))
+
+
+def loss_by_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.loss_by_trial(_report(spark, data_dir))
+
+
+def trial_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.trial_curves(_current(spark, data_dir), read_table(spark, data_dir, "epochs"))
+
+
+def param_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.param_slices(_current(spark, data_dir))
+
+
+def trial_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.trial_timeline(_current(spark, data_dir))
+
+
+def param_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.param_importance(_current(spark, data_dir))
+
+
+def param_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.param_frequencies(_current(spark, data_dir))
+
+
+def parallel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.parallel_coordinates(_report(spark, data_dir))
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _report_with_set(spark, data_dir).where(F.col("kind") == "tuning")
+    return study.compare_feature_sets(rows, n=10)
+
+
+def study_compute_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.study_compute_report(_current(spark, data_dir), read_table(spark, data_dir, "epochs"))
+
+
+def time_to_target_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.time_to_target_by_study(_current(spark, data_dir), read_table(spark, data_dir, "epochs"))
+
+
+def upsert_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every trial snapshot into a trial table keyed by trial_id; newer updated_at wins."""
+    store = new_run_dir(spark, "trial_table")
+    stores.merge_trial_snapshots(read_table(spark, data_dir, "trials"), store)
+    return spark.read.parquet(store).select(*study.TRIAL_COLUMNS)
+
+
+def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.best_checkpoint(read_table(spark, data_dir, "epochs"), read_table(spark, data_dir, "weights"))
+
+
+# Networks ------------------------------------------------------------------------------
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.checkpoint_catalog(
+        read_table(spark, data_dir, "weights"), read_table(spark, data_dir, "trials"), read_table(spark, data_dir, "studies")
+    )
+
+
+def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trial's latest checkpoint scored on the test split; results and refused checkpoints are written."""
+    st = SampleStages(spark, data_dir)
+    catalog = _catalog(spark, data_dir)
+    latest = network.latest_checkpoints(catalog)
+    latest.where(F.col("reason").isNotNull()).write.parquet(f"{st.run_dir}/refused_checkpoints")
+    scored = network.score_split(
+        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), latest, "test"
+    )
+    return materialize(network.with_raw_text(scored), f"{st.run_dir}/test_scores").select(
+        "trial_id", "epoch", "sample_id", "true_scaled", "pred_scaled", "true_raw", "pred_raw"
+    )
+
+
+def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = SampleStages(spark, data_dir)
+    scored = network.score_split(
+        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), _catalog(spark, data_dir), "val"
+    )
+    return network.checkpoint_metrics(scored)
+
+
+def test_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.test_error_report(score_test_split(spark, data_dir))
+
+
+def response_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = SampleStages(spark, data_dir)
+    catalog = _catalog(spark, data_dir)
+    chosen = network.best_model(read_table(spark, data_dir, "trials"), read_table(spark, data_dir, "studies"), catalog, "X3")
+    return network.response_surface(
+        spark, st.clean, st.scaler("standard"), read_table(spark, data_dir, "weights"), chosen, gridsize=500, u_fac=100.0
+    )
+
+
+def checkpoint_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all checkpoints to a store keyed by study, trial and epoch (twice, as a retry would), then load each trial's latest."""
+    weights = network.unique_weights(read_table(spark, data_dir, "weights"))
+    owners = study.current_trials(read_table(spark, data_dir, "trials")).select("trial_id", "study_id")
+    rows = weights.join(owners, "trial_id")
+    store = new_run_dir(spark, "checkpoint_store")
+    stores.write_checkpoints(rows, store)
+    stores.write_checkpoints(rows, store)
+    keys = stores.latest_checkpoint_keys(spark, store)
+    return stores.load_checkpoints(spark, store, keys).select(
+        "trial_id", "layer", "study_id", "epoch", "n_in", "n_out", "weight", "bias"
+    )
+
+
+# Array files and features ----------------------------------------------------------------
+
+
+def ingest_npy_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, bad = npy.ingest_npy_files(read_table(spark, data_dir, "npy_files"))
+    out = new_run_dir(spark, "npy_ingest")
+    bad.write.parquet(f"{out}/quarantine")
+    return materialize(rows, f"{out}/rows")
+
+
+def name_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = npy.ingest_npy_files(read_table(spark, data_dir, "npy_files"))
+    return features.name_features(rows)
+
+
+def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.assemble_feature_vectors(SampleStages(spark, data_dir).scaled)
+
+
+def slice_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.slice_by_factor(SampleStages(spark, data_dir, write=False).clean, u=100.0)
+
+
+def radial_point_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = SampleStages(spark, data_dir, write=False).clean
+    return features.radial_point_cloud(read_table(spark, data_dir, "predictions"), clean)
+
+
+# Search ------------------------------------------------------------------------------------
+
+
+def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the next wave's candidates (24 draws per wave, as the sampler's default) for every tuning study."""
+    current = _current(spark, data_dir)
+    waves = current.agg(F.coalesce(F.max("trial_number"), F.lit(0)).alias("m")).collect()[0]["m"]
+    candidates = search.sample_configurations(spark, 24, offset=int(waves) + 1)
+    return search.score_candidates(current, read_table(spark, data_dir, "studies"), candidates)
+
+
+def successive_halving(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.successive_halving(
+        _current(spark, data_dir), read_table(spark, data_dir, "epochs"), read_table(spark, data_dir, "studies")
+    )
