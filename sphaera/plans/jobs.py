@@ -52,7 +52,7 @@ def assign_minibatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    stats = SampleStages(spark, data_dir, write=False).scaler(method)
+    stats = SampleStages(spark, data_dir).scaler(method)
     return stats
 
 
@@ -90,7 +90,7 @@ def approx_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = SampleStages(spark, data_dir, write=False)
+    st = SampleStages(spark, data_dir)
     return cleaning.campaign_quality_report(st.raw, st.clean)
 
 
@@ -103,7 +103,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.distinct_values(SampleStages(spark, data_dir, write=False).clean)
+    return cleaning.distinct_values(SampleStages(spark, data_dir).clean)
 
 
 def approx_distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_with_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = SampleStages(spark, data_dir, write=False).clean
+    clean = SampleStages(spark, data_dir).clean
     return metrics.with_sample_angles(_scored(spark, data_dir), clean)
 
 
@@ -359,11 +359,11 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.slice_by_factor(SampleStages(spark, data_dir, write=False).clean, u=100.0)
+    return features.slice_by_factor(SampleStages(spark, data_dir).clean, u=100.0)
 
 
 def radial_point_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = SampleStages(spark, data_dir, write=False).clean
+    clean = SampleStages(spark, data_dir).clean
     return features.radial_point_cloud(read_table(spark, data_dir, "predictions"), clean)
 
 

@@ -13,20 +13,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sphaera.operators import cleaning, scaling, splitting
 from sphaera.session import new_run_dir
-from sphaera.tables import materialize, read_table
+from sphaera.tables import materialize, read_table, table_path
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and modification time of the samples files, so a changed input gets new stages."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "samples"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ()
+    st = fs.getContentSummary(path)
+    return (int(st.getLength()), int(st.getFileCount()), int(fs.getFileStatus(path).getModificationTime()))
 
 
 class SampleStages:
-    """Lazily computed, written stages of the sample pipeline for one input folder."""
+    """Lazily computed, written stages of the sample pipeline for one input folder.
+
+    Stages written in this session are shared: a later job on the same,
+    unchanged input reads the cleaned, split and scaled tables already written
+    instead of rebuilding them.
+    """
+
+    _shared: dict[tuple, dict] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str, run_dir: str | None = None, write: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.write = write
-        self.run_dir = run_dir or (new_run_dir(spark, "samples") if write else None)
+        if write and run_dir is None:
+            key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _fingerprint(spark, data_dir))
+            shared = self._shared.setdefault(key, {"run_dir": new_run_dir(spark, "samples"), "paths": {}})
+            self.run_dir = shared["run_dir"]
+            self._paths = shared["paths"]
+        else:
+            self.run_dir = run_dir or (new_run_dir(spark, "samples") if write else None)
+            self._paths = {}
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, f"{self.run_dir}/{name}") if self.write else df
+        if not self.write:
+            return df
+        if name in self._paths:
+            return self.spark.read.parquet(self._paths[name])
+        out = materialize(df, f"{self.run_dir}/{name}")
+        self._paths[name] = f"{self.run_dir}/{name}"
+        return out
 
     @cached_property
     def raw(self) -> DataFrame:
