@@ -160,8 +160,11 @@ def successive_halving(current: DataFrame, epochs: DataFrame, studies: DataFrame
             F.when((F.col("_r") < keep_n) & ~F.isnan("value"), F.lit("keep")).otherwise(F.lit("prune")).alias("decision"),
         )
         out.append(decided)
-        pruned = decided.where(F.col("decision") == "prune").select("trial_id")
-        alive = alive.join(pruned, "trial_id", "left_anti")
+        # A later rung admits only trials kept here; brackets without this rung are unaffected.
+        kept = decided.where(F.col("decision") == "keep").select("trial_id")
+        alive = alive.where(~F.col("bracket").isin(brackets)).unionByName(
+            alive.where(F.col("bracket").isin(brackets)).join(kept, "trial_id", "left_semi")
+        )
     if not out:
         return current.sparkSession.createDataFrame(
             [], "study_id bigint, trial_number bigint, bracket int, step int, value double, rank int, n_participants bigint, decision string"

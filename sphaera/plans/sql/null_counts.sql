@@ -5,14 +5,14 @@ WITH s AS (
   FROM samples
 ), c AS (
   SELECT label, count(*) AS n_rows,
-    count(*) FILTER (WHERE zen IS NULL OR isnan(zen)) AS zen,
-    count(*) FILTER (WHERE azi IS NULL OR isnan(azi)) AS azi,
-    count(*) FILTER (WHERE x IS NULL OR isnan(x)) AS x,
-    count(*) FILTER (WHERE y IS NULL OR isnan(y)) AS y,
-    count(*) FILTER (WHERE z IS NULL OR isnan(z)) AS z,
-    count(*) FILTER (WHERE ufac IS NULL OR isnan(ufac)) AS ufac,
-    count(*) FILTER (WHERE sph IS NULL OR coalesce(list_bool_or(list_transform(sph, lambda v: v IS NULL OR isnan(v))), false)) AS sph,
-    count(*) FILTER (WHERE f_1 IS NULL OR isnan(f_1)) AS f_1
+    count(*) FILTER (WHERE zen IS NULL OR (CAST(zen AS VARCHAR) ILIKE '%nan%')) AS zen,
+    count(*) FILTER (WHERE azi IS NULL OR (CAST(azi AS VARCHAR) ILIKE '%nan%')) AS azi,
+    count(*) FILTER (WHERE x IS NULL OR (CAST(x AS VARCHAR) ILIKE '%nan%')) AS x,
+    count(*) FILTER (WHERE y IS NULL OR (CAST(y AS VARCHAR) ILIKE '%nan%')) AS y,
+    count(*) FILTER (WHERE z IS NULL OR (CAST(z AS VARCHAR) ILIKE '%nan%')) AS z,
+    count(*) FILTER (WHERE ufac IS NULL OR (CAST(ufac AS VARCHAR) ILIKE '%nan%')) AS ufac,
+    count(*) FILTER (WHERE sph IS NULL OR coalesce(list_bool_or(list_transform(sph, lambda v: v IS NULL OR (CAST(v AS VARCHAR) ILIKE '%nan%'))), false)) AS sph,
+    count(*) FILTER (WHERE f_1 IS NULL OR (CAST(f_1 AS VARCHAR) ILIKE '%nan%')) AS f_1
   FROM s GROUP BY label
 )
 SELECT label AS dataset, column_name, n_rows, n_missing

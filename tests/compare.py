@@ -1,23 +1,22 @@
-"""Comparing a Spark result with a DuckDB statement of the same result."""
+"""Comparing a Spark result with a DuckDB statement of the same result, row by row via Arrow."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
-import pandas as pd
-
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        v = v.tolist()
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, dt.datetime):
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, float)):
+        return float(v)
     return v
 
 
@@ -34,29 +33,30 @@ def _close(a, b, rel, abs_):
         if math.isinf(a) or math.isinf(b):
             return a == b
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    return pd.Timestamp(a) == pd.Timestamp(b) if not isinstance(a, (int, float)) else a == b
+    return a == b
 
 
-def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:+030.12f}") if isinstance(v, (int, float)) and not isinstance(v, bool)
+                 else (1, str(v)) for v in row)
 
 
-def _sort_key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{v:+030.12f}") for v in row)
+def rows_of(table, cols: list[str]) -> list[tuple]:
+    data = table.select(cols).to_pylist()
+    return [tuple(_norm(r[c]) for c in cols) for r in data]
 
 
-def assert_same(spark_df, duck_df: pd.DataFrame, key: list[str], rel: float = 1e-6, abs_: float = 1e-9) -> None:
+def assert_same(spark_df, expected_arrow, key: list[str], rel: float = 1e-6, abs_: float = 1e-9) -> None:
     """Rows equal by key, all columns of the Spark result, floats within tolerance."""
-    left = spark_df.toPandas() if hasattr(spark_df, "toPandas") else spark_df
-    cols = list(left.columns)
-    missing = [c for c in cols if c not in duck_df.columns]
+    left = spark_df.toArrow()
+    right = expected_arrow.to_arrow_table() if hasattr(expected_arrow, "to_arrow_table") else expected_arrow
+    cols = list(left.column_names)
+    missing = [c for c in cols if c not in right.column_names]
     assert not missing, f"reference lacks columns {missing}"
-    assert len(left) == len(duck_df), f"row count {len(left)} != reference {len(duck_df)}"
-    lrows = sorted(_rows(left, cols), key=lambda r: _sort_key([r[cols.index(k)] for k in key]))
-    rrows = sorted(_rows(duck_df, cols), key=lambda r: _sort_key([r[cols.index(k)] for k in key]))
+    assert left.num_rows == right.num_rows, f"row count {left.num_rows} != reference {right.num_rows}"
+    idx = [cols.index(k) for k in key]
+    lrows = sorted(rows_of(left, cols), key=lambda r: _sort_key([r[i] for i in idx]))
+    rrows = sorted(rows_of(right, cols), key=lambda r: _sort_key([r[i] for i in idx]))
     for lr, rr in zip(lrows, rrows):
         for c, a, b in zip(cols, lr, rr):
             assert _close(a, b, rel, abs_), f"column {c}: {a!r} != {b!r} in row {lr}"
