@@ -1,0 +1,404 @@
+"""Training multilayer perceptrons on Spark: local SGD with model averaging.
+
+Rows are hashed into a fixed number of shards (from the row count, at most
+``rows_per_shard`` each), persisted once, and kept in place across epochs.
+Each epoch broadcasts the weights and optimizer state; every shard permutes
+its rows with a seed of (seed, epoch, shard), runs its mini-batches with
+dropout, and emits its updated tensors in chunks; the chunks are averaged on
+executors, weighted by row count (Zinkevich et al. 2010; McMahan et al.
+2017). With one shard this is exactly the sequential mini-batch loop.
+Validation after each epoch is the distributed forward pass of
+:mod:`sphaera.operators.network`, with dropout off.
+
+Losses: ``mse``, ``mae``, ``smooth_l1`` / ``huber`` (threshold 1).
+Optimizers (coupled L2 weight decay, on biases too): ``Adam`` (β = 0.9,
+0.999, ε = 1e-8), ``SGD`` with Nesterov momentum, ``RMSprop`` (α = 0.99,
+ε = 1e-8, momentum). Weights start uniform in ±1/√n_in.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sphaera.functions.hashing import uniform
+from sphaera.operators import network
+from sphaera.operators.metrics import r2_expr, smooth_l1
+
+CHUNK = 1 << 18
+
+
+@dataclass
+class TrainConfig:
+    """One network configuration and its training settings."""
+
+    hidden_units: int
+    hidden_layers: int
+    width_type: str = "constant"
+    dropout: float = 0.0
+    batch_size: int = 64
+    lr: float = 1e-5
+    weight_decay: float = 0.0
+    momentum: float = 0.9
+    optimizer: str = "Adam"
+    loss: str = "smooth_l1"
+    epochs: int = 1000
+    seed: int = 42
+    rows_per_shard: int = 250_000
+
+
+def layer_widths(h: int, layers: int, width_type: str) -> list[int]:
+    if width_type == "constant":
+        return [h] * layers
+    if width_type == "upward":
+        return [min(2048, h * 2**i) for i in range(layers)]
+    if width_type == "downward":
+        return [max(64, h // 2**i) for i in range(layers)]
+    raise ValueError(f"unknown width type {width_type!r}")
+
+
+def init_layers(d: int, widths: list[int], seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    rng = np.random.default_rng(seed)
+    dims = [d, *widths, 1]
+    out = []
+    for n_in, n_out in zip(dims[:-1], dims[1:]):
+        bound = 1.0 / math.sqrt(n_in)
+        out.append((rng.uniform(-bound, bound, (n_out, n_in)).astype(np.float32),
+                    rng.uniform(-bound, bound, n_out).astype(np.float32)))
+    return out
+
+
+def loss_grad(kind: str, e: np.ndarray) -> tuple[float, np.ndarray]:
+    """Mean loss of errors e = prediction − target, and its gradient with respect to the predictions."""
+    n = e.shape[0]
+    if kind == "mse":
+        return float(np.mean(e * e)), 2.0 * e / n
+    if kind == "mae":
+        return float(np.mean(np.abs(e))), np.sign(e) / n
+    if kind in ("smooth_l1", "huber"):
+        small = np.abs(e) < 1.0
+        val = np.where(small, 0.5 * e * e, np.abs(e) - 0.5)
+        return float(np.mean(val)), np.where(small, e, np.sign(e)) / n
+    raise ValueError(f"unknown loss {kind!r}")
+
+
+def forward_backward(layers, x, y, dropout: float, rng, loss: str):
+    """One mini-batch: loss and gradients, dropout after each hidden ReLU (kept units scaled by 1/(1 − p))."""
+    acts, masks = [x], []
+    a = x
+    last = len(layers) - 1
+    for i, (w, b) in enumerate(layers):
+        z = a @ w.T + b
+        if i < last:
+            a = np.maximum(z, 0.0)
+            if dropout > 0:
+                m = (rng.random(a.shape) >= dropout).astype(a.dtype) / (1.0 - dropout)
+                a = a * m
+            else:
+                m = None
+            masks.append(m)
+            acts.append(a)
+        else:
+            a = z
+    pred = a[:, 0]
+    value, g_out = loss_grad(loss, pred - y)
+    grads = [None] * len(layers)
+    delta = g_out.astype(x.dtype)[:, None]
+    for i in range(last, -1, -1):
+        w, _ = layers[i]
+        grads[i] = (delta.T @ acts[i], delta.sum(axis=0))
+        if i > 0:
+            delta = delta @ w
+            if masks[i - 1] is not None:
+                delta = delta * masks[i - 1]
+            delta = delta * (acts[i] > 0)
+    return value, grads, pred
+
+
+def optimizer_step(params, grads, state, cfg: TrainConfig) -> None:
+    """In-place update of ``params`` (a flat list of arrays) with coupled weight decay."""
+    state["t"] = state.get("t", 0) + 1
+    t = state["t"]
+    for k, (p, g) in enumerate(zip(params, grads)):
+        if cfg.weight_decay:
+            g = g + cfg.weight_decay * p
+        if cfg.optimizer == "Adam":
+            m = state.setdefault(f"m{k}", np.zeros_like(p))
+            v = state.setdefault(f"v{k}", np.zeros_like(p))
+            m *= 0.9
+            m += 0.1 * g
+            v *= 0.999
+            v += 0.001 * g * g
+            mhat = m / (1 - 0.9**t)
+            vhat = v / (1 - 0.999**t)
+            p -= cfg.lr * mhat / (np.sqrt(vhat) + 1e-8)
+        elif cfg.optimizer == "SGD":
+            buf = state.setdefault(f"b{k}", np.zeros_like(p))
+            buf *= cfg.momentum
+            buf += g
+            p -= cfg.lr * (g + cfg.momentum * buf)
+        elif cfg.optimizer == "RMSprop":
+            v = state.setdefault(f"v{k}", np.zeros_like(p))
+            buf = state.setdefault(f"b{k}", np.zeros_like(p))
+            v *= 0.99
+            v += 0.01 * g * g
+            buf *= cfg.momentum
+            buf += g / (np.sqrt(v) + 1e-8)
+            p -= cfg.lr * buf
+        else:
+            raise ValueError(f"unknown optimizer {cfg.optimizer!r}")
+
+
+def _flatten(layers) -> list[np.ndarray]:
+    return [t for wb in layers for t in wb]
+
+
+def _unflatten(flat: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(flat[i], flat[i + 1]) for i in range(0, len(flat), 2)]
+
+
+def _pack(state: dict) -> dict[str, np.ndarray]:
+    return {k: v for k, v in state.items() if isinstance(v, np.ndarray)}
+
+
+def train_epoch_fn(bc, cfg: TrainConfig, epoch: int):
+    """The per-partition training step: one row per (tensor, chunk) of each shard's updated state."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [f for f in frames if len(f)]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        base = bc.value
+        for shard, shard_rows in rows.groupby("shard"):
+            shard_rows = shard_rows.sort_values("sample_id")
+            x = np.stack(shard_rows["features"].to_numpy()).astype(np.float32)
+            y = shard_rows["target"].to_numpy().astype(np.float32)
+            rng = np.random.default_rng([cfg.seed, epoch, int(shard)])
+            order = rng.permutation(len(y))
+            params = [p.copy() for p in base["params"]]
+            state = {k: v.copy() for k, v in base["state"].items()}
+            state["t"] = base["t"]
+            loss_sum, n_batches = 0.0, 0
+            for lo in range(0, len(y), cfg.batch_size):
+                idx = order[lo:lo + cfg.batch_size]
+                value, grads, _ = forward_backward(_unflatten(params), x[idx], y[idx], cfg.dropout, rng, cfg.loss)
+                loss_sum += value
+                n_batches += 1
+                optimizer_step(params, _flatten(grads), state, cfg)
+            tensors = {f"p{k}": p for k, p in enumerate(params)}
+            tensors.update({f"s_{k}": v for k, v in _pack(state).items()})
+            out = []
+            for name, arr in tensors.items():
+                flat = arr.reshape(-1)
+                for c in range(0, max(1, flat.size), CHUNK):
+                    out.append((name, c // CHUNK, len(y), flat[c:c + CHUNK].astype(np.float64).tobytes(), loss_sum, n_batches, state["t"]))
+            yield pd.DataFrame(out, columns=["name", "chunk", "n", "blob", "loss_sum", "n_batches", "t"])
+
+    return run
+
+
+def _average(frames: pd.DataFrame) -> pd.DataFrame:
+    w = frames["n"].to_numpy(dtype=np.float64)
+    arrs = np.stack([np.frombuffer(b, dtype=np.float64) for b in frames["blob"]])
+    avg = (arrs * w[:, None]).sum(axis=0) / w.sum()
+    return pd.DataFrame({
+        "name": [frames["name"].iloc[0]], "chunk": [frames["chunk"].iloc[0]], "blob": [avg.tobytes()],
+        "n": [int(w.sum())], "loss_sum": [float((frames["loss_sum"]).sum())], "n_batches": [int(frames["n_batches"].sum())],
+        "t": [int(frames["t"].max())],
+    })
+
+
+@dataclass
+class TrainResult:
+    history: list[dict] = field(default_factory=list)
+    best_layers: list | None = None
+    best_epoch: int | None = None
+    last_layers: list | None = None
+    n_params: int = 0
+
+
+def _val_metrics_local(layers, xv: np.ndarray, yv: np.ndarray) -> dict:
+    if len(yv) == 0:
+        return {"val_loss": None, "val_mse": None, "val_r2": None}
+    p = network.forward(xv, [(w.astype(np.float64), b.astype(np.float64)) for w, b in layers])
+    if np.isnan(p).any():
+        return {"val_loss": None, "val_mse": None, "val_r2": None}
+    e = yv - p
+    small = np.abs(e) < 1
+    sst = float(np.var(yv) * len(yv))
+    sse = float(np.sum(e * e))
+    r2 = (1.0 if np.max(np.abs(e)) == 0 else 0.0) if sst == 0 else 1.0 - sse / sst
+    return {"val_loss": float(np.mean(np.where(small, 0.5 * e * e, np.abs(e) - 0.5))), "val_mse": sse / len(yv), "val_r2": r2}
+
+
+def single_task_fn(cfg: TrainConfig, input_width: int):
+    """All epochs of one network in one task, for training data that fits one shard.
+
+    Emits one row per epoch (history) and, last, the best epoch's tensors.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [f for f in frames if len(f)]
+        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["sample_id", "features", "target", "is_val"])
+        rows = rows.sort_values("sample_id")
+        tr, va = rows[~rows["is_val"]], rows[rows["is_val"]]
+        x = np.stack(tr["features"].to_numpy()).astype(np.float32) if len(tr) else np.zeros((0, input_width), np.float32)
+        y = tr["target"].to_numpy().astype(np.float32)
+        xv = np.stack(va["features"].to_numpy()).astype(np.float64) if len(va) else np.zeros((0, input_width))
+        yv = va["target"].to_numpy().astype(np.float64)
+        layers = init_layers(input_width, layer_widths(cfg.hidden_units, cfg.hidden_layers, cfg.width_type), cfg.seed)
+        params = _flatten(layers)
+        state: dict = {}
+        best, best_loss, best_epoch = None, math.inf, None
+        hist = []
+        for epoch in range(1, cfg.epochs + 1):
+            rng = np.random.default_rng([cfg.seed, epoch, 0])
+            order = rng.permutation(len(y))
+            loss_sum, n_batches = 0.0, 0
+            for lo in range(0, len(y), cfg.batch_size):
+                idx = order[lo:lo + cfg.batch_size]
+                value, grads, _ = forward_backward(_unflatten(params), x[idx], y[idx], cfg.dropout, rng, cfg.loss)
+                loss_sum += value
+                n_batches += 1
+                optimizer_step(params, _flatten(grads), state, cfg)
+            m = _val_metrics_local(_unflatten(params), xv, yv)
+            hist.append((epoch, loss_sum / max(1, n_batches), m["val_loss"], m["val_mse"], m["val_r2"], None))
+            if m["val_loss"] is not None and m["val_loss"] < best_loss:
+                best_loss, best_epoch = m["val_loss"], epoch
+                best = [p.copy() for p in params]
+        if best is None:
+            best, best_epoch = params, cfg.epochs
+        blobs = [(None, None, None, None, None, np.asarray(p, dtype=np.float32).tobytes()) for p in best]
+        out = pd.DataFrame(hist + blobs, columns=["epoch", "train_loss", "val_loss", "val_mse", "val_r2", "blob"])
+        out["best_epoch"] = best_epoch
+        yield out
+
+    return run
+
+
+def train_mlp(rows: DataFrame, cfg: TrainConfig, input_width: int, val_rows: DataFrame | None = None,
+              on_epoch=None) -> TrainResult:
+    """Train one network on ``rows`` (sample_id, features array, target) and validate on ``val_rows`` each epoch.
+
+    Returns the per-epoch history (train_loss as the mean of batch losses
+    with dropout on; val_loss, val_mse, val_r2 pooled over validation rows)
+    and the weights of the earliest epoch with the lowest validation loss.
+    """
+    spark = rows.sparkSession
+    n_rows = rows.count()
+    shards = max(1, math.ceil(n_rows / cfg.rows_per_shard))
+    if shards == 1 and on_epoch is None:
+        return _train_one_task(rows, cfg, input_width, val_rows)
+    sharded = rows.select(
+        "sample_id", F.col("features").cast("array<float>").alias("features"), F.col("target").cast("float").alias("target"),
+        F.floor(uniform("shard", F.col("sample_id")) * shards).cast("int").alias("shard"),
+    ).repartition(shards, "shard").persist(StorageLevel.MEMORY_AND_DISK)
+    widths = layer_widths(cfg.hidden_units, cfg.hidden_layers, cfg.width_type)
+    layers = init_layers(input_width, widths, cfg.seed)
+    params = _flatten(layers)
+    state: dict = {}
+    t = 0
+    result = TrainResult(n_params=sum(p.size for p in params))
+    best_loss = math.inf
+    schema = "name string, chunk int, n long, blob binary, loss_sum double, n_batches long, t long"
+    try:
+        for epoch in range(1, cfg.epochs + 1):
+            bc = spark.sparkContext.broadcast({"params": params, "state": _pack(state), "t": t})
+            trained = sharded.mapInPandas(train_epoch_fn(bc, cfg, epoch), schema)
+            averaged = trained.groupBy("name", "chunk").applyInPandas(_average, schema).collect()
+            bc.unpersist()
+            tensors: dict[str, list] = {}
+            loss_sum, n_batches = 0.0, 0
+            for r in averaged:
+                tensors.setdefault(r["name"], []).append((r["chunk"], np.frombuffer(r["blob"], dtype=np.float64)))
+                if r["name"] == "p0" and r["chunk"] == 0:
+                    loss_sum, n_batches, t = r["loss_sum"], r["n_batches"], r["t"]
+            def rebuild(name, like):
+                parts = [a for _, a in sorted(tensors[name], key=lambda x: x[0])]
+                return np.concatenate(parts).astype(np.float32).reshape(like.shape)
+            params = [rebuild(f"p{k}", p) for k, p in enumerate(params)]
+            state = {k[2:]: rebuild(k, params[int(k[3:])]) for k in tensors if k.startswith("s_")}
+            layers = _unflatten(params)
+            row = {"epoch": epoch, "train_loss": loss_sum / max(1, n_batches)}
+            if val_rows is not None:
+                row.update(validation_metrics(val_rows, layers))
+                if row["val_loss"] is not None and row["val_loss"] < best_loss:
+                    best_loss = row["val_loss"]
+                    result.best_layers = [(w.copy(), b.copy()) for w, b in layers]
+                    result.best_epoch = epoch
+            result.history.append(row)
+            if on_epoch is not None:
+                on_epoch(row, layers)
+    finally:
+        sharded.unpersist()
+    result.last_layers = layers
+    if result.best_layers is None:
+        result.best_layers, result.best_epoch = layers, cfg.epochs
+    return result
+
+
+def _train_one_task(rows: DataFrame, cfg: TrainConfig, input_width: int, val_rows: DataFrame | None) -> TrainResult:
+    cols = ["sample_id", F.col("features").cast("array<double>").alias("features"), F.col("target").cast("double").alias("target")]
+    both = rows.select(*cols, F.lit(False).alias("is_val"))
+    if val_rows is not None:
+        both = both.unionByName(val_rows.select(*cols, F.lit(True).alias("is_val")))
+    schema = "epoch int, train_loss double, val_loss double, val_mse double, val_r2 double, blob binary, best_epoch int"
+    out = both.repartition(1).mapInPandas(single_task_fn(cfg, input_width), schema).collect()
+    widths = layer_widths(cfg.hidden_units, cfg.hidden_layers, cfg.width_type)
+    shapes = []
+    for n_in, n_out in zip([input_width, *widths], [*widths, 1]):
+        shapes += [(n_out, n_in), (n_out,)]
+    blobs = [r["blob"] for r in out if r["blob"] is not None]
+    flat = [np.frombuffer(b, dtype=np.float32).reshape(sh).copy() for b, sh in zip(blobs, shapes)]
+    res = TrainResult(n_params=sum(int(np.prod(sh)) for sh in shapes))
+    res.history = [
+        {"epoch": r["epoch"], "train_loss": r["train_loss"], "val_loss": r["val_loss"], "val_mse": r["val_mse"], "val_r2": r["val_r2"]}
+        for r in sorted((r for r in out if r["blob"] is None), key=lambda r: r["epoch"])
+    ]
+    res.best_layers = _unflatten(flat)
+    res.best_epoch = out[0]["best_epoch"] if out else None
+    res.last_layers = None
+    return res
+
+
+def validation_metrics(val_rows: DataFrame, layers) -> dict:
+    """Pooled loss (smooth L1), MSE and R² of one network over validation rows (dropout off)."""
+    model = [(0, 0, [(w.astype(np.float64), b.astype(np.float64)) for w, b in layers])]
+    preds = network.predict(val_rows.select("sample_id", "features"), model)
+    j = preds.join(val_rows.select("sample_id", F.col("target").alias("y")), "sample_id")
+    e = F.col("y") - F.col("pred_scaled")
+    r = j.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("pred_scaled").isNull()).alias("nan"),
+        F.avg(smooth_l1(e)).alias("loss"), F.avg(e * e).alias("mse"), r2_expr(F.col("y"), e).alias("r2"),
+    ).collect()[0]
+    if r["nan"]:
+        return {"val_loss": None, "val_mse": None, "val_r2": None}
+    return {"val_loss": r["loss"], "val_mse": r["mse"], "val_r2": r["r2"]}
+
+
+def weights_table(layers, trial_id: int, epoch: int, **extra) -> pa.Table:
+    """One network in the weights layout (trial_id, epoch, layer, n_in, n_out, weight, bias) as an Arrow table."""
+    def as_list(arrs):
+        flat = [np.asarray(a, dtype=np.float32).reshape(-1) for a in arrs]
+        offsets = np.cumsum([0] + [f.size for f in flat]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(flat) if flat else np.zeros(0, np.float32)))
+    n = len(layers)
+    cols = {k: pa.array([v] * n) for k, v in extra.items()}
+    cols.update({
+        "trial_id": pa.array([trial_id] * n, pa.int64()), "epoch": pa.array([epoch] * n, pa.int32()),
+        "layer": pa.array(list(range(n)), pa.int32()),
+        "n_in": pa.array([int(w.shape[1]) for w, _ in layers], pa.int32()),
+        "n_out": pa.array([int(w.shape[0]) for w, _ in layers], pa.int32()),
+        "weight": as_list([w for w, _ in layers]), "bias": as_list([b for _, b in layers]),
+    })
+    return pa.table(cols)
+

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sphaera.operators import cleaning, features, metrics, network, profiling, scaling, search, splitting, study
+from sphaera.functions.schema import FEATURE_COLUMNS
+from sphaera.operators import cleaning, features, metrics, network, profiling, scaling, search, splitting, study, training
 from sphaera.plans.samples import SampleStages
 from sphaera.session import new_run_dir
 from sphaera.sources import csv_files, npy, stores
@@ -382,3 +383,37 @@ def successive_halving(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.successive_halving(
         _current(spark, data_dir), read_table(spark, data_dir, "epochs"), read_table(spark, data_dir, "studies")
     )
+
+
+# Training ----------------------------------------------------------------------------------
+
+# The project's fixed network: 5 hidden layers of 900 units, dropout 0.2, batch 512,
+# learning rate 1e-4, weight decay 1e-5, Adam, Huber loss, 120 epochs, seed 42.
+FIXED_MODEL = dict(hidden_units=900, hidden_layers=5, width_type="constant", dropout=0.2, batch_size=512, lr=1e-4,
+                   weight_decay=1e-5, optimizer="Adam", loss="huber", epochs=120, seed=42)
+
+
+def train_fixed_model(spark: SparkSession, data_dir: str, datasets: tuple[str, ...] = ("X3", "X4"),
+                      epochs: int | None = None) -> DataFrame:
+    """Train the fixed configuration on each angular feature set; write history and best-epoch weights.
+
+    The written weights use trial_id = −study_id of the feature set's fixed-baseline study.
+    """
+    st = SampleStages(spark, data_dir)
+    studies = read_table(spark, data_dir, "studies")
+    fixed = {r["feature_set"]: r["study_id"] for r in studies.where(F.col("kind") == "fixed").select("feature_set", "study_id").collect()}
+    cfg = training.TrainConfig(**{**FIXED_MODEL, **({"epochs": epochs} if epochs else {})})
+    out = new_run_dir(spark, "train_fixed_model")
+    history, tables = [], []
+    for ds in datasets:
+        rows = st.scaled.where(F.col("dataset") == ds).select("sample_id", "split", "features", F.col("f_1_scaled").alias("target"))
+        width = len(FEATURE_COLUMNS[ds])
+        res = training.train_mlp(rows.where(F.col("split") == "train"), cfg, width, rows.where(F.col("split") == "val"))
+        for h in res.history:
+            history.append((ds, h["epoch"], h["train_loss"], h.get("val_loss"), h.get("val_r2"), int(res.n_params)))
+        tables.append(training.weights_table(res.best_layers, -int(fixed.get(ds, 0)), int(res.best_epoch), dataset=ds))
+    hist = spark.createDataFrame(history, "dataset string, epoch int, train_loss double, val_loss double, val_r2 double, n_params bigint")
+    hist.write.parquet(f"{out}/history")
+    for t in tables:
+        spark.createDataFrame(t).write.mode("append").parquet(f"{out}/weights")
+    return spark.read.parquet(f"{out}/history")
