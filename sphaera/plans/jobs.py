@@ -77,9 +77,10 @@ def fit_power_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     st = SampleStages(spark, data_dir)
     stats, outliers = profiling.profile_splits(st.rows, st.scaled)
-    outliers.write.parquet(f"{st.run_dir}/outliers")
-    profiling.density_curves(st.scaled).write.parquet(f"{st.run_dir}/density_curves")
-    return stats
+    out = new_run_dir(spark, "profile_splits")
+    outliers.write.parquet(f"{out}/outliers")
+    profiling.density_curves(st.scaled).write.parquet(f"{out}/density_curves")
+    return materialize(stats, f"{out}/box_statistics")
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,13 +295,14 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trial's latest checkpoint scored on the test split; results and refused checkpoints are written."""
     st = SampleStages(spark, data_dir)
+    out = new_run_dir(spark, "score_test_split")
     catalog = _catalog(spark, data_dir)
     latest = network.latest_checkpoints(catalog)
-    latest.where(F.col("reason").isNotNull()).write.parquet(f"{st.run_dir}/refused_checkpoints")
+    latest.where(F.col("reason").isNotNull()).write.parquet(f"{out}/refused_checkpoints")
     scored = network.score_split(
         st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), latest, "test"
     )
-    return materialize(network.with_raw_text(scored), f"{st.run_dir}/test_scores").select(
+    return materialize(network.with_raw_text(scored), f"{out}/test_scores").select(
         "trial_id", "epoch", "sample_id", "true_scaled", "pred_scaled", "true_raw", "pred_raw"
     )
 
