@@ -22,18 +22,20 @@ SAMPLE_COLUMNS = [
 ]
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def normalise_label(label: Column | str, keep_unknown: bool = False) -> Column:
     """Trim white space and match case-insensitively to a known feature set, in its canonical spelling.
 
-    Unknown labels become null, or stay as given with ``keep_unknown``.
+    Unknown labels become null, or stay as given with ``keep_unknown``. The
+    lookup is one constant map, so the label is trimmed and upper-cased once.
     """
     label = F.col(label) if isinstance(label, str) else label
-    trimmed = F.regexp_replace(label, r"^\s+|\s+$", "")
-    upper = F.upper(trimmed)
-    expr = None
-    for name in FEATURE_SETS:
-        expr = F.when(upper == name.upper(), F.lit(name)) if expr is None else expr.when(upper == name.upper(), F.lit(name))
-    return expr.otherwise(label) if keep_unknown else expr
+    key = F.upper(F.trim(label, F.lit(WHITE_SPACE)))
+    canonical = F.create_map(*[x for name in FEATURE_SETS for x in (F.lit(name.upper()), F.lit(name))])
+    found = F.try_element_at(canonical, key)
+    return F.coalesce(found, label) if keep_unknown else found
 
 
 def latest_delivery(samples: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +81,8 @@ def profile_splits(raw_rows: DataFrame, scaled_rows: DataFrame) -> tuple[DataFra
     """
     raw = long_values(raw_rows).withColumn("units", F.lit("raw"))
     scaled = long_values(scaled_rows, target="f_1_scaled").withColumn("units", F.lit("scaled"))
-    vals = raw.unionByName(scaled)
+    # Quartiles, whiskers and outliers each read these values; keep them for the job's passes.
+    vals = raw.unionByName(scaled).persist(StorageLevel.MEMORY_AND_DISK)
     group = GROUP + ["units"]
     stats, outliers = box_statistics(vals, group)
     out_stats = stats.select(

@@ -48,6 +48,8 @@ def exact_quantiles(
         .select(*group_cols, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
     )
 
+    if sizes.where(F.col("n") > small_group).limit(1).count() == 0:
+        return small
     large_rows = tagged.where(F.col("n") > small_group)
     delta = 4.0 / accuracy
     bracket_probs: list[float] = []

@@ -14,6 +14,7 @@ becomes 1.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -206,13 +207,15 @@ def fit_power_lambda(vals: DataFrame, lo: float = -4.0, hi: float = 4.0, points:
 
 def fit_power(rows: DataFrame) -> DataFrame:
     """Yeo-Johnson λ by maximum likelihood, then mean and population σ of ψ_λ, over training rows."""
-    vals = long_values(_train_rows(rows)).select("dataset", "column_index", "value")
+    # Every grid round scans these values; keep them for the fit.
+    vals = long_values(_train_rows(rows)).select("dataset", "column_index", "value").persist(StorageLevel.MEMORY_AND_DISK)
     lam = fit_power_lambda(vals)
     psi = yeo_johnson(F.col("value"), F.col("lambda"))
     stats = vals.join(F.broadcast(lam), ["dataset", "column_index"]).groupBy("dataset", "column_index", "lambda").agg(
         F.avg(psi).alias("mean"), F.stddev_pop(psi).alias("std")
     )
-    return _finish(stats, "power", F.col("mean"), F.col("std"), F.col("lambda"))
+    out = _finish(stats, "power", F.col("mean"), F.col("std"), F.col("lambda"))
+    return out
 
 
 def fit_scaler(rows: DataFrame, method: str = "standard") -> DataFrame:
