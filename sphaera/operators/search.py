@@ -31,7 +31,8 @@ WIDTH_TYPES = ["constant", "downward", "upward"]
 DROPOUT_RANGE = (0.0, 0.5)
 
 
-def configuration_columns(key: str = "candidate") -> list:
+def configuration_columns(key: str = "candidate", layer_range: tuple[int, int] = LAYER_RANGE,
+                          unit_range: tuple[int, int] = UNIT_RANGE) -> list:
     """Columns of a configuration drawn from the search space for integer key ``key``."""
     def pick(values, tag):
         arr = F.array(*[F.lit(v) for v in values])
@@ -39,8 +40,8 @@ def configuration_columns(key: str = "candidate") -> list:
 
     lr = F.pow(F.lit(10.0), F.lit(math.log10(LR_RANGE[0])) + uniform("lr", key) * (math.log10(LR_RANGE[1]) - math.log10(LR_RANGE[0])))
     wd = F.pow(F.lit(10.0), F.lit(math.log10(WD_RANGE[0])) + uniform("weight_decay", key) * (math.log10(WD_RANGE[1]) - math.log10(WD_RANGE[0])))
-    layers = (F.lit(LAYER_RANGE[0]) + F.floor(uniform("hidden_layers", key) * (LAYER_RANGE[1] - LAYER_RANGE[0] + 1))).cast("int")
-    units = (F.lit(UNIT_RANGE[0]) + F.floor(uniform("hidden_units", key) * (UNIT_RANGE[1] - UNIT_RANGE[0] + 1))).cast("int")
+    layers = (F.lit(layer_range[0]) + F.floor(uniform("hidden_layers", key) * (layer_range[1] - layer_range[0] + 1))).cast("int")
+    units = (F.lit(unit_range[0]) + F.floor(uniform("hidden_units", key) * (unit_range[1] - unit_range[0] + 1))).cast("int")
     drop = F.lit(DROPOUT_RANGE[0]) + uniform("drop_out", key) * (DROPOUT_RANGE[1] - DROPOUT_RANGE[0])
     return [
         lr.alias("lr"), pick(BATCH_SIZES, "batch_size").cast("int").alias("batch_size"), wd.alias("weight_decay"),
@@ -49,9 +50,12 @@ def configuration_columns(key: str = "candidate") -> list:
     ]
 
 
-def sample_configurations(spark: SparkSession, n: int, offset: int = 0) -> DataFrame:
+def sample_configurations(spark: SparkSession, n: int, offset: int = 0, layer_range: tuple[int, int] = LAYER_RANGE,
+                          unit_range: tuple[int, int] = UNIT_RANGE) -> DataFrame:
     """``n`` configurations with keys offset … offset + n − 1, drawn with u(parameter, key)."""
-    return spark.range(offset, offset + n).select(F.col("id").alias("candidate"), *configuration_columns("id"))
+    return spark.range(offset, offset + n).select(
+        F.col("id").alias("candidate"), *configuration_columns("id", layer_range, unit_range)
+    )
 
 
 def _unit(col: str, lo: float, hi: float, log: bool = False):

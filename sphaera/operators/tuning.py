@@ -1,0 +1,331 @@
+"""Tuning studies: waves of configurations trained in parallel and pruned at synchronous rungs.
+
+A study draws its first configurations at random from the search space and
+later ones by candidate scoring against the complete trials so far. Each
+wave trains its trials in parallel, one task per trial: the feature set's
+training and validation rows (at most ``rows_per_trial``, checked) are copied
+once per trial of the wave. Training stops at every rung step; the
+successive-halving rule over all of the study's reports decides which wave
+trials continue, so rung decisions are synchronous within a wave.
+
+Everything a study produces is appended to Parquet stores under ``root``:
+trial snapshots (``trials``), per-epoch history (``epochs``) and each
+trial's best checkpoint (``checkpoints``). A stopped study resumes from the
+stores: finished trials are kept and only the rest of the budget runs.
+Model state between segments stays in Spark (written tables), never on the
+driver.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import json
+import math
+import time
+import uuid
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sphaera.operators import search, training
+from sphaera.operators.study import current_trials
+from sphaera.sources import fs, stores
+from sphaera.tables import materialize
+
+TRIALS_PER_STUDY = 1_000_000
+
+
+@dataclass
+class StudySpec:
+    """A tuning study: its feature set, budget and training settings."""
+
+    study_id: int
+    feature_set: str
+    n_trials: int = 100
+    epochs: int = 100
+    wave_size: int = 8
+    startup_trials: int = 10
+    candidates_per_trial: int = 24
+    loss: str = "smooth_l1"
+    optimizer: str = "Adam"
+    seed: int = 42
+    rows_per_trial: int = 250_000
+    layer_range: tuple[int, int] = search.LAYER_RANGE
+    unit_range: tuple[int, int] = search.UNIT_RANGE
+
+
+SEGMENT_SCHEMA = (
+    "trial_number long, kind string, epoch int, train_loss double, train_acc double, train_smape double, "
+    "train_nmae double, train_mse double, train_r2 double, val_loss double, val_acc double, val_smape double, "
+    "val_nmae double, val_mse double, val_r2 double, elapsed_min double, blob binary"
+)
+METRIC_NAMES = ["loss", "acc", "smape", "nmae", "mse", "r2"]
+
+
+def _pooled(y: np.ndarray, p: np.ndarray, loss: str) -> dict:
+    """Loss, accuracy, sMAPE, nMAE, MSE and R² over rows (percent where the metric is one)."""
+    if len(y) == 0 or np.isnan(p).any():
+        return {m: float("nan") for m in METRIC_NAMES}
+    e = y - p
+    lval, _ = training.loss_grad(loss, p - y)
+    denom = (np.abs(p) + np.abs(y)) / 2
+    ok = denom > 0
+    sst = float(np.var(y) * len(y))
+    sse = float(np.sum(e * e))
+    return {
+        "loss": lval, "acc": 100.0 * float(np.mean(np.abs(e) < 0.1)),
+        "smape": 100.0 * float(np.mean(np.abs(e[ok]) / denom[ok])) if ok.any() else float("nan"),
+        "nmae": 100.0 * float(np.mean(np.abs(e)) / np.mean(np.abs(y))) if np.mean(np.abs(y)) > 0 else float("nan"),
+        "mse": sse / len(y), "r2": (1.0 if np.max(np.abs(e)) == 0 else 0.0) if sst == 0 else 1.0 - sse / sst,
+    }
+
+
+def _save(arrays: dict) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **arrays)
+    return buf.getvalue()
+
+
+def _load(blob: bytes) -> dict:
+    with np.load(io.BytesIO(blob), allow_pickle=False) as z:
+        return {k: z[k] for k in z.files}
+
+
+def segment_fn(e_from: int, e_to: int, input_width: int):
+    """Train one trial (its rows and its state row) from epoch ``e_from`` to ``e_to``; emit history and new state."""
+
+    def run(key, data: pd.DataFrame, state_rows: pd.DataFrame) -> pd.DataFrame:
+        tn = int(key[0])
+        st = state_rows.iloc[0]
+        cfg = training.TrainConfig(**json.loads(st["config"]))
+        data = data.sort_values("sample_id")
+        tr, va = data[~data["is_val"]], data[data["is_val"]]
+        x = np.stack(tr["features"].to_numpy()).astype(np.float32)
+        y = tr["target"].to_numpy().astype(np.float32)
+        xv = np.stack(va["features"].to_numpy()).astype(np.float64) if len(va) else np.zeros((0, input_width))
+        yv = va["target"].to_numpy().astype(np.float64)
+        n_layers = cfg.hidden_layers + 1
+        if st["blob"] is None:
+            layers = training.init_layers(input_width, training.layer_widths(cfg.hidden_units, cfg.hidden_layers, cfg.width_type), cfg.seed + tn)
+            params = training._flatten(layers)
+            opt, t, best, best_loss, best_epoch, minutes = {}, 0, [p.copy() for p in params], math.inf, 0, 0.0
+        else:
+            z = _load(st["blob"])
+            params = [z[f"p{k}"] for k in range(2 * n_layers)]
+            best = [z[f"best{k}"] for k in range(2 * n_layers)]
+            opt = {k[4:]: v for k, v in z.items() if k.startswith("opt_")}
+            t, best_loss, best_epoch, minutes = int(z["t"]), float(z["best_loss"]), int(z["best_epoch"]), float(z["minutes"])
+        opt["t"] = t
+        started = time.perf_counter()
+        rows = []
+        for epoch in range(e_from, e_to + 1):
+            rng = np.random.default_rng([cfg.seed, tn, epoch])
+            order = rng.permutation(len(y))
+            batch_vals = {m: [] for m in ("loss", "smape", "nmae", "mse")}
+            preds = np.empty(len(y), dtype=np.float64)
+            for lo in range(0, len(y), cfg.batch_size):
+                idx = order[lo:lo + cfg.batch_size]
+                value, grads, pred = training.forward_backward(training._unflatten(params), x[idx], y[idx], cfg.dropout, rng, cfg.loss)
+                preds[lo:lo + len(idx)] = pred
+                m = _pooled(y[idx].astype(np.float64), pred.astype(np.float64), cfg.loss)
+                for k in batch_vals:
+                    batch_vals[k].append(m[k])
+                training.optimizer_step(params, training._flatten(grads), opt, cfg)
+            pooled = _pooled(y[order].astype(np.float64), preds, cfg.loss)
+            train = {k: float(np.nanmean(v)) if v and not np.all(np.isnan(v)) else float("nan") for k, v in batch_vals.items()}
+            train.update({"acc": pooled["acc"], "r2": pooled["r2"]})
+            val = _pooled(yv, network_forward(params, xv), cfg.loss)
+            elapsed = minutes + (time.perf_counter() - started) / 60.0
+            rows.append((tn, "epoch", epoch, *[train[m] for m in METRIC_NAMES], *[val[m] for m in METRIC_NAMES], elapsed, None))
+            if not math.isnan(val["loss"]) and val["loss"] < best_loss:
+                best_loss, best_epoch, best = val["loss"], epoch, [p.copy() for p in params]
+        arrays = {f"p{k}": p for k, p in enumerate(params)}
+        arrays.update({f"best{k}": p for k, p in enumerate(best)})
+        arrays.update({f"opt_{k}": v for k, v in opt.items() if isinstance(v, np.ndarray)})
+        arrays.update({"t": np.array(opt["t"]), "best_loss": np.array(best_loss), "best_epoch": np.array(best_epoch),
+                       "minutes": np.array(minutes + (time.perf_counter() - started) / 60.0)})
+        nan = float("nan")
+        rows.append((tn, "state", e_to, *([nan] * 12), arrays["minutes"].item(), _save(arrays)))
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
+
+    return run
+
+
+def network_forward(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    from sphaera.operators.network import forward
+
+    layers = [(params[i].astype(np.float64), params[i + 1].astype(np.float64)) for i in range(0, len(params), 2)]
+    return forward(x, layers) if len(x) else np.zeros(0)
+
+
+def checkpoint_rows_fn(input_width: int, study_id: int):
+    """Best-epoch weights of each finished trial's state, in the weights layout."""
+
+    def run(frames):
+        for pdf in frames:
+            out = []
+            for tn, cfg_json, blob in zip(pdf["trial_number"], pdf["config"], pdf["blob"]):
+                cfg = json.loads(cfg_json)
+                z = _load(blob)
+                n_layers = cfg["hidden_layers"] + 1
+                for k in range(n_layers):
+                    w, b = z[f"best{2 * k}"], z[f"best{2 * k + 1}"]
+                    out.append((study_id, study_id * TRIALS_PER_STUDY + int(tn), int(z["best_epoch"]), k, int(w.shape[1]), int(w.shape[0]),
+                                w.astype(np.float32).reshape(-1).tolist(), b.astype(np.float32).tolist()))
+            yield pd.DataFrame(out, columns=["study_id", "trial_id", "epoch", "layer", "n_in", "n_out", "weight", "bias"])
+
+    return run
+
+
+CHECKPOINT_SCHEMA = "study_id long, trial_id long, epoch int, layer int, n_in int, n_out int, weight array<float>, bias array<float>"
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+class StudyStores:
+    """The Parquet stores of one tuning workspace."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.trials, self.epochs, self.checkpoints = f"{self.root}/trials", f"{self.root}/epochs", f"{self.root}/checkpoints"
+
+    def current(self, study_id: int) -> DataFrame | None:
+        if not fs.exists(self.spark, self.trials):
+            return None
+        return current_trials(self.spark.read.parquet(self.trials).where(F.col("study_id") == study_id))
+
+    def epoch_rows(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.epochs) if fs.exists(self.spark, self.epochs) else None
+
+
+def _trial_rows(spark, spec: StudySpec, configs: list[dict], state: str, values: dict, start: dt.datetime, end: dt.datetime | None):
+    rows = []
+    for c in configs:
+        tn = c["trial_number"]
+        rows.append((spec.study_id * TRIALS_PER_STUDY + tn, spec.study_id, tn, state if tn not in values else values[tn][0],
+                     None if tn not in values else values[tn][1], c["lr"], c["batch_size"], c["weight_decay"], c["hidden_layers"],
+                     c["hidden_units"], c["width_type"], c["drop_out"], start, end if state != "RUNNING" else None,
+                     end or start, json.dumps({"optimizer": spec.optimizer, "loss": spec.loss, "seed": spec.seed})))
+    schema = ("trial_id long, study_id long, trial_number long, state string, value double, lr double, batch_size int, "
+              "weight_decay double, hidden_layers int, hidden_units int, width_type string, drop_out double, "
+              "datetime_start timestamp, datetime_complete timestamp, updated_at timestamp, user_attrs string")
+    return spark.createDataFrame(rows, schema)
+
+
+def _propose(spark: SparkSession, spec: StudySpec, stores_: StudyStores, n: int, first_number: int) -> list[dict]:
+    """The next ``n`` configurations: random draws during start-up, then the best-scored candidates."""
+    cur = stores_.current(spec.study_id)
+    n_complete = 0 if cur is None else cur.where((F.col("state") == "COMPLETE") & F.col("value").isNotNull()).count()
+    chosen = None
+    if cur is not None and n_complete >= spec.startup_trials:
+        cands = search.sample_configurations(spark, n * spec.candidates_per_trial,
+                                             offset=TRIALS_PER_STUDY + first_number * spec.candidates_per_trial,
+                                             layer_range=spec.layer_range, unit_range=spec.unit_range)
+        studies = spark.createDataFrame([(spec.study_id, "tuning")], "study_id long, kind string")
+        ranked = search.score_candidates(cur, studies, cands, min_trials=spec.startup_trials - 1)
+        top = ranked.where(F.col("rank") <= n).join(cands, "candidate").orderBy("rank").collect()
+        if len(top) == n:
+            chosen = [r.asDict() for r in top]
+    if chosen is None:
+        chosen = [r.asDict() for r in search.sample_configurations(
+            spark, n, offset=first_number, layer_range=spec.layer_range, unit_range=spec.unit_range).orderBy("candidate").collect()]
+    for i, c in enumerate(chosen):
+        c["trial_number"] = first_number + i
+    return chosen
+
+
+def run_study(spark: SparkSession, scaled: DataFrame, spec: StudySpec, root: str,
+              max_waves: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run (or resume) a study until its trial budget is spent, or for at most ``max_waves`` waves.
+
+    Returns the study's current trials and their per-epoch history.
+    """
+    stores_ = StudyStores(spark, root)
+    width = {"X3": 3, "X4": 4, "X1": 5, "X2": 6, "F-din": 8}[spec.feature_set]
+    rows = scaled.where((F.col("dataset") == spec.feature_set) & F.col("split").isin("train", "val")).select(
+        "sample_id", F.col("features").cast("array<double>").alias("features"),
+        F.col("f_1_scaled").cast("double").alias("target"), (F.col("split") == "val").alias("is_val"),
+    )
+    n_rows = rows.count()
+    if n_rows > spec.rows_per_trial:
+        raise ValueError(f"{n_rows} rows exceed rows_per_trial={spec.rows_per_trial}; train such studies trial by trial with train_mlp")
+    run_id = uuid.uuid4().hex[:12]
+    steps = sorted({s for ss in search.RUNGS.values() for s in ss if s + 1 < spec.epochs})
+    bounds = [s + 1 for s in steps] + [spec.epochs]
+    wave_no = 0
+    while max_waves is None or wave_no < max_waves:
+        cur = stores_.current(spec.study_id)
+        finished = 0 if cur is None else cur.where(F.col("state").isin("COMPLETE", "PRUNED", "FAIL")).count()
+        if finished >= spec.n_trials:
+            break
+        # A resumed study restarts unfinished trials with fresh numbers after the highest one used.
+        next_number = 0 if cur is None else int(cur.agg(F.max("trial_number")).collect()[0][0]) + 1
+        configs = _propose(spark, spec, stores_, min(spec.wave_size, spec.n_trials - finished), next_number)
+        start = _now()
+        stores.append_new(_trial_rows(spark, spec, configs, "RUNNING", {}, start, None), stores_.trials, stores.TRIAL_KEY)
+        active = {c["trial_number"]: c for c in configs}
+        state = spark.createDataFrame(
+            [(tn, json.dumps(asdict(training.TrainConfig(
+                hidden_units=c["hidden_units"], hidden_layers=c["hidden_layers"], width_type=c["width_type"], dropout=c["drop_out"],
+                batch_size=c["batch_size"], lr=c["lr"], weight_decay=c["weight_decay"], optimizer=spec.optimizer, loss=spec.loss,
+                epochs=spec.epochs, seed=spec.seed))), None) for tn, c in active.items()],
+            "trial_number long, config string, blob binary",
+        )
+        configs_json = {r["trial_number"]: r["config"] for r in state.select("trial_number", "config").collect()}
+        results: dict[int, tuple[str, float | None]] = {}
+        e_from = 1
+        for seg, e_to in enumerate(bounds):
+            if not active:
+                break
+            data = rows.withColumn("trial_number", F.explode(F.array(*[F.lit(t).cast("long") for t in sorted(active)])))
+            out = data.groupBy("trial_number").cogroup(state.groupBy("trial_number")).applyInPandas(
+                segment_fn(e_from, e_to, width), SEGMENT_SCHEMA
+            )
+            out = materialize(out, f"{stores_.root}/segments/run={run_id}/wave={wave_no}/seg={seg}")
+            hist = out.where(F.col("kind") == "epoch").select(
+                (F.lit(spec.study_id * TRIALS_PER_STUDY) + F.col("trial_number")).alias("trial_id"), "epoch",
+                *[F.col(f"{p}_{m}") for m in METRIC_NAMES for p in ("train", "val")], "elapsed_min",
+                F.current_timestamp().alias("logged_at"),
+            )
+            stores.append_new(hist, stores_.epochs, ["trial_id", "epoch"])
+            state = out.where(F.col("kind") == "state").select("trial_number", "blob").join(
+                spark.createDataFrame(list(configs_json.items()), "trial_number long, config string"), "trial_number"
+            )
+            step = e_to - 1
+            if step in steps:
+                cur_all = current_trials(spark.read.parquet(stores_.trials).where(F.col("study_id") == spec.study_id))
+                studies = spark.createDataFrame([(spec.study_id, "tuning")], "study_id long, kind string")
+                decisions = search.successive_halving(cur_all, stores_.epoch_rows(), studies).where(
+                    (F.col("step") == step) & F.col("trial_number").isin(list(active))
+                ).collect()
+                for d in decisions:
+                    if d["decision"] == "prune":
+                        results[d["trial_number"]] = ("PRUNED", d["value"])
+                        active.pop(d["trial_number"], None)
+                state = state.where(F.col("trial_number").isin(list(active) or [-1]))
+            e_from = e_to + 1
+        last = stores_.epoch_rows().where(
+            F.col("trial_id").isin([spec.study_id * TRIALS_PER_STUDY + t for t in active] or [-1]) & (F.col("epoch") == spec.epochs)
+        ).select("trial_id", "val_loss").collect()
+        for r in last:
+            tn = int(r["trial_id"] - spec.study_id * TRIALS_PER_STUDY)
+            v = r["val_loss"]
+            results[tn] = ("FAIL", None) if v is None or math.isnan(v) else ("COMPLETE", v)
+        end = _now()
+        stores.append_new(_trial_rows(spark, spec, configs, "FAIL", results, start, end), stores_.trials, stores.TRIAL_KEY)
+        finals = spark.read.parquet(f"{stores_.root}/segments/run={run_id}/wave={wave_no}").where(F.col("kind") == "state")
+        latest = finals.groupBy("trial_number").agg(F.max("seg").alias("seg"))
+        ck = finals.join(latest, ["trial_number", "seg"]).join(
+            spark.createDataFrame(list(configs_json.items()), "trial_number long, config string"), "trial_number"
+        ).select("trial_number", "config", "blob").mapInPandas(checkpoint_rows_fn(width, spec.study_id), CHECKPOINT_SCHEMA)
+        stores.write_checkpoints(ck, stores_.checkpoints)
+        wave_no += 1
+    cur = stores_.current(spec.study_id)
+    return cur, stores_.epoch_rows().where(F.col("trial_id").isin(
+        [r["trial_id"] for r in cur.select("trial_id").collect()] or [-1]))

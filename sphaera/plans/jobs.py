@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sphaera.functions.schema import FEATURE_COLUMNS
-from sphaera.operators import cleaning, features, metrics, network, profiling, scaling, search, splitting, study, training
+from sphaera.operators import cleaning, features, metrics, network, profiling, scaling, search, splitting, study, training, tuning
 from sphaera.plans.samples import SampleStages
 from sphaera.session import new_run_dir
 from sphaera.sources import csv_files, npy, stores
@@ -419,3 +419,71 @@ def train_fixed_model(spark: SparkSession, data_dir: str, datasets: tuple[str, .
     for t in tables:
         spark.createDataFrame(t).write.mode("append").parquet(f"{out}/weights")
     return spark.read.parquet(f"{out}/history")
+
+
+def retrain_best_trial(spark: SparkSession, data_dir: str, epochs: int = 120, loss: str = "huber") -> DataFrame:
+    """Retrain each tuning study's best complete trial for 120 epochs with Huber loss; keep its best-epoch weights.
+
+    The study's optimizer and feature set are used; the weights are written to
+    a checkpoint store keyed by study and trial, as the models for prediction.
+    Returns the per-epoch history of every retrained model.
+    """
+    st = SampleStages(spark, data_dir)
+    studies = read_table(spark, data_dir, "studies")
+    best = study.best_trial(_current(spark, data_dir)).join(
+        studies.where(F.col("kind") == "tuning").select("study_id", "feature_set", "optimizer"), "study_id"
+    ).orderBy("study_id").collect()
+    trial_ids = {(r["study_id"], r["trial_number"]): r["trial_id"] for r in _current(spark, data_dir).select(
+        "study_id", "trial_number", "trial_id").collect()}
+    out = new_run_dir(spark, "retrain_best_trial")
+    history = []
+    for b in best:
+        cfg = training.TrainConfig(
+            hidden_units=b["hidden_units"], hidden_layers=b["hidden_layers"], width_type=b["width_type"],
+            dropout=b["drop_out"], batch_size=b["batch_size"], lr=b["lr"], weight_decay=b["weight_decay"],
+            optimizer=b["optimizer"], loss=loss, epochs=epochs, seed=42,
+        )
+        rows = st.scaled.where(F.col("dataset") == b["feature_set"]).select(
+            "sample_id", "split", "features", F.col("f_1_scaled").alias("target")
+        )
+        res = training.train_mlp(rows.where(F.col("split") == "train"), cfg, len(FEATURE_COLUMNS[b["feature_set"]]),
+                                 rows.where(F.col("split") == "val"))
+        tid = trial_ids[(b["study_id"], b["trial_number"])]
+        for h in res.history:
+            history.append((b["study_id"], b["trial_number"], h["epoch"], h["train_loss"], h.get("val_loss"), h.get("val_r2"),
+                            int(res.n_params), res.best_epoch))
+        weights = spark.createDataFrame(training.weights_table(res.best_layers, tid, int(res.best_epoch), study_id=int(b["study_id"])))
+        stores.write_checkpoints(weights, f"{out}/checkpoints")
+    hist = spark.createDataFrame(history, "study_id long, trial_number long, epoch int, train_loss double, val_loss double, "
+                                          "val_r2 double, n_params long, best_epoch int")
+    return materialize(hist, f"{out}/history")
+
+
+def tune_study(spark: SparkSession, data_dir: str, study_id: int, root: str, **settings) -> DataFrame:
+    """Run a tuning study of a feature set from the studies table (budget and settings as keyword arguments)."""
+    s = read_table(spark, data_dir, "studies").where(F.col("study_id") == study_id).collect()[0]
+    spec = tuning.StudySpec(study_id=study_id, feature_set=s["feature_set"], epochs=s["max_epochs"], loss=s["loss"],
+                            optimizer=s["optimizer"], seed=s["random_state"], **settings)
+    trials, _ = tuning.run_study(spark, SampleStages(spark, data_dir).scaled, spec, root)
+    return trials
+
+
+def resume_study(spark: SparkSession, data_dir: str, study_id: int, root: str, **settings) -> DataFrame:
+    """Resume a stopped study: its finished trials (from the trials table) seed the store; only the rest of the budget runs."""
+    cur = study.current_trials(read_table(spark, data_dir, "trials")).where(F.col("study_id") == study_id)
+    finished = cur.where(F.col("state").isin("COMPLETE", "PRUNED", "FAIL"))
+    stores.append_new(finished.select(*study.TRIAL_COLUMNS), f"{root}/trials", stores.TRIAL_KEY)
+    epochs = study.unique_epochs(read_table(spark, data_dir, "epochs")).join(finished.select("trial_id"), "trial_id", "left_semi")
+    stores.append_new(epochs, f"{root}/epochs", ["trial_id", "epoch"])
+    return tune_study(spark, data_dir, study_id, root, **settings)
+
+
+def tune_all_feature_sets(spark: SparkSession, data_dir: str, root: str, **settings) -> DataFrame:
+    """Tune every tuning study of the studies table, then compare the feature sets by their best trials."""
+    ids = [r["study_id"] for r in read_table(spark, data_dir, "studies").where(F.col("kind") == "tuning").orderBy("study_id").collect()]
+    for sid in ids:
+        tune_study(spark, data_dir, sid, root, **settings)
+    trials = spark.read.parquet(f"{root}/trials")
+    report = study.study_report(study.current_trials(trials), spark.read.parquet(f"{root}/epochs"), read_table(spark, data_dir, "studies"))
+    with_set = report.join(F.broadcast(read_table(spark, data_dir, "studies").select("study_id", "feature_set")), "study_id")
+    return study.compare_feature_sets(with_set, n=10, feature_sets=("X1", "X2", "X3", "X4", "F-din"))

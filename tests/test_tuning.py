@@ -1,0 +1,47 @@
+"""A small tuning study on made-up rows: waves, rung pruning, stores and resuming."""
+
+from __future__ import annotations
+
+import tempfile
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from sphaera.operators import tuning
+
+
+@pytest.fixture(scope="module")
+def scaled(spark):
+    # Made-up regression rows: y is a smooth function of three standardised inputs.
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(240, 3))
+    y = np.sin(x[:, 0]) + 0.5 * x[:, 1] * x[:, 2]
+    split = np.where(np.arange(240) < 180, "train", "val")
+    rows = [(i, "X3", str(split[i]), x[i].tolist(), float(y[i])) for i in range(240)]
+    return spark.createDataFrame(rows, "sample_id long, dataset string, split string, features array<double>, f_1_scaled double")
+
+
+def test_study_prunes_resumes_and_records(spark, scaled):
+    root = tempfile.mkdtemp(prefix="sphaera-tune-")
+    spec = tuning.StudySpec(study_id=7, feature_set="X3", n_trials=6, epochs=30, wave_size=3, startup_trials=4,
+                            candidates_per_trial=4, layer_range=(1, 2), unit_range=(8, 24))
+    cur, _ = tuning.run_study(spark, scaled, spec, root, max_waves=1)
+    assert cur.where(F.col("state").isin("COMPLETE", "PRUNED", "FAIL")).count() == 3
+    cur, hist = tuning.run_study(spark, scaled, spec, root)      # resumes: only the remaining budget runs
+    trials = {r["trial_number"]: r for r in cur.collect()}
+    assert sorted(trials) == list(range(6))
+    assert all(r["state"] in ("COMPLETE", "PRUNED", "FAIL") for r in trials.values())
+    epochs = {}
+    for r in hist.collect():
+        epochs.setdefault(r["trial_id"] % 1_000_000, []).append(r["epoch"])
+    for tn, r in trials.items():
+        if r["state"] == "PRUNED":
+            assert max(epochs[tn]) == 26            # stopped at the first rung (step 25)
+        if r["state"] == "COMPLETE":
+            assert sorted(epochs[tn]) == list(range(1, 31))
+            last = [h for h in hist.collect() if h["trial_id"] % 1_000_000 == tn and h["epoch"] == 30][0]
+            assert r["value"] == pytest.approx(last["val_loss"])
+    ck = spark.read.parquet(f"{root}/checkpoints")
+    done = [r for r in trials.values() if r["state"] in ("COMPLETE", "PRUNED")]
+    assert ck.select("trial_id").distinct().count() == len(done)
