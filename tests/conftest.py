@@ -44,7 +44,7 @@ def sf_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture()
 def duck(sf_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
