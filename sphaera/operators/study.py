@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sphaera.functions.numeric import is_finite
-from sphaera.operators.ranking import rank_by_value, running_min
+from sphaera.operators.ranking import running_min
 
 PARAMS = ["lr", "batch_size", "weight_decay", "hidden_layers", "hidden_units", "width_type", "drop_out"]
 NUMERIC_PARAMS = ["lr", "batch_size", "weight_decay", "hidden_layers", "hidden_units", "drop_out"]

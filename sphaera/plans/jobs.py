@@ -300,7 +300,8 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = network.latest_checkpoints(catalog)
     latest.where(F.col("reason").isNotNull()).write.parquet(f"{out}/refused_checkpoints")
     scored = network.score_split(
-        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), latest, "test"
+        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), latest, "test",
+        out_dir=f"{out}/predictions",
     )
     return materialize(network.with_raw_text(scored), f"{out}/test_scores").select(
         "trial_id", "epoch", "sample_id", "true_scaled", "pred_scaled", "true_raw", "pred_raw"
@@ -310,7 +311,8 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     st = SampleStages(spark, data_dir)
     scored = network.score_split(
-        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), _catalog(spark, data_dir), "val"
+        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), _catalog(spark, data_dir), "val",
+        out_dir=f"{new_run_dir(spark, 'validate_checkpoints')}/predictions",
     )
     return network.checkpoint_metrics(scored)
 

@@ -2,27 +2,48 @@
 
 from __future__ import annotations
 
-import duckdb
 import numpy as np
 import pytest
 
 from sphaera.plans import jobs
 from sphaera.plans.reference_sql import load_sql
-from sphaera.tables import TABLES
+from tests.compare import run_duckdb
+
+
+class _Rows:
+    def __init__(self, table):
+        self.table = table
+        self.description = [(n,) for n in table.column_names]
+
+    def fetchall(self):
+        cols = self.table.column_names
+        return [tuple(r[c] for c in cols) for r in self.table.to_pylist()]
+
+
+class FreshDuck:
+    """Runs each statement on a new DuckDB connection over the table views.
+
+    One connection running several Parquet statements can trip an internal
+    dictionary-cache assertion in DuckDB; separate connections avoid it.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.description = None
+
+    def execute(self, sql: str):
+        return _Rows(run_duckdb(self.folder, sql))
 
 
 @pytest.fixture()
 def con(sf_dir):
-    c = duckdb.connect()
-    c.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    return c
+    return FreshDuck(sf_dir)
 
 
 def _models(duck):
-    w = duck.execute("SELECT DISTINCT ON (trial_id, epoch, layer) * FROM weights ORDER BY trial_id, epoch, layer").fetchall()
-    cols = [d[0] for d in duck.description]
+    cur = duck.execute("SELECT DISTINCT ON (trial_id, epoch, layer) * FROM weights ORDER BY trial_id, epoch, layer")
+    w = cur.fetchall()
+    cols = [d[0] for d in cur.description]
     models = {}
     for row in w:
         r = dict(zip(cols, row))
