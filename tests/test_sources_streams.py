@@ -114,3 +114,25 @@ def test_sample_validation_stream_equals_batch_clean(spark, sf_dir):
     clean, _ = monitors.sample_validation(spark, root + "/in/*", f"{root}/out", schema=samples.schema, max_files_per_trigger=1)
     batch = cleaning.clean_samples(samples)
     assert clean.count() == batch.count() == clean.join(batch.select("sample_id", "loaded_at"), ["sample_id", "loaded_at"]).count()
+
+
+def test_npy_source_reads_row_ranges(spark):
+    from sphaera.sources.npy_files import read_npy
+
+    root = tempfile.mkdtemp(prefix="sphaera-npy-")
+    a = np.arange(30, dtype=">f8").reshape(10, 3) / 7.0
+    b = np.asfortranarray(np.arange(20, dtype="<f4").reshape(5, 4))
+    c = np.arange(7, dtype="<i8")
+    for name, arr in (("a.npy", a), ("b.npy", b), ("c.npy", c)):
+        with open(f"{root}/{name}", "wb") as f:
+            np.save(f, arr, allow_pickle=False)
+    df = read_npy(spark, root, rows_per_partition=3)
+    assert df.rdd.getNumPartitions() == 4 + 2 + 3
+    got = {}
+    for r in df.collect():
+        got.setdefault(r["path"].rsplit("/", 1)[-1], {})[r["row_idx"]] = r["values"]
+    assert [got["a.npy"][i] for i in range(10)] == a.astype(np.float64).tolist()
+    assert [got["b.npy"][i] for i in range(5)] == b.astype(np.float64).tolist()
+    assert [got["c.npy"][i] for i in range(7)] == [[float(v)] for v in c]
+    with pytest.raises(Exception):
+        read_npy(spark, f"{root}/missing.npy").collect()
