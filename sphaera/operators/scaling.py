@@ -14,6 +14,8 @@ becomes 1.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,56 +154,118 @@ def _yj_loglik(vals: DataFrame, grid: DataFrame) -> DataFrame:
     return agg.withColumn("ll", F.when(F.col("v") > 0, ll).otherwise(F.lit(float("-inf"))))
 
 
-def fit_power_lambda(vals: DataFrame, lo: float = -4.0, hi: float = 4.0, points: int = 33, tol: float = 2e-5,
-                     max_rounds: int = 12) -> DataFrame:
-    """Maximum-likelihood Yeo-Johnson λ per (dataset, column_index) by refining grids.
+def yeo_johnson_dlambda(x: Column, lam: Column) -> Column:
+    """∂ψ_λ(x)/∂λ, with its limits a²/2 at λ = 0 (x ≥ 0) and b²/2 at λ = 2 (x < 0)."""
+    eps = F.lit(1e-8)
+    a = F.log1p(x)
+    pos = F.when(F.abs(lam) < eps, a * a / 2).otherwise((a * F.exp(lam * a) - F.expm1(lam * a) / lam) / lam)
+    b = F.log1p(-x)
+    mu = F.lit(2.0) - lam
+    neg = F.when(F.abs(mu) < eps, b * b / 2).otherwise((b * F.exp(mu * b) - F.expm1(mu * b) / mu) / mu)
+    return F.when(x >= 0, pos).otherwise(neg)
+
+
+def _yj_slope(vals: DataFrame, lams: DataFrame) -> DataFrame:
+    """dL/dλ per (dataset, column_index, lambda): Σ sign·log1p|x| − n·cov(ψ, ∂ψ/∂λ)/var(ψ)."""
+    psi = yeo_johnson(F.col("value"), F.col("lambda"))
+    dpsi = yeo_johnson_dlambda(F.col("value"), F.col("lambda"))
+    agg = vals.join(lams, ["dataset", "column_index"]).groupBy("dataset", "column_index", "lambda").agg(
+        F.count(F.lit(1)).alias("n"), F.var_pop(psi).alias("v"), F.covar_pop(psi, dpsi).alias("c"),
+        F.sum(F.signum("value") * F.log1p(F.abs("value"))).alias("s"),
+    )
+    return agg.withColumn("slope", F.col("s") - F.col("n") * F.col("c") / F.col("v"))
+
+
+def fit_power_lambda(vals: DataFrame, lo: float = -4.0, hi: float = 4.0, points: int = 17, tol: float = 1e-6,
+                     max_iter: int = 40) -> DataFrame:
+    """Maximum-likelihood Yeo-Johnson λ per (dataset, column_index).
 
-    Each round scores one grid of λ values for every column in a single scan;
-    a best value on the edge of its grid widens the grid, otherwise the grid
-    narrows around it, until the spacing is below ``tol``.
+    A grid of ``points`` values, widened while the best is on an edge,
+    brackets the maximum of the log-likelihood for every column in one scan
+    per grid. Inside the bracket, the zero of dL/dλ is found by the Illinois
+    method; each step is one aggregate with one λ per column.
     """
     spark = vals.sparkSession
-    keys = vals.select("dataset", "column_index").distinct()
-    state = keys.select("dataset", "column_index", F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
-    state_rows = [r.asDict() for r in state.collect()]
-    best: dict[tuple, float] = {}
-    for _ in range(max_rounds):
-        grid_rows = []
-        for r in state_rows:
-            step = (r["hi"] - r["lo"]) / (points - 1)
-            for k in range(points):
-                grid_rows.append((r["dataset"], int(r["column_index"]), r["lo"] + k * step))
-        grid = spark.createDataFrame(grid_rows, "dataset string, column_index int, lambda double")
-        scores = _yj_loglik(vals, F.broadcast(grid)).select("dataset", "column_index", "lambda", "ll").collect()
-        by_key: dict[tuple, list] = {}
-        for s in scores:
-            by_key.setdefault((s["dataset"], s["column_index"]), []).append((s["lambda"], s["ll"]))
-        new_rows = []
-        done = True
-        for r in state_rows:
-            key = (r["dataset"], int(r["column_index"]))
-            pts = sorted(by_key.get(key, []))
+    keys = [(r["dataset"], int(r["column_index"])) for r in vals.select("dataset", "column_index").distinct().collect()]
+    ranges = {k: (lo, hi) for k in keys}
+    brackets: dict[tuple, tuple[float, float]] = {}
+    grid_best: dict[tuple, float] = {}
+    for _ in range(8):
+        todo = [k for k in keys if k not in brackets]
+        if not todo:
+            break
+        rows = []
+        for k in todo:
+            a, b = ranges[k]
+            step = (b - a) / (points - 1)
+            rows += [(k[0], k[1], a + i * step) for i in range(points)]
+        grid = spark.createDataFrame(rows, "dataset string, column_index int, lambda double")
+        scores: dict[tuple, list] = {}
+        for r in _yj_loglik(vals, F.broadcast(grid)).select("dataset", "column_index", "lambda", "ll").collect():
+            scores.setdefault((r["dataset"], r["column_index"]), []).append((r["lambda"], r["ll"]))
+        for k in todo:
+            pts = sorted(scores.get(k, []))
             if not pts:
+                brackets[k] = (1.0, 1.0)
                 continue
-            i = max(range(len(pts)), key=lambda j: (pts[j][1], -abs(pts[j][0])))
-            lam = pts[i][0]
-            best[key] = lam
-            step = (r["hi"] - r["lo"]) / (points - 1)
-            if i == 0 and r["lo"] > -50:
-                new_rows.append({**r, "lo": r["lo"] - 2 * (r["hi"] - r["lo"]), "hi": lam + step})
-                done = False
-            elif i == len(pts) - 1 and r["hi"] < 50:
-                new_rows.append({**r, "lo": lam - step, "hi": r["hi"] + 2 * (r["hi"] - r["lo"])})
-                done = False
-            elif step > tol:
-                new_rows.append({**r, "lo": lam - step, "hi": lam + step})
-                done = False
+            i = max(range(len(pts)), key=lambda j: pts[j][1])
+            a, b = ranges[k]
+            step = (b - a) / (points - 1)
+            grid_best[k] = pts[i][0]
+            if i == 0 and a > -64:
+                ranges[k] = (a - 3 * (b - a), a + step)
+            elif i == len(pts) - 1 and b < 64:
+                ranges[k] = (b - step, b + 3 * (b - a))
             else:
-                new_rows.append(r)
-        state_rows = new_rows
-        if done:
+                brackets[k] = (max(a, pts[i][0] - step), min(b, pts[i][0] + step))
+
+    def slopes(lams: dict[tuple, float]) -> dict[tuple, float]:
+        df = spark.createDataFrame([(k[0], k[1], v) for k, v in lams.items()], "dataset string, column_index int, lambda double")
+        return {(r["dataset"], r["column_index"]): r["slope"] for r in _yj_slope(vals, F.broadcast(df)).collect()}
+
+    ends = [(k, e) for k, (a, b) in brackets.items() if a < b for e in (a, b)]
+    if not ends:
+        return spark.createDataFrame([(k[0], k[1], grid_best.get(k, 1.0)) for k in keys], "dataset string, column_index int, lambda double")
+    df = spark.createDataFrame([(k[0], k[1], e) for k, e in ends], "dataset string, column_index int, lambda double")
+    end_slopes = {(r["dataset"], r["column_index"], r["lambda"]): r["slope"] for r in _yj_slope(vals, F.broadcast(df)).collect()}
+    state = {}
+    for k, (a, b) in brackets.items():
+        fa, fb = end_slopes.get((k[0], k[1], a)), end_slopes.get((k[0], k[1], b))
+        if a == b or fa is None or fb is None or fa * fb > 0 or math.isnan(fa) or math.isnan(fb):
+            state[k] = {"done": True, "x": grid_best.get(k, (a + b) / 2)}
+        else:
+            state[k] = {"done": False, "a": a, "b": b, "fa": fa, "fb": fb, "side": 0, "x": (a + b) / 2}
+    for _ in range(max_iter):
+        live = {k: st for k, st in state.items() if not st["done"]}
+        if not live:
             break
-    out = [(k[0], k[1], v) for k, v in best.items()]
+        trial = {}
+        for k, st in live.items():
+            a, b, fa, fb = st["a"], st["b"], st["fa"], st["fb"]
+            x = b - fb * (b - a) / (fb - fa)
+            if not (min(a, b) < x < max(a, b)):
+                x = (a + b) / 2
+            trial[k] = x
+        fx = slopes(trial)
+        for k, x in trial.items():
+            st = state[k]
+            f = fx.get(k)
+            st["x"] = x
+            if f is None or math.isnan(f) or f == 0 or abs(st["b"] - st["a"]) < tol:
+                st["done"] = True
+                continue
+            if f * st["fb"] < 0:
+                st["a"], st["fa"] = st["b"], st["fb"]
+                st["b"], st["fb"] = x, f
+                st["side"] = 0
+            else:
+                st["b"], st["fb"] = x, f
+                st["fa"] = st["fa"] / 2 if st["side"] == 1 else st["fa"]
+                st["side"] = 1
+            lo_, hi_ = sorted((st["a"], st["b"]))
+            if hi_ - lo_ < tol:
+                st["done"] = True
+    out = [(k[0], k[1], float(st["x"])) for k, st in state.items()]
     return spark.createDataFrame(out, "dataset string, column_index int, lambda double")
 
 

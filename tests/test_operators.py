@@ -207,3 +207,32 @@ def test_checkpoint_shapes_are_checked(spark):
     studies = spark.createDataFrame([(1, "X3")], "study_id long, feature_set string")
     cat = {r["trial_id"]: r["reason"] for r in network.checkpoint_catalog(weights, trials, studies).collect()}
     assert cat[1] is None and cat[2] == "layer shapes do not chain" and "length" in cat[3]
+
+
+def test_yeo_johnson_derivative_matches_finite_difference(spark):
+    pts = [(x, l) for x in (-3.0, -0.2, 0.0, 0.4, 5.0) for l in (-1.3, 0.0, 1e-9, 0.6, 2.0, 2.5)]
+    df = spark.createDataFrame(pts, "x double, l double")
+    h = 1e-5
+    out = df.select(
+        "x", "l", scaling.yeo_johnson_dlambda(F.col("x"), F.col("l")).alias("d"),
+        ((scaling.yeo_johnson(F.col("x"), F.col("l") + h) - scaling.yeo_johnson(F.col("x"), F.col("l") - h)) / (2 * h)).alias("fd"),
+    ).collect()
+    for r in out:
+        assert r["d"] == pytest.approx(r["fd"], rel=1e-5, abs=1e-6)
+
+
+def test_power_lambda_is_the_likelihood_maximum(spark):
+    rng = np.random.default_rng(2)
+    vals = np.concatenate([rng.lognormal(0, 0.8, 400), -rng.exponential(0.5, 100)])
+    rows = _values(spark, vals)
+    lam = scaling.fit_power(rows).where(F.col("column_index") == 0).collect()[0]["lambda"]
+
+    def ll(l):
+        x = vals
+        psi = np.where(x >= 0, np.log1p(x) if l == 0 else np.expm1(l * np.log1p(x)) / l,
+                       -np.log1p(-x) if l == 2 else -np.expm1((2 - l) * np.log1p(-x)) / (2 - l))
+        return -len(x) / 2 * np.log(np.var(psi)) + (l - 1) * np.sum(np.sign(x) * np.log1p(np.abs(x)))
+
+    grid = np.linspace(lam - 0.01, lam + 0.01, 2001)
+    best = grid[np.argmax([ll(g) for g in grid])]
+    assert lam == pytest.approx(best, abs=2e-5)
