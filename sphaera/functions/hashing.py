@@ -34,5 +34,5 @@ def hex_bucket(digest: Column, digits: int = 4) -> Column:
 
 
 def uniform_sql(tag: str, key_sql: str) -> str:
-    """DuckDB form of :func:`uniform`, for oracle queries."""
+    """DuckDB form of :func:`uniform`, for reference SQL statements."""
     return f"(('0x' || substr(md5('{tag}:' || CAST({key_sql} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"

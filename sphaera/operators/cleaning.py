@@ -3,7 +3,7 @@
 Samples arrive with exact repeats, later re-deliveries of the same
 ``sample_id`` carrying a corrected target, stray white space or lower case in
 the feature-set label, and invalid values. ``clean_samples`` keeps the latest
-delivery of each sample and judges validity on that row alone.
+delivery of each sample and assesses validity on that row alone.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def rejection_reason(dataset: Column | None = None) -> Column:
     )
 
 
-def judge_samples(samples: DataFrame) -> DataFrame:
+def assess_samples(samples: DataFrame) -> DataFrame:
     """Latest delivery per sample, label normalised, with a ``reason`` column (null = valid)."""
     latest = latest_delivery(samples.select(*SAMPLE_COLUMNS))
     normed = latest.withColumn("dataset", normalise_label("dataset"))
@@ -78,7 +78,7 @@ def judge_samples(samples: DataFrame) -> DataFrame:
 
 def clean_samples(samples: DataFrame) -> DataFrame:
     """The cleaned sample table: one valid row per sample_id, latest delivery, canonical label."""
-    return judge_samples(samples).where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS)
+    return assess_samples(samples).where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS)
 
 
 def quarantined_samples(samples: DataFrame) -> DataFrame:

@@ -113,19 +113,19 @@ def sample_validation(spark: SparkSession, samples_path: str, out: str, schema:
     """The cleaned sample table kept current as deliveries arrive, and the quarantine of invalid latest deliveries.
 
     The state holds each sample's latest delivery; every changed sample is
-    judged again, so a newer invalid delivery removes a sample that an older
+    assessed again, so a newer invalid delivery removes a sample that an older
     valid one had admitted.
     """
     s = file_stream(spark, samples_path, _schema(spark, samples_path, schema), max_files_per_trigger)
     latest = _latest_per_key(s.select(*cleaning.SAMPLE_COLUMNS), "sample_id", "loaded_at")
     log = BatchLog(spark, f"{out}/latest")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.withColumn("_norm", cleaning.normalise_label("dataset"))
-        judged = judged.withColumn("reason", cleaning.rejection_reason(F.col("_norm")))
-        log.write(judged, batch_id)
+    def assess(batch: DataFrame, batch_id: int) -> None:
+        assessed = batch.withColumn("_norm", cleaning.normalise_label("dataset"))
+        assessed = assessed.withColumn("reason", cleaning.rejection_reason(F.col("_norm")))
+        log.write(assessed, batch_id)
 
-    run_to_end(latest, judge, f"{out}/_checkpoint")
+    run_to_end(latest, assess, f"{out}/_checkpoint")
     current = log.latest(["sample_id"])
     clean = current.where(F.col("reason").isNull()).withColumn("dataset", F.col("_norm")).select(*cleaning.SAMPLE_COLUMNS)
     quarantine = current.where(F.col("reason").isNotNull()).select("sample_id", "dataset", "campaign", "loaded_at", "source_file", "reason")
