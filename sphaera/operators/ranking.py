@@ -11,6 +11,7 @@ count table has at most groups × buckets rows, so it is joined back cheaply
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,9 +45,25 @@ def rank_by_buckets(
     )
 
 
-def value_bucket(value: Column, bounds: Column) -> Column:
-    """Number of sorted ``bounds`` strictly below ``value``: a monotone bucket of a numeric key."""
-    return F.size(F.filter(bounds, lambda x: x < value))
+def value_bucket(value: Column, bounds: Column, max_bounds: int = 4096) -> Column:
+    """Number of sorted ``bounds`` strictly below ``value``: a monotone bucket of a numeric key.
+
+    A binary search over the bounds, ceil(log2(max_bounds + 1)) halving steps.
+    """
+    steps = max(1, math.ceil(math.log2(max_bounds + 1)))
+    start = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
+
+    def halve(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        below = F.element_at(bounds, mid + 1) < value
+        return F.when(
+            acc["lo"] < acc["hi"],
+            F.when(below, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))).otherwise(
+                F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
+            ),
+        ).otherwise(acc)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["lo"]
 
 
 def rank_by_value(
@@ -55,7 +72,7 @@ def rank_by_value(
     value: str,
     tie_cols: Sequence[Column | str] = (),
     rank_col: str = "rank",
-    n_buckets: int = 64,
+    n_buckets: int = 1024,
     accuracy: int = 10000,
 ) -> DataFrame:
     """0-based rank of ``value`` ascending within groups, ties broken by ``tie_cols``.
@@ -75,7 +92,7 @@ def rank_by_value(
     bucket = (
         F.when(v.isNull(), F.lit(n_buckets + 1))
         .when(F.isnan(v), F.lit(n_buckets))
-        .otherwise(value_bucket(v, F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))))
+        .otherwise(value_bucket(v, F.coalesce(F.col("_bounds"), F.array().cast("array<double>")), n_buckets))
     )
     ranked = rank_by_buckets(joined, group_cols, bucket, [v.asc_nulls_last(), *tie_cols], rank_col)
     return ranked.drop("_bounds")

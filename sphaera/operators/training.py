@@ -34,6 +34,7 @@ from sphaera.operators import network
 from sphaera.operators.metrics import r2_expr, smooth_l1
 
 CHUNK = 1 << 18
+FAN_IN = 64
 
 
 @dataclass
@@ -200,20 +201,22 @@ def train_epoch_fn(bc, cfg: TrainConfig, epoch: int):
             for name, arr in tensors.items():
                 flat = arr.reshape(-1)
                 for c in range(0, max(1, flat.size), CHUNK):
-                    out.append((name, c // CHUNK, len(y), flat[c:c + CHUNK].astype(np.float64).tobytes(), loss_sum, n_batches, state["t"]))
-            yield pd.DataFrame(out, columns=["name", "chunk", "n", "blob", "loss_sum", "n_batches", "t"])
+                    out.append((name, c // CHUNK, int(shard) // FAN_IN, len(y), (flat[c:c + CHUNK].astype(np.float64) * len(y)).tobytes(),
+                                loss_sum, n_batches, state["t"]))
+            yield pd.DataFrame(out, columns=["name", "chunk", "part", "n", "blob", "loss_sum", "n_batches", "t"])
 
     return run
 
 
-def _average(frames: pd.DataFrame) -> pd.DataFrame:
-    w = frames["n"].to_numpy(dtype=np.float64)
-    arrs = np.stack([np.frombuffer(b, dtype=np.float64) for b in frames["blob"]])
-    avg = (arrs * w[:, None]).sum(axis=0) / w.sum()
+def _sum_parts(frames: pd.DataFrame) -> pd.DataFrame:
+    """Add row-weighted tensor chunks of up to FAN_IN shards (the blobs already carry the weights)."""
+    total = np.zeros_like(np.frombuffer(frames["blob"].iloc[0], dtype=np.float64))
+    for b in frames["blob"]:
+        total += np.frombuffer(b, dtype=np.float64)
     return pd.DataFrame({
-        "name": [frames["name"].iloc[0]], "chunk": [frames["chunk"].iloc[0]], "blob": [avg.tobytes()],
-        "n": [int(w.sum())], "loss_sum": [float((frames["loss_sum"]).sum())], "n_batches": [int(frames["n_batches"].sum())],
-        "t": [int(frames["t"].max())],
+        "name": [frames["name"].iloc[0]], "chunk": [frames["chunk"].iloc[0]], "part": [int(frames["part"].iloc[0]) // FAN_IN],
+        "n": [int(frames["n"].sum())], "blob": [total.tobytes()], "loss_sum": [float(frames["loss_sum"].sum())],
+        "n_batches": [int(frames["n_batches"].sum())], "t": [int(frames["t"].max())],
     })
 
 
@@ -309,17 +312,19 @@ def train_mlp(rows: DataFrame, cfg: TrainConfig, input_width: int, val_rows: Dat
     t = 0
     result = TrainResult(n_params=sum(p.size for p in params))
     best_loss = math.inf
-    schema = "name string, chunk int, n long, blob binary, loss_sum double, n_batches long, t long"
+    schema = "name string, chunk int, part int, n long, blob binary, loss_sum double, n_batches long, t long"
     try:
         for epoch in range(1, cfg.epochs + 1):
             bc = spark.sparkContext.broadcast({"params": params, "state": _pack(state), "t": t})
+            # Row-weighted sums in two levels (FAN_IN shards per group, then the partial sums), divided on the driver.
             trained = sharded.mapInPandas(train_epoch_fn(bc, cfg, epoch), schema)
-            averaged = trained.groupBy("name", "chunk").applyInPandas(_average, schema).collect()
+            partial = trained.groupBy("name", "chunk", "part").applyInPandas(_sum_parts, schema)
+            averaged = partial.groupBy("name", "chunk").applyInPandas(_sum_parts, schema).collect()
             bc.unpersist()
             tensors: dict[str, list] = {}
             loss_sum, n_batches = 0.0, 0
             for r in averaged:
-                tensors.setdefault(r["name"], []).append((r["chunk"], np.frombuffer(r["blob"], dtype=np.float64)))
+                tensors.setdefault(r["name"], []).append((r["chunk"], np.frombuffer(r["blob"], dtype=np.float64) / r["n"]))
                 if r["name"] == "p0" and r["chunk"] == 0:
                     loss_sum, n_batches, t = r["loss_sum"], r["n_batches"], r["t"]
             def rebuild(name, like):

@@ -236,3 +236,23 @@ def test_power_lambda_is_the_likelihood_maximum(spark):
     grid = np.linspace(lam - 0.01, lam + 0.01, 2001)
     best = grid[np.argmax([ll(g) for g in grid])]
     assert lam == pytest.approx(best, abs=2e-5)
+
+
+def test_sharded_training_equals_single_task_with_one_shard(spark):
+    from sphaera.operators import training
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3))
+    y = np.tanh(x[:, 0]) - 0.3 * x[:, 2]
+    rows = spark.createDataFrame([(i, x[i].tolist(), float(y[i])) for i in range(300)], "sample_id long, features array<double>, target double")
+    train, val = rows.where(F.col("sample_id") < 240), rows.where(F.col("sample_id") >= 240)
+    cfg = training.TrainConfig(hidden_units=16, hidden_layers=2, batch_size=32, lr=1e-2, epochs=3, optimizer="Adam", loss="mse")
+    one = training.train_mlp(train, cfg, 3, val)
+    # The same data through the averaging path (a callback forces it); one shard averages to itself.
+    seen = []
+    many = training.train_mlp(train, cfg, 3, val, on_epoch=lambda row, layers: seen.append(row["epoch"]))
+    assert seen == [1, 2, 3]
+    assert [h["val_loss"] for h in many.history] == pytest.approx([h["val_loss"] for h in one.history], rel=1e-5)
+    cfg4 = training.TrainConfig(**{**cfg.__dict__, "rows_per_shard": 60})
+    four = training.train_mlp(train, cfg4, 3, val)
+    assert len(four.history) == 3 and all(math.isfinite(h["val_loss"]) for h in four.history)
