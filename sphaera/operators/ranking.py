@@ -72,17 +72,22 @@ def rank_by_value(
     value: str,
     tie_cols: Sequence[Column | str] = (),
     rank_col: str = "rank",
-    n_buckets: int = 1024,
+    n_buckets: int | None = None,
     accuracy: int = 10000,
+    rows_per_bucket: int = 20000,
 ) -> DataFrame:
     """0-based rank of ``value`` ascending within groups, ties broken by ``tie_cols``.
 
     NaN values rank after all numbers and nulls after NaN. Bucket bounds are
     approximate quantiles of each group's numbers, so buckets are of similar
-    size whatever the distribution.
+    size whatever the distribution. Without ``n_buckets``, the count comes from
+    the largest group: about ``rows_per_bucket`` rows each, 8 to 4096 buckets.
     """
     group_cols = list(group_cols)
     v = F.col(value)
+    if n_buckets is None:
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).collect()[0][0] or 0
+        n_buckets = int(min(4096, max(8, math.ceil(largest / rows_per_bucket))))
     number = v.isNotNull() & ~F.isnan(v)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.where(number).groupBy(*group_cols).agg(
