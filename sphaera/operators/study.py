@@ -266,8 +266,15 @@ def param_importance(current: DataFrame, bins: int = 5) -> DataFrame:
     )
 
 
-def param_frequencies(current: DataFrame, bins: int = 20, max_unique: int = 20, digits: int = 3) -> DataFrame:
-    """How often each parameter value was chosen per study: counts of values, or a histogram of rounded values."""
+def param_frequencies(current: DataFrame, bins: int = 20, max_unique: int = 20, digits: int = 3,
+                      log: tuple[str, ...] = ()) -> DataFrame:
+    """How often each parameter value was chosen per study: counts of values, or a histogram of rounded values.
+
+    Parameters named in ``log`` get a histogram on log-spaced edges when their
+    values are many: ``bins`` edges from the smallest to the largest positive
+    value, so ``bins − 1`` buckets (values themselves, since rounding would
+    zero small ones).
+    """
     num = [x for p in NUMERIC_PARAMS for x in (F.lit(p), F.col(p).cast("double"), F.lit(None).cast("string"))]
     txt = [F.lit("width_type"), F.lit(None).cast("double"), F.col("width_type")]
     long = current.select(
@@ -299,6 +306,8 @@ def param_frequencies(current: DataFrame, bins: int = 20, max_unique: int = 20,
         F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"), F.col("n_values").cast("long"),
     )
 
+    many_log = many.where(F.col("parameter").isin(*log)) if log else None
+    many = many.where(~F.col("parameter").isin(*log)) if log else many
     same = F.col("_rmin") == F.col("_rmax")
     edges = many.select(
         "study_id", "parameter",
@@ -317,17 +326,38 @@ def param_frequencies(current: DataFrame, bins: int = 20, max_unique: int = 20,
         (F.col("_lo") + (F.col("bucket") + 1) * F.col("_w")).alias("hi"),
         F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
     )
-    return text_rows.unionByName(value_rows).unionByName(bin_rows)
+    out = text_rows.unionByName(value_rows).unionByName(bin_rows)
+    if many_log is not None:
+        pos = nums.where(F.col("num") > 0).join(many_log.select("study_id", "parameter"), ["study_id", "parameter"], "left_semi")
+        lim = pos.groupBy("study_id", "parameter").agg(F.log10(F.min("num")).alias("_lo"), F.log10(F.max("num")).alias("_hi"))
+        lim = lim.withColumn("_w", F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / F.lit(float(bins - 1))).otherwise(F.lit(1.0)))
+        lb = F.least(F.floor((F.log10("num") - F.col("_lo")) / F.col("_w")), F.lit(bins - 2)).cast("int")
+        counted_log = pos.join(lim, ["study_id", "parameter"]).groupBy("study_id", "parameter", lb.alias("bucket")).agg(
+            F.count(F.lit(1)).alias("n_values")
+        )
+        grid_log = lim.select("study_id", "parameter", "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 2))).alias("bucket"))
+        log_rows = grid_log.join(counted_log, ["study_id", "parameter", "bucket"], "left").select(
+            "study_id", "parameter", F.lit("bin").alias("kind"), F.col("bucket").cast("int"),
+            F.lit(None).cast("string").alias("text_value"), F.lit(None).cast("double").alias("num_value"),
+            F.pow(F.lit(10.0), F.col("_lo") + F.col("bucket") * F.col("_w")).alias("lo"),
+            F.pow(F.lit(10.0), F.col("_lo") + (F.col("bucket") + 1) * F.col("_w")).alias("hi"),
+            F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
+        )
+        out = out.unionByName(log_rows)
+    return out
 
 
 AXES = ["st", "nhu", "nhl", "lr", "bs", "wd", "do"]
 
 
-def parallel_coordinates(report: DataFrame) -> DataFrame:
+def parallel_coordinates(report: DataFrame, ranges: dict[str, tuple[float, float]] | None = None,
+                         colour_range: tuple[float, float] | None = None) -> DataFrame:
     """Positions of each finished trial on parallel parameter axes, coloured by nMAE.
 
     ``st`` and ``bs`` become 0-based codes of their sorted distinct values in
-    the study; every other axis is rescaled onto the first axis's range.
+    the study; every other axis is rescaled onto the first axis's range. Axes
+    named in ``ranges`` use those fixed bounds instead of the observed ones,
+    and ``colour_range`` fixes the colour scale; values are not clipped.
     """
     codes = []
     for col, name in (("st", "_st_code"), ("bs", "_bs_code")):
@@ -343,10 +373,18 @@ def parallel_coordinates(report: DataFrame) -> DataFrame:
             "axis", "axis_order", "raw_value"
         ),
     )
-    ranges = long.groupBy("study_id", "axis").agg(F.min("raw_value").alias("_min"), F.max("raw_value").alias("_max"))
-    first = ranges.where(F.col("axis") == "st").select("study_id", F.col("_min").alias("_min0"), F.col("_max").alias("_max0"))
+    observed = long.groupBy("study_id", "axis").agg(F.min("raw_value").alias("_min"), F.max("raw_value").alias("_max"))
+    for axis, (lo, hi) in (ranges or {}).items():
+        fixed = F.col("axis") == axis
+        observed = observed.withColumns({
+            "_min": F.when(fixed, F.lit(float(lo))).otherwise(F.col("_min")),
+            "_max": F.when(fixed, F.lit(float(hi))).otherwise(F.col("_max")),
+        })
+    first = observed.where(F.col("axis") == "st").select("study_id", F.col("_min").alias("_min0"), F.col("_max").alias("_max0"))
     colour = report.groupBy("study_id").agg(F.min("nmae").alias("_cmin"), F.max("nmae").alias("_cmax"))
-    j = long.join(ranges, ["study_id", "axis"]).join(first, "study_id", "left").join(colour, "study_id")
+    if colour_range is not None:
+        colour = colour.withColumns({"_cmin": F.lit(float(colour_range[0])), "_cmax": F.lit(float(colour_range[1]))})
+    j = long.join(observed, ["study_id", "axis"]).join(first, "study_id", "left").join(colour, "study_id")
     pos = F.when(F.col("axis_order") == 0, F.col("raw_value")).when(
         F.col("_max") != F.col("_min"),
         (F.col("raw_value") - F.col("_min")) / (F.col("_max") - F.col("_min")) * (F.col("_max0") - F.col("_min0")) + F.col("_min0"),

@@ -256,3 +256,38 @@ def test_sharded_training_equals_single_task_with_one_shard(spark):
     cfg4 = training.TrainConfig(**{**cfg.__dict__, "rows_per_shard": 60})
     four = training.train_mlp(train, cfg4, 3, val)
     assert len(four.history) == 3 and all(math.isfinite(h["val_loss"]) for h in four.history)
+
+
+def _study_rows(spark, n=30):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(n):
+        rows.append((i, 1, i, "COMPLETE", float(rng.random()), float(10 ** rng.uniform(-5, -2)), int(rng.choice([64, 128, 256, 512])),
+                     float(10 ** rng.uniform(-6, -3)), int(rng.integers(1, 11)), int(rng.integers(32, 1025)),
+                     str(rng.choice(["constant", "downward", "upward"])), float(rng.uniform(0, 0.5))))
+    return spark.createDataFrame(rows, "trial_id long, study_id long, trial_number long, state string, value double, lr double, "
+                                       "batch_size int, weight_decay double, hidden_layers int, hidden_units int, width_type string, drop_out double")
+
+
+def test_param_frequencies_log_edges(spark):
+    cur = _study_rows(spark)
+    plain = study.param_frequencies(cur)
+    logged = study.param_frequencies(cur, log=("lr",))
+    lr = logged.where(F.col("parameter") == "lr").orderBy("bucket").collect()
+    assert len(lr) == 19 and sum(r["n_values"] for r in lr) == 30
+    assert lr[0]["lo"] == pytest.approx(min(r["lr"] for r in cur.collect()), rel=1e-9)
+    other = lambda df: sorted(tuple(r) for r in df.where(F.col("parameter") != "lr").collect())
+    assert other(plain) == other(logged)
+
+
+def test_parallel_coordinates_fixed_ranges(spark):
+    rep = _study_rows(spark).select(
+        "study_id", "trial_number", F.col("width_type").alias("st"), F.col("hidden_units").alias("nhu"),
+        F.col("hidden_layers").alias("nhl"), "lr", F.col("batch_size").alias("bs"), F.col("weight_decay").alias("wd"),
+        F.col("drop_out").alias("do"), F.col("value").alias("nmae"),
+    )
+    fixed = study.parallel_coordinates(rep, ranges={"nhl": (1, 10)}, colour_range=(0.0, 1.0)).where(F.col("axis") == "nhl").collect()
+    codes = study.parallel_coordinates(rep).where(F.col("axis") == "st").collect()
+    lo0, hi0 = min(r["position"] for r in codes), max(r["position"] for r in codes)
+    for r in fixed:
+        assert r["position"] == pytest.approx((r["raw_value"] - 1) / 9 * (hi0 - lo0) + lo0)
