@@ -14,7 +14,7 @@ from sphaera.operators import metrics, network, profiling, quantiles, ranking, s
 
 
 def _values(spark, vals, dataset="X3", split="train"):
-    """Rows with a single-feature array and target, for scaler worked values."""
+    """Made-up rows with a single-feature array and target, for scaler worked values."""
     rows = [(i, dataset, split, [float(v)], float(v)) for i, v in enumerate(vals)]
     return spark.createDataFrame(rows, "sample_id long, dataset string, split string, features array<double>, f_1 double")
 
@@ -125,6 +125,7 @@ def test_norm_ppf_matches_python(spark):
 
 
 def _scored(spark, y, p):
+    # Made-up scored rows; the raw-text columns are placeholders.
     rows = [(i, 1, i, float(a), float(b), "x", "x") for i, (a, b) in enumerate(zip(y, p))]
     preds = spark.createDataFrame(rows, "prediction_id long, trial_id long, sample_id long, true_value double, "
                                         "predicted_value double, y_test_original string, y_pred_original string")
@@ -259,6 +260,7 @@ def test_sharded_training_equals_single_task_with_one_shard(spark):
 
 
 def _study_rows(spark, n=30):
+    # Made-up complete trials with random parameters from the search space.
     rng = np.random.default_rng(9)
     rows = []
     for i in range(n):
