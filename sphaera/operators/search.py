@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sphaera.functions.hashing import uniform
 from sphaera.operators.ranking import rank_by_value
 from sphaera.operators.study import complete_with_value, unique_epochs
+from sphaera.session import checkpoint_root
 
 # The search space: log-uniform learning rate and weight decay, categorical batch size and
 # width type, integer layers and units, uniform dropout.
@@ -140,14 +141,16 @@ def successive_halving(current: DataFrame, epochs: DataFrame, studies: DataFrame
     always pruned. Rungs are resolved in step order, each a bucketed ranking.
     """
     rungs = RUNGS if rungs is None else rungs
+    checkpoint_root(current.sparkSession)
     tuning = studies.where(F.col("kind") == "tuning").select("study_id")
+    # Each rung reads these small tables several times; checkpoints cut the lineage back to the raw tables.
     trials = current.join(F.broadcast(tuning), "study_id", "left_semi").select(
         "trial_id", "study_id", "trial_number", bracket_of(F.col("trial_number")).alias("bracket")
-    )
+    ).checkpoint()
     steps = sorted({s for ss in rungs.values() for s in ss})
     reported = unique_epochs(epochs).where(F.col("epoch").isin([s + 1 for s in steps])).select(
         "trial_id", (F.col("epoch") - 1).alias("step"), F.col("val_loss").alias("value")
-    )
+    ).checkpoint()
     alive = trials
     out = []
     for step in steps:
@@ -162,7 +165,7 @@ def successive_halving(current: DataFrame, epochs: DataFrame, studies: DataFrame
             "trial_id", "study_id", "trial_number", "bracket", F.lit(step).cast("int").alias("step"), "value",
             (F.col("_r") + 1).cast("int").alias("rank"), "n_participants",
             F.when((F.col("_r") < keep_n) & ~F.isnan("value"), F.lit("keep")).otherwise(F.lit("prune")).alias("decision"),
-        )
+        ).checkpoint()
         out.append(decided)
         # A later rung admits only trials kept here; brackets without this rung are unaffected.
         kept = decided.where(F.col("decision") == "keep").select("trial_id")
