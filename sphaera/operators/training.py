@@ -243,51 +243,107 @@ def _val_metrics_local(layers, xv: np.ndarray, yv: np.ndarray) -> dict:
     return {"val_loss": float(np.mean(np.where(small, 0.5 * e * e, np.abs(e) - 0.5))), "val_mse": sse / len(yv), "val_r2": r2}
 
 
-def single_task_fn(cfg: TrainConfig, input_width: int):
-    """All epochs of one network in one task, for training data that fits one shard.
+def _train_local(rows: pd.DataFrame, cfg: TrainConfig, input_width: int):
+    """All epochs of one network on rows held by one task: (history rows, best tensors, best epoch)."""
+    rows = rows.sort_values("sample_id")
+    tr, va = rows[~rows["is_val"].astype(bool)], rows[rows["is_val"].astype(bool)]
+    x = np.stack(tr["features"].to_numpy()).astype(np.float32) if len(tr) else np.zeros((0, input_width), np.float32)
+    y = tr["target"].to_numpy().astype(np.float32)
+    xv = np.stack(va["features"].to_numpy()).astype(np.float64) if len(va) else np.zeros((0, input_width))
+    yv = va["target"].to_numpy().astype(np.float64)
+    layers = init_layers(input_width, layer_widths(cfg.hidden_units, cfg.hidden_layers, cfg.width_type), cfg.seed)
+    params = _flatten(layers)
+    state: dict = {}
+    best, best_loss, best_epoch = None, math.inf, None
+    hist = []
+    for epoch in range(1, cfg.epochs + 1):
+        rng = np.random.default_rng([cfg.seed, epoch, 0])
+        order = rng.permutation(len(y))
+        loss_sum, n_batches = 0.0, 0
+        for lo in range(0, len(y), cfg.batch_size):
+            idx = order[lo:lo + cfg.batch_size]
+            value, grads, _ = forward_backward(_unflatten(params), x[idx], y[idx], cfg.dropout, rng, cfg.loss)
+            loss_sum += value
+            n_batches += 1
+            optimizer_step(params, _flatten(grads), state, cfg)
+        m = _val_metrics_local(_unflatten(params), xv, yv)
+        hist.append((epoch, loss_sum / max(1, n_batches), m["val_loss"], m["val_mse"], m["val_r2"]))
+        if m["val_loss"] is not None and m["val_loss"] < best_loss:
+            best_loss, best_epoch = m["val_loss"], epoch
+            best = [p.copy() for p in params]
+    if best is None:
+        best, best_epoch = params, cfg.epochs
+    return hist, best, best_epoch
+
+
+TRAINED_SCHEMA = "model string, epoch int, train_loss double, val_loss double, val_mse double, val_r2 double, blob binary, best_epoch int"
+
+
+def _trained_frame(key: str, hist, best, best_epoch) -> pd.DataFrame:
+    blobs = [(key, None, None, None, None, None, np.asarray(p, dtype=np.float32).tobytes(), best_epoch) for p in best]
+    rows = [(key, *h, None, best_epoch) for h in hist] + blobs
+    return pd.DataFrame(rows, columns=["model", "epoch", "train_loss", "val_loss", "val_mse", "val_r2", "blob", "best_epoch"])
 
-    Emits one row per epoch (history) and, last, the best epoch's tensors.
-    """
+
+def single_task_fn(cfg: TrainConfig, input_width: int):
+    """All epochs of one network in one task, for training data that fits one shard."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [f for f in frames if len(f)]
         rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["sample_id", "features", "target", "is_val"])
-        rows = rows.sort_values("sample_id")
-        tr, va = rows[~rows["is_val"]], rows[rows["is_val"]]
-        x = np.stack(tr["features"].to_numpy()).astype(np.float32) if len(tr) else np.zeros((0, input_width), np.float32)
-        y = tr["target"].to_numpy().astype(np.float32)
-        xv = np.stack(va["features"].to_numpy()).astype(np.float64) if len(va) else np.zeros((0, input_width))
-        yv = va["target"].to_numpy().astype(np.float64)
-        layers = init_layers(input_width, layer_widths(cfg.hidden_units, cfg.hidden_layers, cfg.width_type), cfg.seed)
-        params = _flatten(layers)
-        state: dict = {}
-        best, best_loss, best_epoch = None, math.inf, None
-        hist = []
-        for epoch in range(1, cfg.epochs + 1):
-            rng = np.random.default_rng([cfg.seed, epoch, 0])
-            order = rng.permutation(len(y))
-            loss_sum, n_batches = 0.0, 0
-            for lo in range(0, len(y), cfg.batch_size):
-                idx = order[lo:lo + cfg.batch_size]
-                value, grads, _ = forward_backward(_unflatten(params), x[idx], y[idx], cfg.dropout, rng, cfg.loss)
-                loss_sum += value
-                n_batches += 1
-                optimizer_step(params, _flatten(grads), state, cfg)
-            m = _val_metrics_local(_unflatten(params), xv, yv)
-            hist.append((epoch, loss_sum / max(1, n_batches), m["val_loss"], m["val_mse"], m["val_r2"], None))
-            if m["val_loss"] is not None and m["val_loss"] < best_loss:
-                best_loss, best_epoch = m["val_loss"], epoch
-                best = [p.copy() for p in params]
-        if best is None:
-            best, best_epoch = params, cfg.epochs
-        blobs = [(None, None, None, None, None, np.asarray(p, dtype=np.float32).tobytes()) for p in best]
-        out = pd.DataFrame(hist + blobs, columns=["epoch", "train_loss", "val_loss", "val_mse", "val_r2", "blob"])
-        out["best_epoch"] = best_epoch
-        yield out
+        yield _trained_frame("", *_train_local(rows, cfg, input_width))
 
     return run
 
 
+def _result(out_rows: list, cfg: TrainConfig, input_width: int) -> TrainResult:
+    widths = layer_widths(cfg.hidden_units, cfg.hidden_layers, cfg.width_type)
+    shapes = []
+    for n_in, n_out in zip([input_width, *widths], [*widths, 1]):
+        shapes += [(n_out, n_in), (n_out,)]
+    blobs = [r["blob"] for r in out_rows if r["blob"] is not None]
+    flat = [np.frombuffer(b, dtype=np.float32).reshape(sh).copy() for b, sh in zip(blobs, shapes)]
+    res = TrainResult(n_params=sum(int(np.prod(sh)) for sh in shapes))
+    res.history = [
+        {"epoch": r["epoch"], "train_loss": r["train_loss"], "val_loss": r["val_loss"], "val_mse": r["val_mse"], "val_r2": r["val_r2"]}
+        for r in sorted((r for r in out_rows if r["blob"] is None), key=lambda r: r["epoch"])
+    ]
+    res.best_layers = _unflatten(flat)
+    res.best_epoch = out_rows[0]["best_epoch"] if out_rows else None
+    return res
+
+
+def train_many(rows: DataFrame, configs: dict[str, tuple[TrainConfig, int]]) -> dict[str, TrainResult]:
+    """Train several networks at once, one task each: ``rows`` has model, sample_id, features, target, is_val.
+
+    ``configs`` maps each model key to its configuration and input width. Each
+    model's rows must fit one shard (its ``rows_per_shard``), which is checked.
+    """
+    sizes = {r["model"]: r["count"] for r in rows.groupBy("model").count().collect()}
+    for key, (cfg, _) in configs.items():
+        if sizes.get(key, 0) > cfg.rows_per_shard:
+            raise ValueError(f"model {key}: {sizes[key]} rows exceed one shard ({cfg.rows_per_shard}); use train_mlp")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        key = str(pdf["model"].iloc[0])
+        cfg, width = configs[key]
+        return _trained_frame(key, *_train_local(pdf, cfg, width))
+
+    keys = sorted(configs)
+    index = F.create_map(*[x for i, k in enumerate(keys) for x in (F.lit(k), F.lit(i))])
+    cols = ["model", F.element_at(index, F.col("model")).alias("_model_idx"), "sample_id",
+            F.col("features").cast("array<double>").alias("features"),
+            F.col("target").cast("double").alias("target"), F.col("is_val").cast("boolean").alias("is_val")]
+    # Range partitioning on the model number gives every model its own partition, hence its own task;
+    # grouping on the same column keeps that partitioning.
+    parted = rows.select(*cols).repartitionByRange(max(1, len(keys)), "_model_idx")
+    out = parted.groupBy("_model_idx").applyInPandas(lambda pdf: run(pdf.drop(columns=["_model_idx"])), TRAINED_SCHEMA).collect()
+    by_key: dict[str, list] = {}
+    for r in out:
+        by_key.setdefault(r["model"], []).append(r)
+    return {k: _result(v, configs[k][0], configs[k][1]) for k, v in by_key.items()}
+
+
 def train_mlp(rows: DataFrame, cfg: TrainConfig, input_width: int, val_rows: DataFrame | None = None,
               on_epoch=None) -> TrainResult:
     """Train one network on ``rows`` (sample_id, features array, target) and validate on ``val_rows`` each epoch.
@@ -356,23 +412,8 @@ def _train_one_task(rows: DataFrame, cfg: TrainConfig, input_width: int, val_row
     both = rows.select(*cols, F.lit(False).alias("is_val"))
     if val_rows is not None:
         both = both.unionByName(val_rows.select(*cols, F.lit(True).alias("is_val")))
-    schema = "epoch int, train_loss double, val_loss double, val_mse double, val_r2 double, blob binary, best_epoch int"
-    out = both.repartition(1).mapInPandas(single_task_fn(cfg, input_width), schema).collect()
-    widths = layer_widths(cfg.hidden_units, cfg.hidden_layers, cfg.width_type)
-    shapes = []
-    for n_in, n_out in zip([input_width, *widths], [*widths, 1]):
-        shapes += [(n_out, n_in), (n_out,)]
-    blobs = [r["blob"] for r in out if r["blob"] is not None]
-    flat = [np.frombuffer(b, dtype=np.float32).reshape(sh).copy() for b, sh in zip(blobs, shapes)]
-    res = TrainResult(n_params=sum(int(np.prod(sh)) for sh in shapes))
-    res.history = [
-        {"epoch": r["epoch"], "train_loss": r["train_loss"], "val_loss": r["val_loss"], "val_mse": r["val_mse"], "val_r2": r["val_r2"]}
-        for r in sorted((r for r in out if r["blob"] is None), key=lambda r: r["epoch"])
-    ]
-    res.best_layers = _unflatten(flat)
-    res.best_epoch = out[0]["best_epoch"] if out else None
-    res.last_layers = None
-    return res
+    out = both.repartition(1).mapInPandas(single_task_fn(cfg, input_width), TRAINED_SCHEMA).collect()
+    return _result(out, cfg, input_width)
 
 
 def validation_metrics(val_rows: DataFrame, layers) -> dict:

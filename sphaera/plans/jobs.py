@@ -401,61 +401,73 @@ def train_fixed_model(spark: SparkSession, data_dir: str, datasets: tuple[str, .
                       epochs: int | None = None) -> DataFrame:
     """Train the fixed configuration on each angular feature set; write history and best-epoch weights.
 
-    The written weights use trial_id = −study_id of the feature set's fixed-baseline study.
+    The feature sets train at the same time, one task each. The written
+    weights use trial_id = −study_id of the feature set's fixed-baseline study.
     """
     st = SampleStages(spark, data_dir)
     studies = read_table(spark, data_dir, "studies")
     fixed = {r["feature_set"]: r["study_id"] for r in studies.where(F.col("kind") == "fixed").select("feature_set", "study_id").collect()}
     cfg = training.TrainConfig(**{**FIXED_MODEL, **({"epochs": epochs} if epochs else {})})
     out = new_run_dir(spark, "train_fixed_model")
-    history, tables = [], []
+    rows = st.scaled.where(F.col("dataset").isin(*datasets) & F.col("split").isin("train", "val")).select(
+        F.col("dataset").alias("model"), "sample_id", "features", F.col("f_1_scaled").alias("target"),
+        (F.col("split") == "val").alias("is_val"),
+    )
+    results = training.train_many(rows, {ds: (cfg, len(FEATURE_COLUMNS[ds])) for ds in datasets})
+    history = []
     for ds in datasets:
-        rows = st.scaled.where(F.col("dataset") == ds).select("sample_id", "split", "features", F.col("f_1_scaled").alias("target"))
-        width = len(FEATURE_COLUMNS[ds])
-        res = training.train_mlp(rows.where(F.col("split") == "train"), cfg, width, rows.where(F.col("split") == "val"))
+        res = results[ds]
         for h in res.history:
             history.append((ds, h["epoch"], h["train_loss"], h.get("val_loss"), h.get("val_r2"), int(res.n_params)))
-        tables.append(training.weights_table(res.best_layers, -int(fixed.get(ds, 0)), int(res.best_epoch), dataset=ds))
+        table = training.weights_table(res.best_layers, -int(fixed.get(ds, 0)), int(res.best_epoch), dataset=ds)
+        spark.createDataFrame(table).write.mode("append").parquet(f"{out}/weights")
     hist = spark.createDataFrame(history, "dataset string, epoch int, train_loss double, val_loss double, val_r2 double, n_params bigint")
     hist.write.parquet(f"{out}/history")
-    for t in tables:
-        spark.createDataFrame(t).write.mode("append").parquet(f"{out}/weights")
     return spark.read.parquet(f"{out}/history")
 
 
 def retrain_best_trial(spark: SparkSession, data_dir: str, epochs: int = 120, loss: str = "huber") -> DataFrame:
     """Retrain each tuning study's best complete trial for 120 epochs with Huber loss; keep its best-epoch weights.
 
-    The study's optimizer and feature set are used; the weights are written to
-    a checkpoint store keyed by study and trial, as the models for prediction.
-    Returns the per-epoch history of every retrained model.
+    The study's optimizer and feature set are used; the studies train at the
+    same time, one task each. The weights are written to a checkpoint store
+    keyed by study and trial, as the models for prediction. Returns the
+    per-epoch history of every retrained model.
     """
     st = SampleStages(spark, data_dir)
     studies = read_table(spark, data_dir, "studies")
-    best = study.best_trial(_current(spark, data_dir)).join(
+    current = _current(spark, data_dir)
+    best = study.best_trial(current).join(
         studies.where(F.col("kind") == "tuning").select("study_id", "feature_set", "optimizer"), "study_id"
-    ).orderBy("study_id").collect()
-    trial_ids = {(r["study_id"], r["trial_number"]): r["trial_id"] for r in _current(spark, data_dir).select(
-        "study_id", "trial_number", "trial_id").collect()}
+    ).join(current.select("study_id", "trial_number", "trial_id"), ["study_id", "trial_number"]).orderBy("study_id").collect()
     out = new_run_dir(spark, "retrain_best_trial")
-    history = []
+    configs, meta, parts = {}, {}, []
     for b in best:
-        cfg = training.TrainConfig(
+        key = str(b["study_id"])
+        configs[key] = (training.TrainConfig(
             hidden_units=b["hidden_units"], hidden_layers=b["hidden_layers"], width_type=b["width_type"],
             dropout=b["drop_out"], batch_size=b["batch_size"], lr=b["lr"], weight_decay=b["weight_decay"],
             optimizer=b["optimizer"], loss=loss, epochs=epochs, seed=42,
-        )
-        rows = st.scaled.where(F.col("dataset") == b["feature_set"]).select(
-            "sample_id", "split", "features", F.col("f_1_scaled").alias("target")
-        )
-        res = training.train_mlp(rows.where(F.col("split") == "train"), cfg, len(FEATURE_COLUMNS[b["feature_set"]]),
-                                 rows.where(F.col("split") == "val"))
-        tid = trial_ids[(b["study_id"], b["trial_number"])]
-        for h in res.history:
-            history.append((b["study_id"], b["trial_number"], h["epoch"], h["train_loss"], h.get("val_loss"), h.get("val_r2"),
-                            int(res.n_params), res.best_epoch))
-        weights = spark.createDataFrame(training.weights_table(res.best_layers, tid, int(res.best_epoch), study_id=int(b["study_id"])))
-        stores.write_checkpoints(weights, f"{out}/checkpoints")
+        ), len(FEATURE_COLUMNS[b["feature_set"]]))
+        meta[key] = b
+        parts.append(st.scaled.where((F.col("dataset") == b["feature_set"]) & F.col("split").isin("train", "val")).select(
+            F.lit(key).alias("model"), "sample_id", "features", F.col("f_1_scaled").alias("target"),
+            (F.col("split") == "val").alias("is_val"),
+        ))
+    history = []
+    if parts:
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        results = training.train_many(rows, configs)
+        for key, res in sorted(results.items(), key=lambda kv: int(kv[0])):
+            b = meta[key]
+            for h in res.history:
+                history.append((b["study_id"], b["trial_number"], h["epoch"], h["train_loss"], h.get("val_loss"), h.get("val_r2"),
+                                int(res.n_params), res.best_epoch))
+            weights = spark.createDataFrame(training.weights_table(res.best_layers, int(b["trial_id"]), int(res.best_epoch),
+                                                                   study_id=int(b["study_id"])))
+            stores.write_checkpoints(weights, f"{out}/checkpoints")
     hist = spark.createDataFrame(history, "study_id long, trial_number long, epoch int, train_loss double, val_loss double, "
                                           "val_r2 double, n_params long, best_epoch int")
     return materialize(hist, f"{out}/history")

@@ -293,3 +293,23 @@ def test_parallel_coordinates_fixed_ranges(spark):
     lo0, hi0 = min(r["position"] for r in codes), max(r["position"] for r in codes)
     for r in fixed:
         assert r["position"] == pytest.approx((r["raw_value"] - 1) / 9 * (hi0 - lo0) + lo0)
+
+
+def test_train_many_equals_separate_training(spark):
+    from sphaera.operators import training
+
+    # Made-up rows for two small models with different input widths.
+    rng = np.random.default_rng(6)
+    rows = []
+    for key, width in (("a", 3), ("b", 4)):
+        x = rng.normal(size=(120, width))
+        y = np.sin(x[:, 0]) + 0.2 * x[:, -1]
+        rows += [(key, i, x[i].tolist(), float(y[i]), i >= 100) for i in range(120)]
+    df = spark.createDataFrame(rows, "model string, sample_id long, features array<double>, target double, is_val boolean")
+    cfg = training.TrainConfig(hidden_units=8, hidden_layers=2, batch_size=16, lr=1e-2, epochs=4, loss="huber")
+    many = training.train_many(df, {"a": (cfg, 3), "b": (cfg, 4)})
+    for key, width in (("a", 3), ("b", 4)):
+        part = df.where(F.col("model") == key)
+        alone = training.train_mlp(part.where(~F.col("is_val")), cfg, width, part.where(F.col("is_val")))
+        assert [h["val_loss"] for h in many[key].history] == pytest.approx([h["val_loss"] for h in alone.history], rel=1e-9)
+        assert many[key].best_epoch == alone.best_epoch
