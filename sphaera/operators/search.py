@@ -83,10 +83,12 @@ def score_candidates(current: DataFrame, studies: DataFrame, candidates: DataFra
     ``max_candidates``), so each trial row is scored against all of them
     without a join; work grows linearly with the trials.
     """
+    checkpoint_root(current.sparkSession)
     tuning = studies.where(F.col("kind") == "tuning").select("study_id")
     done = complete_with_value(current).join(F.broadcast(tuning), "study_id", "left_semi")
     sizes = done.groupBy("study_id").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") > min_trials)
-    ranked = rank_by_value(done.join(sizes, "study_id"), ["study_id"], "value", ["trial_number"], "_r")
+    # The ranked trials (one row per complete trial) feed several steps; the checkpoint cuts their lineage.
+    ranked = rank_by_value(done.join(sizes, "study_id"), ["study_id"], "value", ["trial_number"], "_r").checkpoint()
     n_good = F.least(F.ceil(F.col("m") / 10.0), F.lit(25))
     trials = ranked.withColumn("grp", F.when(F.col("_r") < n_good, F.lit("good")).otherwise(F.lit("bad")))
     set_sizes = trials.groupBy("study_id", "grp").agg(F.count(F.lit(1)).alias("s"))
