@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sphaera.operators.quantiles import exact_quantiles
 from sphaera.operators.scaling import long_values
+from sphaera.tables import materialize
 
 GROUP = ["dataset", "split", "column_index", "column_name"]
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -72,12 +73,14 @@ def box_statistics(vals: DataFrame, group: list[str]) -> tuple[DataFrame, DataFr
     return stats, outliers
 
 
-def profile_splits(raw_rows: DataFrame, scaled_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def profile_splits(raw_rows: DataFrame, scaled_rows: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Box statistics of every feature and the target per split, in raw and scaled units.
 
     ``raw_rows``: sample_id, dataset, split, features, f_1. ``scaled_rows``:
     sample_id, dataset, split, features, f_1_scaled. Returns the statistics
-    and the outlier rows (sample_id, column, units, value).
+    and the outlier rows (sample_id, column, units, value). With ``out_dir``
+    the statistics are written there first and the outlier rows are found
+    from the written fences, so the quartiles are computed once.
     """
     raw = long_values(raw_rows).withColumn("units", F.lit("raw"))
     scaled = long_values(scaled_rows, target="f_1_scaled").withColumn("units", F.lit("scaled"))
@@ -85,6 +88,12 @@ def profile_splits(raw_rows: DataFrame, scaled_rows: DataFrame) -> tuple[DataFra
     vals = raw.unionByName(scaled).persist(StorageLevel.MEMORY_AND_DISK)
     group = GROUP + ["units"]
     stats, outliers = box_statistics(vals, group)
+    if out_dir is not None:
+        stats = materialize(stats, f"{out_dir}/box_statistics")
+        v = F.col("value")
+        outliers = vals.join(stats.select(*group, "lower_fence", "upper_fence"), group).where(
+            (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
+        ).select(*group, "sample_id", "value")
     out_stats = stats.select(
         "dataset", "split", "column_name", "units", "n", "q1", "q2", "q3",
         "lower_fence", "upper_fence", "lower_whisker", "upper_whisker", "n_outliers",

@@ -76,11 +76,11 @@ def fit_power_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     st = SampleStages(spark, data_dir)
-    stats, outliers = profiling.profile_splits(st.rows, st.scaled)
     out = new_run_dir(spark, "profile_splits")
+    stats, outliers = profiling.profile_splits(st.rows, st.scaled, out_dir=out)
     outliers.write.parquet(f"{out}/outliers")
     profiling.density_curves(st.scaled).write.parquet(f"{out}/density_curves")
-    return materialize(stats, f"{out}/box_statistics")
+    return stats
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
