@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = families.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", own.alias("own"), "blocks")
-    sets = texts.join(members, "doc_id").mapInArrow(
+    sets = texts.join(members.hint("merge"), "doc_id").mapInArrow(
         _sets(shingle_words), f"node {id_type}, component {id_type}, own int, blocks int, shingles binary"
     )
     links = (
