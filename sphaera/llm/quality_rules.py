@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sphaera.llm.statistics import features, with_statistics
-from sphaera.session import new_run_dir
-from sphaera.tables import materialize
 
 #: Labelled documents that the list is learned from at most: those with the smallest hashed ids.
 FIT_ROWS = 40_000
@@ -110,18 +108,19 @@ def verdict(rules: Sequence[Rule], columns: Mapping[str, Column]) -> Column:
     return out.otherwise(0)
 
 
-def fit_rules(described: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> list[Rule]:
-    """Rules learned from documents with ``statistics`` and their labels (``doc_id``, ``quality`` 0 or 1).
+def fit_rules(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> list[Rule]:
+    """Rules learned from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``quality`` 0 or 1).
 
-    At most ``fit_rows`` labelled documents are collected. Rows without a doc_id
-    or a label teach nothing; without labels of both kinds there are no rules.
+    At most ``fit_rows`` labels are used, which bounds what is broadcast and
+    collected. Rows without a doc_id or a label teach nothing; without labels of
+    both kinds there are no rules.
     """
-    labels = labels.where("quality is not null").select(F.col("doc_id").alias("_id"), "quality")
-    labelled = described.join(labels, F.col("doc_id") == F.col("_id")).select(
-        "doc_id", "quality", *[c.alias(f) for f, c in features().items()]
-    )
-    rows = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(fit_rows).toPandas()
-    bad = rows["quality"].to_numpy() == 0
+    labels = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").alias("_id"), F.col("quality").alias("_quality"))
+    chosen = labels.orderBy(F.xxhash64("_id"), "_id", "_quality").limit(fit_rows)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    rows = with_statistics(labelled, ["doc_id", "_quality"]).select("doc_id", "_quality", *[c.alias(f) for f, c in features().items()])
+    rows = rows.toPandas().sort_values(["doc_id", "_quality"])
+    bad = rows["_quality"].to_numpy() == 0
     if bad.all() or not bad.any():
         return []
     return learn_rules({f: rows[f].to_numpy() for f in features()}, bad)
@@ -131,17 +130,12 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, columns: Sequence[st
     """Documents with their counts and whether they pass the quality rules.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``columns`` of it, a struct
-    ``statistics``, ``base_failed`` (fewer than 50 words, or over half of them in
-    repeated three-word phrases), ``rule`` (number of the learned rule that
-    rejects the document, 0 for none) and ``kept``. Null texts count as empty,
+    ``_statistics``, ``_base_failed`` (fewer than 50 words, or over half of them in
+    repeated three-word phrases), ``_rule`` (number of the learned rule that
+    rejects the document, 0 for none) and ``_kept``. Null texts count as empty,
     and empty texts fail. Repeated rows are judged alike.
     """
-    described = with_statistics(docs, list(dict.fromkeys(["doc_id", *columns])))
-    measured = materialize(described.select("doc_id", "statistics"), new_run_dir(docs.sparkSession, "statistics"))
-    rules = fit_rules(measured, labels, fit_rows)
-    if list(columns) == ["doc_id"]:
-        described = measured
-    failed = F.expr("statistics.n_words < 50 or 100 * statistics.n_repeat_words > 50 * statistics.n_words")
-    return described.select(*columns, "statistics", failed.alias("base_failed"), verdict(rules, features()).alias("rule")).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("rule") == 0)
-    )
+    rules = fit_rules(docs, labels, fit_rows)
+    failed = F.expr("_statistics.n_words < 50 or 100 * _statistics.n_repeat_words > 50 * _statistics.n_words")
+    judged = with_statistics(docs, columns).withColumn("_base_failed", failed).withColumn("_rule", verdict(rules, features()))
+    return judged.withColumn("_kept", ~F.col("_base_failed") & (F.col("_rule") == 0))

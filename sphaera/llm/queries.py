@@ -15,6 +15,8 @@ from sphaera.llm.packing import pack_documents
 from sphaera.llm.personal_data import find_personal_data
 from sphaera.llm.quality_classifier import classify_quality
 from sphaera.llm.quality_rules import apply_quality_rules
+from sphaera.llm.suffix_dedup import repeated_passages
+from sphaera.llm.window_dedup import near_duplicate_passages
 from sphaera.tables import read_table
 
 
@@ -23,6 +25,16 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def repeated_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand word for word in several documents."""
+    return repeated_passages(read_table(spark, data_dir, "documents"), least_words=50)
+
+
+def near_duplicate_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more of which another document holds a near copy."""
+    return near_duplicate_passages(read_table(spark, data_dir, "documents"), least_words=50, percent=80)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones that are not held out."""
     return classify_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -32,7 +44,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it passes the quality rules."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *[F.col(f"statistics.{c}") for c in counts], "base_failed", "kept", "rule")
+    return judged.select(
+        "doc_id",
+        *[F.col(f"_statistics.{c}") for c in counts],
+        F.col("_base_failed").alias("base_failed"),
+        F.col("_kept").alias("kept"),
+        F.col("_rule").alias("rule"),
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

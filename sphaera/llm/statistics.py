@@ -81,14 +81,14 @@ def count_slice(w: words.Words) -> dict[str, np.ndarray]:
 
 
 def with_statistics(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of ``docs`` and a struct ``statistics`` with the counts of its ``text``.
+    """``columns`` of ``docs`` and a struct ``_statistics`` with the counts of its ``text``.
 
     Words are runs of characters other than ASCII white space. ``n_dup_lines``
     counts lines with a word that equal an earlier line, ``n_repeat_words`` words
     inside a three-word phrase that occurs at least twice, ``n_top_word``
     occurrences of the commonest word. Null texts count as empty.
     """
-    docs = docs.select(*columns, F.col("text").alias("_text"))
+    docs = docs.select(*[F.col(f"`{c}`") for c in columns], F.col("text").alias("_text"))
     n = len(columns)
     names = docs.columns[:n]
 
@@ -98,16 +98,16 @@ def with_statistics(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
                 counts = count_slice(w)
                 stats = pa.StructArray.from_arrays([pa.array(counts[c].astype(np.int64)) for c in COUNTS], names=list(COUNTS))
                 part = batch.slice(at, len(w))
-                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(n)), stats], names=[*names, "statistics"])
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(n)), stats], names=[*names, "_statistics"])
 
     fields = ", ".join(f"{c}: bigint" for c in COUNTS)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[:n])
-    return docs.mapInArrow(run, f"{kept}, statistics struct<{fields}>")
+    return docs.mapInArrow(run, f"{kept}, _statistics struct<{fields}>")
 
 
 def features() -> dict[str, Column]:
-    """Ratios of the counts in ``statistics``, comparable between short and long texts."""
-    s = lambda name: F.col(f"statistics.{name}").cast("double")
+    """Ratios of the counts in ``_statistics``, comparable between short and long texts."""
+    s = lambda name: F.col(f"_statistics.{name}").cast("double")
     per_word = lambda name: s(name) / F.greatest(s("n_words"), F.lit(1.0))
     per_char = lambda name: s(name) / F.greatest(s("word_chars"), F.lit(1.0))
     return {
