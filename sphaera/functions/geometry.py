@@ -25,10 +25,10 @@ def spherical_to_cartesian(zen: Column | str, azi: Column | str, r: Column | str
 
 
 def cartesian_to_angles(x: Column | str, y: Column | str, z: Column | str) -> tuple[Column, Column]:
-    """Zenith acos(z/|v|) and azimuth atan2(y, x) taken in [0, 2π)."""
+    """Zenith acos(z/|v|) and azimuth atan2(y, x) taken in [0, 2π). The zero vector has no zenith (null)."""
     x, y, z = _c(x), _c(y), _c(z)
     norm = F.sqrt(x * x + y * y + z * z)
-    zen = F.acos(z / norm)
+    zen = F.acos(F.try_divide(z, norm))
     a = F.atan2(y, x)
     azi = F.when(a < 0, a + F.lit(TWO_PI)).otherwise(a)
     return zen, azi

@@ -141,12 +141,12 @@ def density_curves(scaled_rows: DataFrame, points: int = 200) -> DataFrame:
 
 
 def approx_density_curves(scaled_rows: DataFrame, points: int = 200, nodes_per_bandwidth: float = 20.0,
-                          max_nodes: int = 20000, cutoff: float = 9.0) -> DataFrame:
+                          cutoff: float = 9.0) -> DataFrame:
     """Kernel density curves from linearly binned values, with cost independent of the row count.
 
     Values are spread onto a fine node grid (spacing at most bandwidth /
     ``nodes_per_bandwidth``) by linear binning, one partial aggregate; each
-    node then contributes only to curve points within ``cutoff`` bandwidths.
+    occupied node then contributes only to curve points within ``cutoff`` bandwidths.
     The binning error is of order (spacing / bandwidth)² / 8, well under 1% of
     a curve's peak.
     """
@@ -155,11 +155,11 @@ def approx_density_curves(scaled_rows: DataFrame, points: int = 200, nodes_per_b
     rng = F.col("vmax") - F.col("vmin")
     stats = stats.withColumn(
         "n_nodes",
-        F.least(F.lit(max_nodes), F.greatest(F.lit(points), F.ceil(rng / F.col("bandwidth") * F.lit(nodes_per_bandwidth)))).cast("int"),
+        F.greatest(F.lit(points), F.ceil(rng / F.col("bandwidth") * F.lit(nodes_per_bandwidth))).cast("long"),
     ).withColumn("node_w", rng / F.col("n_nodes"))
     joined = vals.join(F.broadcast(stats), GROUP)
     t = (F.col("value") - F.col("vmin")) / F.col("node_w")
-    j = F.least(F.floor(t), F.col("n_nodes") - 1).cast("int")
+    j = F.least(F.floor(t), F.col("n_nodes") - 1).cast("long")
     spread = joined.select(*GROUP, j.alias("j"), (t - j).alias("frac")).select(
         *GROUP, F.explode(F.array(
             F.struct(F.col("j").alias("node"), (F.lit(1.0) - F.col("frac")).alias("w")),

@@ -1,19 +1,17 @@
 """Exact and approximate quantiles per group.
 
 Exact quantiles use linear interpolation between order statistics at
-position p·(n − 1). Spark's ``percentile`` keeps every value of a group in
-one buffer, so it is used only for groups of at most ``small_group`` rows.
-Larger groups take two bounded passes: an approximate sketch brackets each
-target rank between two values, then only the rows inside the bracket (a
-fraction of about 8/accuracy of the group) are gathered and the exact order
-statistics picked from them.
+position p·(n − 1). An approximate sketch brackets each target rank between
+two values. The distinct values inside a bracket are then counted, a fraction
+of about 8/accuracy of the group or fewer when values repeat, and the order
+statistics are read off the counts. One method serves groups of every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,56 +25,50 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
-    small_group: int = 100_000,
     accuracy: int = 100_000,
 ) -> DataFrame:
     """One row per group: ``n`` and one column per probability.
 
     ``value`` must hold no null or NaN. Results equal linear interpolation at
-    p·(n − 1) on every group size.
+    p·(n − 1). Groups are few (their brackets are broadcast), rows may be many.
     """
     group_cols = list(group_cols)
     probs = [float(p) for p in probs]
     names = list(names) if names else [_interp_name(p) for p in probs]
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    tagged = df.join(sizes, group_cols)
-
-    small = (
-        tagged.where(F.col("n") <= small_group)
-        .groupBy(*group_cols, "n")
-        .agg(F.percentile(value, probs).alias("_q"))
-        .select(*group_cols, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-    )
-
-    if sizes.where(F.col("n") > small_group).limit(1).count() == 0:
-        return small
-    large_rows = tagged.where(F.col("n") > small_group)
     delta = 4.0 / accuracy
-    bracket_probs: list[float] = []
-    for p in probs:
-        bracket_probs += [max(0.0, p - delta), min(1.0, p + delta)]
-    brackets = large_rows.groupBy(*group_cols, "n").agg(
-        F.percentile_approx(value, bracket_probs, accuracy).alias("_b")
+    edges = [e for p in probs for e in (max(0.0, p - delta), min(1.0, p + delta))]
+    brackets = F.broadcast(df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, edges, accuracy).alias("_b")
+    ))
+    v = F.col(value)
+    rows = df.select(*group_cols, value).join(brackets, group_cols)
+    lo, hi = [F.col("_b")[2 * i] for i in range(len(probs))], [F.col("_b")[2 * i + 1] for i in range(len(probs))]
+    # The nearest value on either side of a bracket covers ranks that the sketch rounds out of it.
+    outside = rows.groupBy(*group_cols, "n").agg(*[a for i in range(len(probs)) for a in (
+        F.count_if(v < lo[i]).alias(f"_below{i}"), F.max(F.when(v < lo[i], v)).alias(f"_prev{i}"),
+        F.min(F.when(v > hi[i], v)).alias(f"_next{i}"),
+    )])
+    inside = F.filter(F.array(*[F.when((v >= lo[i]) & (v <= hi[i]), F.lit(i)) for i in range(len(probs))]), lambda i: i.isNotNull())
+    counts = rows.select(*group_cols, v.alias("_v"), F.explode(inside).alias("_i")).groupBy(*group_cols, "_i", "_v").agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    with_b = large_rows.drop("n").join(brackets, group_cols)
-    aggs = []
-    for i, _ in enumerate(probs):
-        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        v = F.col(value)
-        aggs.append(F.count_if(v < lo).alias(f"_below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_win{i}"))
-    picked = with_b.groupBy(*group_cols, "n").agg(*aggs)
+    before = Window.partitionBy(*group_cols, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0))).join(F.broadcast(outside), group_cols)
+    picks = []
+    for i, p in enumerate(probs):
+        k = F.floor(F.lit(p) * (F.col("n") - 1)) - F.col(f"_below{i}")
+        for step in (0, 1):
+            here = (F.col("_i") == i) & (F.col("_start") <= k + step) & (k + step < F.col("_start") + F.col("_c"))
+            picks.append(F.max(F.when(here, F.col("_v"))).alias(f"_at{i}_{step}"))
+    picked = ranked.groupBy(*group_cols).agg(*picks).join(F.broadcast(outside), group_cols)
     cols = []
     for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("n") - F.lit(1))
+        pos = F.lit(p) * (F.col("n") - 1)
         k = F.floor(pos)
-        frac = pos - k
-        win, below = F.col(f"_win{i}"), F.col(f"_below{i}")
-        lo_v = F.element_at(win, (k - below + 1).cast("int"))
-        hi_v = F.element_at(win, F.least(k - below + 2, F.size(win)).cast("int"))
-        cols.append((lo_v + frac * (hi_v - lo_v)).alias(names[i]))
-    large = picked.select(*group_cols, "n", *cols)
-    return small.unionByName(large)
+        low = F.coalesce(F.when(k < F.col(f"_below{i}"), F.col(f"_prev{i}")), F.col(f"_at{i}_0"), F.col(f"_next{i}"))
+        high = F.coalesce(F.col(f"_at{i}_1"), F.col(f"_next{i}"), low)
+        cols.append((low + (pos - k) * (high - low)).alias(names[i]))
+    return picked.select(*group_cols, "n", *cols)
 
 
 def approx_quantiles(

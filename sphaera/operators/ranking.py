@@ -81,17 +81,17 @@ def rank_by_value(
     NaN values rank after all numbers and nulls after NaN. Bucket bounds are
     approximate quantiles of each group's numbers, so buckets are of similar
     size whatever the distribution. Without ``n_buckets``, the count comes from
-    the largest group: about ``rows_per_bucket`` rows each, 8 to 4096 buckets.
+    the largest group: about ``rows_per_bucket`` rows each, 8 buckets at least.
     """
     group_cols = list(group_cols)
     v = F.col(value)
     if n_buckets is None:
         largest = df.groupBy(*group_cols).count().agg(F.max("count")).collect()[0][0] or 0
-        n_buckets = int(min(4096, max(8, math.ceil(largest / rows_per_bucket))))
+        n_buckets = max(8, math.ceil(largest / rows_per_bucket))
     number = v.isNotNull() & ~F.isnan(v)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.where(number).groupBy(*group_cols).agg(
-        F.array_distinct(F.percentile_approx(value, fractions, accuracy)).alias("_bounds")
+        F.array_distinct(F.percentile_approx(value, fractions, max(accuracy, 10 * n_buckets))).alias("_bounds")
     )
     joined = df.join(bounds, group_cols, "left")
     bucket = (

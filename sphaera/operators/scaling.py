@@ -173,7 +173,7 @@ def _yj_slope(vals: DataFrame, lams: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.var_pop(psi).alias("v"), F.covar_pop(psi, dpsi).alias("c"),
         F.sum(F.signum("value") * F.log1p(F.abs("value"))).alias("s"),
     )
-    return agg.withColumn("slope", F.col("s") - F.col("n") * F.col("c") / F.col("v"))
+    return agg.withColumn("slope", F.col("s") - F.try_divide(F.col("n") * F.col("c"), F.col("v")))
 
 
 def fit_power_lambda(vals: DataFrame, lo: float = -4.0, hi: float = 4.0, points: int = 17, tol: float = 1e-6,
@@ -276,7 +276,8 @@ def fit_power(rows: DataFrame) -> DataFrame:
     lam = fit_power_lambda(vals)
     psi = yeo_johnson(F.col("value"), F.col("lambda"))
     stats = vals.join(F.broadcast(lam), ["dataset", "column_index"]).groupBy("dataset", "column_index", "lambda").agg(
-        F.avg(psi).alias("mean"), F.stddev_pop(psi).alias("std")
+        F.avg(psi).alias("mean"),
+        F.when(F.min("value") == F.max("value"), F.lit(0.0)).otherwise(F.stddev_pop(psi)).alias("std"),
     )
     out = _finish(stats, "power", F.col("mean"), F.col("std"), F.col("lambda"))
     return out
@@ -322,9 +323,12 @@ def _backward(v: Column, st: Column) -> Column:
 
 def apply_scaler(rows: DataFrame, stats: DataFrame, features: str = "features", target: str = "f_1",
                  out_features: str = "features", out_target: str = "f_1_scaled") -> DataFrame:
-    """Scale the feature array and the target of every row with fitted statistics of its dataset."""
+    """Scale the feature array and the target of every row with fitted statistics of its dataset.
+
+    Rows of a dataset without statistics (no training rows) stay, with null scaled values.
+    """
     packed = F.broadcast(_packed(stats))
-    joined = rows.join(packed, "dataset")
+    joined = rows.join(packed, "dataset", "left")
     width = F.size(F.col(features))
     scaled = F.transform(F.col(features), lambda v, i: _forward(v, F.col("_st")[i]))
     tgt = _forward(F.col(target), F.element_at(F.col("_st"), width + 1))

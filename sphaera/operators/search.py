@@ -71,16 +71,14 @@ UNIT_PARAMS = [
 CATEGORICAL = [("width_type", len(WIDTH_TYPES)), ("batch_size", len(BATCH_SIZES))]
 
 
-def score_candidates(current: DataFrame, studies: DataFrame, candidates: DataFrame, min_trials: int = 10,
-                     max_candidates: int = 1024) -> DataFrame:
+def score_candidates(current: DataFrame, studies: DataFrame, candidates: DataFrame, min_trials: int = 10) -> DataFrame:
     """Rank candidates per tuning study by ln l(x) − ln g(x).
 
     l and g are Parzen densities over the good trials (the best
     min(ceil(m/10), 25) complete trials) and the rest: a product of Gaussian
     kernels of bandwidth 0.2·s^(−1/9) on parameters mapped to [0, 1], times
     categorical weights (1 + 1/s)/(1 + q/s) on a match and (1/s)/(1 + q/s)
-    otherwise. Candidates are a small generated set (at most
-    ``max_candidates``), so each trial row is scored against all of them
+    otherwise. Candidates are one wave's generated set, so each trial row is scored against all of them
     without a join; work grows linearly with the trials.
     """
     checkpoint_root(current.sparkSession)
@@ -98,8 +96,6 @@ def score_candidates(current: DataFrame, studies: DataFrame, candidates: DataFra
     )
     x_cols = [_unit(c, lo, hi, log).alias(f"x_{c}") for c, lo, hi, log in UNIT_PARAMS]
     x_rows = candidates.select("candidate", *x_cols, *[F.col(c).cast("string").alias(f"x_{c}") for c, _ in CATEGORICAL]).collect()
-    if len(x_rows) > max_candidates:
-        raise ValueError(f"{len(x_rows)} candidates exceed the limit of {max_candidates} per wave")
     # The fixed, small candidate set travels as a literal array; each trial row is scored against it.
     cand_array = F.array(*[
         F.struct(*[F.lit(r[k]).alias(k) for k in r.asDict()]) for r in x_rows

@@ -397,7 +397,13 @@ def parallel_coordinates(report: DataFrame, ranges: dict[str, tuple[float, float
 
 def compare_feature_sets(report_with_set: DataFrame, n: int = 10,
                          feature_sets: tuple[str, ...] = ("X1", "X2", "X3", "X4")) -> DataFrame:
-    """Each feature set's ``n`` best tuning trials, with model size mapped to a 50–200 marker size."""
+    """Each feature set's ``n`` best tuning trials, with model size mapped to a 50–200 marker size.
+
+    Takes the study report or the rows read back from its summary files. Those
+    have no study_id; ties are then broken by trial number and study_id is null.
+    """
+    if "study_id" not in report_with_set.columns:
+        report_with_set = report_with_set.withColumn("study_id", F.lit(None).cast("long"))
     rows = report_with_set.where(F.col("feature_set").isin(*feature_sets))
     w = Window.partitionBy("feature_set").orderBy(F.col("val_loss").asc_nulls_last(), "study_id", "trial_number")
     kept = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sphaera.functions.schema import FEATURE_COLUMNS
-from sphaera.operators import cleaning, features, metrics, network, profiling, scaling, search, splitting, study, training, tuning
+from sphaera.operators import cleaning, features, metrics, network, profiling, scaling, search, splitting, study
 from sphaera.plans.samples import SampleStages
 from sphaera.session import new_run_dir
 from sphaera.sources import csv_files, npy, stores
@@ -276,7 +275,7 @@ def upsert_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every trial snapshot into a trial table keyed by trial_id; newer updated_at wins."""
     store = new_run_dir(spark, "trial_table")
     stores.merge_trial_snapshots(read_table(spark, data_dir, "trials"), store)
-    return spark.read.parquet(store).select(*study.TRIAL_COLUMNS)
+    return stores.read_trial_table(spark, store).select(*study.TRIAL_COLUMNS)
 
 
 def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,117 +386,3 @@ def successive_halving(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.successive_halving(
         _current(spark, data_dir), read_table(spark, data_dir, "epochs"), read_table(spark, data_dir, "studies")
     )
-
-
-# Training ----------------------------------------------------------------------------------
-
-# The project's fixed network: 5 hidden layers of 900 units, dropout 0.2, batch 512,
-# learning rate 1e-4, weight decay 1e-5, Adam, Huber loss, 120 epochs, seed 42.
-FIXED_MODEL = dict(hidden_units=900, hidden_layers=5, width_type="constant", dropout=0.2, batch_size=512, lr=1e-4,
-                   weight_decay=1e-5, optimizer="Adam", loss="huber", epochs=120, seed=42)
-
-
-def train_fixed_model(spark: SparkSession, data_dir: str, datasets: tuple[str, ...] = ("X3", "X4"),
-                      epochs: int | None = None) -> DataFrame:
-    """Train the fixed configuration on each angular feature set; write history and best-epoch weights.
-
-    The feature sets train at the same time, one task each. The written
-    weights use trial_id = −study_id of the feature set's fixed-baseline study.
-    """
-    st = SampleStages(spark, data_dir)
-    studies = read_table(spark, data_dir, "studies")
-    fixed = {r["feature_set"]: r["study_id"] for r in studies.where(F.col("kind") == "fixed").select("feature_set", "study_id").collect()}
-    cfg = training.TrainConfig(**{**FIXED_MODEL, **({"epochs": epochs} if epochs else {})})
-    out = new_run_dir(spark, "train_fixed_model")
-    rows = st.scaled.where(F.col("dataset").isin(*datasets) & F.col("split").isin("train", "val")).select(
-        F.col("dataset").alias("model"), "sample_id", "features", F.col("f_1_scaled").alias("target"),
-        (F.col("split") == "val").alias("is_val"),
-    )
-    results = training.train_many(rows, {ds: (cfg, len(FEATURE_COLUMNS[ds])) for ds in datasets})
-    history = []
-    for ds in datasets:
-        res = results[ds]
-        for h in res.history:
-            history.append((ds, h["epoch"], h["train_loss"], h.get("val_loss"), h.get("val_r2"), int(res.n_params)))
-        table = training.weights_table(res.best_layers, -int(fixed.get(ds, 0)), int(res.best_epoch), dataset=ds)
-        spark.createDataFrame(table).write.mode("append").parquet(f"{out}/weights")
-    hist = spark.createDataFrame(history, "dataset string, epoch int, train_loss double, val_loss double, val_r2 double, n_params bigint")
-    hist.write.parquet(f"{out}/history")
-    return spark.read.parquet(f"{out}/history")
-
-
-def retrain_best_trial(spark: SparkSession, data_dir: str, epochs: int = 120, loss: str = "huber") -> DataFrame:
-    """Retrain each tuning study's best complete trial for 120 epochs with Huber loss; keep its best-epoch weights.
-
-    The study's optimizer and feature set are used; the studies train at the
-    same time, one task each. The weights are written to a checkpoint store
-    keyed by study and trial, as the models for prediction. Returns the
-    per-epoch history of every retrained model.
-    """
-    st = SampleStages(spark, data_dir)
-    studies = read_table(spark, data_dir, "studies")
-    current = _current(spark, data_dir)
-    best = study.best_trial(current).join(
-        studies.where(F.col("kind") == "tuning").select("study_id", "feature_set", "optimizer"), "study_id"
-    ).join(current.select("study_id", "trial_number", "trial_id"), ["study_id", "trial_number"]).orderBy("study_id").collect()
-    out = new_run_dir(spark, "retrain_best_trial")
-    configs, meta, parts = {}, {}, []
-    for b in best:
-        key = str(b["study_id"])
-        configs[key] = (training.TrainConfig(
-            hidden_units=b["hidden_units"], hidden_layers=b["hidden_layers"], width_type=b["width_type"],
-            dropout=b["drop_out"], batch_size=b["batch_size"], lr=b["lr"], weight_decay=b["weight_decay"],
-            optimizer=b["optimizer"], loss=loss, epochs=epochs, seed=42,
-        ), len(FEATURE_COLUMNS[b["feature_set"]]))
-        meta[key] = b
-        parts.append(st.scaled.where((F.col("dataset") == b["feature_set"]) & F.col("split").isin("train", "val")).select(
-            F.lit(key).alias("model"), "sample_id", "features", F.col("f_1_scaled").alias("target"),
-            (F.col("split") == "val").alias("is_val"),
-        ))
-    history = []
-    if parts:
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        results = training.train_many(rows, configs)
-        for key, res in sorted(results.items(), key=lambda kv: int(kv[0])):
-            b = meta[key]
-            for h in res.history:
-                history.append((b["study_id"], b["trial_number"], h["epoch"], h["train_loss"], h.get("val_loss"), h.get("val_r2"),
-                                int(res.n_params), res.best_epoch))
-            weights = spark.createDataFrame(training.weights_table(res.best_layers, int(b["trial_id"]), int(res.best_epoch),
-                                                                   study_id=int(b["study_id"])))
-            stores.write_checkpoints(weights, f"{out}/checkpoints")
-    hist = spark.createDataFrame(history, "study_id long, trial_number long, epoch int, train_loss double, val_loss double, "
-                                          "val_r2 double, n_params long, best_epoch int")
-    return materialize(hist, f"{out}/history")
-
-
-def tune_study(spark: SparkSession, data_dir: str, study_id: int, root: str, **settings) -> DataFrame:
-    """Run a tuning study of a feature set from the studies table (budget and settings as keyword arguments)."""
-    s = read_table(spark, data_dir, "studies").where(F.col("study_id") == study_id).collect()[0]
-    spec = tuning.StudySpec(study_id=study_id, feature_set=s["feature_set"], epochs=s["max_epochs"], loss=s["loss"],
-                            optimizer=s["optimizer"], seed=s["random_state"], **settings)
-    trials, _ = tuning.run_study(spark, SampleStages(spark, data_dir).scaled, spec, root)
-    return trials
-
-
-def resume_study(spark: SparkSession, data_dir: str, study_id: int, root: str, **settings) -> DataFrame:
-    """Resume a stopped study: its finished trials (from the trials table) seed the store; only the rest of the budget runs."""
-    cur = study.current_trials(read_table(spark, data_dir, "trials")).where(F.col("study_id") == study_id)
-    finished = cur.where(F.col("state").isin("COMPLETE", "PRUNED", "FAIL"))
-    stores.append_new(finished.select(*study.TRIAL_COLUMNS), f"{root}/trials", stores.TRIAL_KEY)
-    epochs = study.unique_epochs(read_table(spark, data_dir, "epochs")).join(finished.select("trial_id"), "trial_id", "left_semi")
-    stores.append_new(epochs, f"{root}/epochs", ["trial_id", "epoch"])
-    return tune_study(spark, data_dir, study_id, root, **settings)
-
-
-def tune_all_feature_sets(spark: SparkSession, data_dir: str, root: str, **settings) -> DataFrame:
-    """Tune every tuning study of the studies table, then compare the feature sets by their best trials."""
-    ids = [r["study_id"] for r in read_table(spark, data_dir, "studies").where(F.col("kind") == "tuning").orderBy("study_id").collect()]
-    for sid in ids:
-        tune_study(spark, data_dir, sid, root, **settings)
-    trials = spark.read.parquet(f"{root}/trials")
-    report = study.study_report(study.current_trials(trials), spark.read.parquet(f"{root}/epochs"), read_table(spark, data_dir, "studies"))
-    with_set = report.join(F.broadcast(read_table(spark, data_dir, "studies").select("study_id", "feature_set")), "study_id")
-    return study.compare_feature_sets(with_set, n=10, feature_sets=("X1", "X2", "X3", "X4", "F-din"))

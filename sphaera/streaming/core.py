@@ -42,11 +42,11 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows unless that batch id is already committed."""
+        """Write one batch's rows unless that batch id is committed; a half-written batch is written anew."""
         target = f"{self.root}/batch_id={batch_id}"
         if fs.exists(self.spark, f"{target}/_SUCCESS"):
             return
-        df.write.mode("append").parquet(target)
+        df.write.mode("overwrite").parquet(target)
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         if not fs.exists(self.spark, self.root):

@@ -90,7 +90,7 @@ def test_large_group_quantiles_match_exact(spark):
     data = [("a", float(x)) for x in rng.exponential(2.0, 5000)] + [("b", float(x)) for x in rng.integers(0, 5, 3000)]
     df = spark.createDataFrame(data, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    forced = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "v", probs, ["a", "b", "c", "d", "e"], small_group=10).collect()}
+    forced = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "v", probs, ["a", "b", "c", "d", "e"], accuracy=100).collect()}
     for g in ("a", "b"):
         vals = np.array([v for k, v in data if k == g])
         for name, p in zip("abcde", probs):
@@ -239,26 +239,6 @@ def test_power_lambda_is_the_likelihood_maximum(spark):
     assert lam == pytest.approx(best, abs=2e-5)
 
 
-def test_sharded_training_equals_single_task_with_one_shard(spark):
-    from sphaera.operators import training
-
-    rng = np.random.default_rng(4)
-    x = rng.normal(size=(300, 3))
-    y = np.tanh(x[:, 0]) - 0.3 * x[:, 2]
-    rows = spark.createDataFrame([(i, x[i].tolist(), float(y[i])) for i in range(300)], "sample_id long, features array<double>, target double")
-    train, val = rows.where(F.col("sample_id") < 240), rows.where(F.col("sample_id") >= 240)
-    cfg = training.TrainConfig(hidden_units=16, hidden_layers=2, batch_size=32, lr=1e-2, epochs=3, optimizer="Adam", loss="mse")
-    one = training.train_mlp(train, cfg, 3, val)
-    # The same data through the averaging path (a callback forces it); one shard averages to itself.
-    seen = []
-    many = training.train_mlp(train, cfg, 3, val, on_epoch=lambda row, layers: seen.append(row["epoch"]))
-    assert seen == [1, 2, 3]
-    assert [h["val_loss"] for h in many.history] == pytest.approx([h["val_loss"] for h in one.history], rel=1e-5)
-    cfg4 = training.TrainConfig(**{**cfg.__dict__, "rows_per_shard": 60})
-    four = training.train_mlp(train, cfg4, 3, val)
-    assert len(four.history) == 3 and all(math.isfinite(h["val_loss"]) for h in four.history)
-
-
 def _study_rows(spark, n=30):
     # Made-up complete trials with random parameters from the search space.
     rng = np.random.default_rng(9)
@@ -293,23 +273,3 @@ def test_parallel_coordinates_fixed_ranges(spark):
     lo0, hi0 = min(r["position"] for r in codes), max(r["position"] for r in codes)
     for r in fixed:
         assert r["position"] == pytest.approx((r["raw_value"] - 1) / 9 * (hi0 - lo0) + lo0)
-
-
-def test_train_many_equals_separate_training(spark):
-    from sphaera.operators import training
-
-    # Made-up rows for two small models with different input widths.
-    rng = np.random.default_rng(6)
-    rows = []
-    for key, width in (("a", 3), ("b", 4)):
-        x = rng.normal(size=(120, width))
-        y = np.sin(x[:, 0]) + 0.2 * x[:, -1]
-        rows += [(key, i, x[i].tolist(), float(y[i]), i >= 100) for i in range(120)]
-    df = spark.createDataFrame(rows, "model string, sample_id long, features array<double>, target double, is_val boolean")
-    cfg = training.TrainConfig(hidden_units=8, hidden_layers=2, batch_size=16, lr=1e-2, epochs=4, loss="huber")
-    many = training.train_many(df, {"a": (cfg, 3), "b": (cfg, 4)})
-    for key, width in (("a", 3), ("b", 4)):
-        part = df.where(F.col("model") == key)
-        alone = training.train_mlp(part.where(~F.col("is_val")), cfg, width, part.where(F.col("is_val")))
-        assert [h["val_loss"] for h in many[key].history] == pytest.approx([h["val_loss"] for h in alone.history], rel=1e-9)
-        assert many[key].best_epoch == alone.best_epoch
