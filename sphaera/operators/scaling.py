@@ -15,6 +15,7 @@ becomes 1.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -335,6 +336,31 @@ def apply_scaler(rows: DataFrame, stats: DataFrame, features: str = "features",
     return joined.withColumn(out_target, tgt).withColumn(out_features, scaled).drop("_st")
 
 
+def scale_by_methods(rows: DataFrame, stats: DataFrame, methods: Sequence[str] = METHODS) -> DataFrame:
+    """Features and target of every row scaled by each method, and the scaled target taken back to raw units.
+
+    ``stats`` holds the fitted statistics of all ``methods``. A dataset without
+    statistics has null values for every method but ``none``. One row per input row and method.
+    """
+    unknown = set(methods) - set(METHODS)
+    if unknown:
+        raise ValueError(f"unknown scaling methods {sorted(unknown)}; expected some of {METHODS}")
+    packed = stats.where("method <> 'none'").groupBy("dataset", "method").agg(
+        F.sort_array(F.collect_list(F.struct("column_index", "method", "center", "scale", "lambda"))).alias("_st")
+    )
+    each = rows.withColumn("method", F.explode(F.array(*[F.lit(m) for m in methods]))).join(F.broadcast(packed), ["dataset", "method"], "left")
+    fitted = F.col("_st").isNotNull()
+    target = F.element_at("_st", F.size("features") + 1)
+    scaled = each.select(
+        "sample_id", "method", "dataset", "split", "f_1", target.alias("_target"),
+        F.when(F.col("method") == "none", F.col("features"))
+        .when(fitted, F.transform("features", lambda v, i: _forward(v, F.col("_st")[i]))).alias("features"),
+        F.when(F.col("method") == "none", F.col("f_1")).when(fitted, _forward(F.col("f_1"), target)).alias("f_1_scaled"),
+    )
+    restored = F.when(F.col("method") == "none", F.col("f_1_scaled")).otherwise(_backward(F.col("f_1_scaled"), F.col("_target")))
+    return scaled.select("sample_id", "method", "dataset", "split", "features", "f_1_scaled", restored.alias("f_1_restored"))
+
+
 def inverse_scale_value(value: Column, stats_struct: Column) -> Column:
     return _backward(value, stats_struct)
 

@@ -59,6 +59,13 @@ def sample_configurations(spark: SparkSession, n: int, offset: int = 0, layer_ra
     )
 
 
+def study_configurations(studies: DataFrame, n: int = 24) -> DataFrame:
+    """The configurations with keys 0 to n − 1 for every study of kind 'tuning'; all studies get the same ones."""
+    tuning = studies.where("kind = 'tuning'").select("study_id").distinct()
+    keyed = tuning.withColumn("candidate", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
+    return keyed.select("study_id", "candidate", *configuration_columns("candidate"))
+
+
 def _unit(col: str, lo: float, hi: float, log: bool = False):
     c = F.log10(col) if log else F.col(col)
     return (c - F.lit(lo)) / F.lit(hi - lo)

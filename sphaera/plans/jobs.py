@@ -7,6 +7,8 @@ write it under a fresh run folder of the session's checkpoint directory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,13 @@ def fit_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit(spark, data_dir, "robust").select("dataset", "column_name", "method", "center", "scale")
 
 
+def scale_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean sample scaled by each method; the statistics of all methods are written as one table."""
+    st = SampleStages(spark, data_dir)
+    stats = reduce(DataFrame.unionByName, [st.scaler(m) for m in scaling.METHODS])
+    return scaling.scale_by_methods(st.rows, materialize(stats, f"{new_run_dir(spark, 'scale_by_method')}/statistics"))
+
+
 def approx_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.fit_robust_approx(SampleStages(spark, data_dir).rows)
 
@@ -299,8 +308,7 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = network.latest_checkpoints(catalog)
     latest.where(F.col("reason").isNotNull()).write.parquet(f"{out}/refused_checkpoints")
     scored = network.score_split(
-        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), latest, "test",
-        out_dir=f"{out}/predictions",
+        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), latest, f"{out}/predictions", "test"
     )
     return materialize(network.with_raw_text(scored), f"{out}/test_scores").select(
         "trial_id", "epoch", "sample_id", "true_scaled", "pred_scaled", "true_raw", "pred_raw"
@@ -308,12 +316,34 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.validate_checkpoints(
+        SampleStages(spark, data_dir).scaled, read_table(spark, data_dir, "weights"), _catalog(spark, data_dir),
+        new_run_dir(spark, "validate_checkpoints"),
+    )
+
+
+def prediction_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inputs, target and predictions of every test sample, by the best complete saved model of each study."""
     st = SampleStages(spark, data_dir)
-    scored = network.score_split(
-        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), _catalog(spark, data_dir), "val",
-        out_dir=f"{new_run_dir(spark, 'validate_checkpoints')}/predictions",
+    stats = st.scaler("standard")
+    best = network.best_models(read_table(spark, data_dir, "trials"), _catalog(spark, data_dir), "study_id", ["COMPLETE"])
+    test = st.clean.join(st.splits.where("split = 'test'").select("sample_id"), "sample_id")
+    out = new_run_dir(spark, "prediction_results")
+    return network.prediction_results(
+        scaling.apply_scaler(scaling.with_features(test), stats), scaling.target_stats(stats), read_table(spark, data_dir, "weights"),
+        materialize(best, f"{out}/models"), f"{out}/predictions",
+    )
+
+
+def predict_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for every row of the delivered array files, by the best saved model of their feature set."""
+    best = network.best_models(read_table(spark, data_dir, "trials"), _catalog(spark, data_dir), "feature_set")
+    out = new_run_dir(spark, "predict_array_files")
+    predicted = network.predict_array_rows(
+        ingest_npy_files(spark, data_dir), SampleStages(spark, data_dir).scaler("standard"), read_table(spark, data_dir, "weights"),
+        materialize(best, f"{out}/models"), f"{out}/by_model",
     )
-    return network.checkpoint_metrics(scored)
+    return materialize(predicted, f"{out}/predictions")
 
 
 def test_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +353,7 @@ def test_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     st = SampleStages(spark, data_dir)
     catalog = _catalog(spark, data_dir)
-    chosen = network.best_model(read_table(spark, data_dir, "trials"), read_table(spark, data_dir, "studies"), catalog, "X3")
+    chosen = network.best_models(read_table(spark, data_dir, "trials"), catalog, "feature_set").where("feature_set = 'X3'")
     return network.response_surface(
         spark, st.clean, st.scaler("standard"), read_table(spark, data_dir, "weights"), chosen, gridsize=500, u_fac=100.0
     )
@@ -347,15 +377,16 @@ def checkpoint_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_npy_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, bad = npy.ingest_npy_files(read_table(spark, data_dir, "npy_files"))
+    """Rows of the latest delivery of every array file; files are decoded once, unreadable ones quarantined."""
     out = new_run_dir(spark, "npy_ingest")
+    files = npy.latest_files(read_table(spark, data_dir, "npy_files"))
+    rows, bad = npy.pair_files(materialize(npy.decode_files(files), f"{out}/decoded"))
     bad.write.parquet(f"{out}/quarantine")
     return materialize(rows, f"{out}/rows")
 
 
 def name_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = npy.ingest_npy_files(read_table(spark, data_dir, "npy_files"))
-    return features.name_features(rows)
+    return features.name_features(ingest_npy_files(spark, data_dir))
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,6 +405,11 @@ def radial_point_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 # Search ------------------------------------------------------------------------------------
 
 
+def sample_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 24 candidate configurations of every tuning study."""
+    return search.study_configurations(read_table(spark, data_dir, "studies"), n=24)
+
+
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the next wave's candidates (24 draws per wave, as the sampler's default) for every tuning study."""
     current = _current(spark, data_dir)

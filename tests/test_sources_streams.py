@@ -43,7 +43,7 @@ def test_ingest_pairs_by_stem(spark):
         ("runs/c/X4/b_features.npy", b"not an array"),
     ]
     files = spark.createDataFrame(rows, "path string, content binary")
-    out, bad = npy.ingest_npy_files(files)
+    out, bad = npy.pair_files(npy.decode_files(files))
     got = sorted((r["row_idx"], r["f_1"]) for r in out.collect())
     assert got == [(0, 0.0), (1, 1.0), (2, 2.0), (3, None), (4, None)]
     assert [r["path"] for r in bad.collect()] == ["runs/c/X4/b_features.npy"]
