@@ -10,6 +10,7 @@ import pytest
 
 from sphaera.operators import network, scaling
 from sphaera.plans import jobs
+from sphaera.plans.samples import SampleStages
 from sphaera.sources import npy
 
 ROWS = "sample_id long, dataset string, split string, features array<double>, f_1 double"
@@ -82,3 +83,37 @@ def test_latest_delivery_of_a_path_counts(spark):
     rows = [(1, path, 10, content(1.0)), (2, path, 20, content(2.0)), (3, path, 20, content(3.0)), (3, path, 20, content(3.0))]
     files = spark.createDataFrame(rows, "file_id long, path string, modified_at long, content binary")
     assert [r["value"] for r in npy.decode_files(npy.latest_files(files)).collect()] == [3.0]
+
+
+def test_response_surface_matches_numpy(spark, sf_dir):
+    rows = jobs.response_surface(spark, sf_dir)
+    grid = rows.where("kind = 'grid'").toPandas()
+    assert len(grid) == 250_000 and len(grid[["zen_idx", "azi_idx"]].drop_duplicates()) == 250_000
+    trial = int(grid["trial_id"].iloc[0])
+    layers = spark.read.parquet(f"{sf_dir}/weights.parquet").where(f"trial_id = {trial}").dropDuplicates(["epoch", "layer"]).toPandas()
+    layers = layers[layers["epoch"] == layers["epoch"].max()].sort_values("layer")
+    stats = {r["column_name"]: (r["center"], r["scale"]) for r in SampleStages(spark, sf_dir).scaler("standard").where("dataset = 'X3'").collect()}
+    some = grid.sample(500, random_state=1)
+    x = np.column_stack([(some["zen_idx"] * np.pi / 2 / 499), some["azi_idx"] * 2 * np.pi / 499, np.full(len(some), 100.0)])
+    a = (x - [stats[c][0] for c in ("zen", "azi", "ufac")]) / [stats[c][1] for c in ("zen", "azi", "ufac")]
+    for i, layer in enumerate(layers.itertuples()):
+        a = a @ np.reshape(layer.weight, (layer.n_out, layer.n_in)).T + layer.bias
+        a = np.maximum(a, 0) if i < len(layers) - 1 else a
+    r = a[:, 0] * stats["f_1"][1] + stats["f_1"][0]
+    assert some["r"].to_numpy() == pytest.approx(r, rel=1e-5, abs=1e-7)
+    assert some["z"].to_numpy() == pytest.approx(r * np.cos(x[:, 0]), rel=1e-5, abs=1e-6)
+
+
+def test_feature_names_follow_width_and_stem(spark, sf_dir):
+    rows = jobs.name_features(spark, sf_dir).collect()
+    arrays = {(r["stem"], r["row_idx"]): r for r in jobs.ingest_npy_files(spark, sf_dir).where("features is not null").collect()}
+    got = {}
+    for r in rows:
+        got.setdefault((r["stem"], r["row_idx"]), {})[r["column_index"]] = (r["column_name"], r["value"])
+    assert got.keys() == arrays.keys()
+    for key, columns in got.items():
+        features = arrays[key]["features"]
+        names = ["zen", "azi", "uFac"] if len(features) == 3 or "X3" in key[0] else []
+        names = names or (["x", "y", "z", "uFac"] if len(features) == 4 or "X4" in key[0] else [])
+        names = (names + [f"sph_{i}" for i in range(len(names), len(features))])[: len(features)]
+        assert [columns[i] for i in range(len(features) + 1)] == [*zip(names, features), ("F_1", arrays[key]["f_1"])]
