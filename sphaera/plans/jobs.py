@@ -335,6 +335,16 @@ def prediction_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every trial's latest checkpoint relies on each feature, on the test split."""
+    st = SampleStages(spark, data_dir)
+    test = st.scaled.where("split = 'test'").join(st.splits.select("sample_id", "position"), "sample_id")
+    return network.feature_importance(
+        test, read_table(spark, data_dir, "weights"), network.latest_checkpoints(_catalog(spark, data_dir)),
+        new_run_dir(spark, "feature_importance"),
+    )
+
+
 def predict_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for every row of the delivered array files, by the best saved model of their feature set."""
     best = network.best_models(read_table(spark, data_dir, "trials"), _catalog(spark, data_dir), "feature_set")

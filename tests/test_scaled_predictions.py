@@ -117,3 +117,25 @@ def test_feature_names_follow_width_and_stem(spark, sf_dir):
         names = names or (["x", "y", "z", "uFac"] if len(features) == 4 or "X4" in key[0] else [])
         names = (names + [f"sph_{i}" for i in range(len(names), len(features))])[: len(features)]
         assert [columns[i] for i in range(len(features) + 1)] == [*zip(names, features), ("F_1", arrays[key]["f_1"])]
+
+
+def test_feature_importance_matches_numpy(spark, sf_dir):
+    got = {(r["trial_id"], r["column_index"]): r for r in jobs.feature_importance(spark, sf_dir).collect()}
+    weights = spark.read.parquet(f"{sf_dir}/weights.parquet").dropDuplicates(["trial_id", "epoch", "layer"]).toPandas()
+    stages = SampleStages(spark, sf_dir)
+    test = stages.scaled.where("split = 'test'").join(stages.splits.select("sample_id", "position"), "sample_id").toPandas()
+    assert {t for t, _ in got} == set(weights["trial_id"])
+    for trial, layers in weights.groupby("trial_id"):
+        layers = layers[layers["epoch"] == layers["epoch"].max()].sort_values("layer")
+        arrays = [(np.reshape(w.weight, (w.n_out, w.n_in)).astype(float), np.asarray(w.bias, float)) for w in layers.itertuples()]
+        width = arrays[0][0].shape[1]
+        rows = test[test["dataset"] == {3: "X3", 4: "X4"}[width]].sort_values("position")
+        x, y = np.stack(rows["features"]), rows["f_1_scaled"].to_numpy()
+        plain = np.mean((network.forward(x, arrays) - y) ** 2)
+        for column in range(width):
+            mixed = x.copy()
+            mixed[:, column] = np.roll(x[:, column], -1)
+            row = got.pop((trial, column))
+            assert (row["n_rows"], row["mse"]) == (len(x), pytest.approx(plain, rel=1e-5))
+            assert row["mse_mixed"] == pytest.approx(np.mean((network.forward(mixed, arrays) - y) ** 2), rel=1e-5)
+    assert not got
