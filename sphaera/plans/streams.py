@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sphaera.operators import study
 from sphaera.session import new_run_dir
 from sphaera.streaming import monitors
-from sphaera.tables import read_table, table_path
+from sphaera.tables import materialize, read_table, table_path
 
 
 def stream_trial_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,18 @@ def stream_study_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sample_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean, _ = monitors.sample_validation(spark, table_path(data_dir, "samples"), new_run_dir(spark, "stream_sample_validation"))
-    return clean
+    """Valid samples as of the last delivery; they and the quarantine are written as tables."""
+    out = new_run_dir(spark, "stream_sample_validation")
+    clean, quarantine = monitors.sample_validation(spark, table_path(data_dir, "samples"), out)
+    quarantine.write.parquet(f"{out}/tables/quarantine")
+    return materialize(clean, f"{out}/tables/clean")
 
 
 def stream_npy_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = monitors.npy_ingest(spark, table_path(data_dir, "npy_files"), new_run_dir(spark, "stream_npy_ingest"))
+    """Rows of all array files that arrived; unreadable files are written to a quarantine table with the reason."""
+    out = new_run_dir(spark, "stream_npy_ingest")
+    rows, unreadable = monitors.npy_ingest(spark, table_path(data_dir, "npy_files"), out)
+    unreadable.write.parquet(f"{out}/quarantine")
     return rows
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sphaera.operators import network, scaling
-from sphaera.plans import jobs
+from sphaera.plans import jobs, streams
 from sphaera.plans.samples import SampleStages
 from sphaera.sources import npy
 
@@ -139,3 +139,9 @@ def test_feature_importance_matches_numpy(spark, sf_dir):
             assert (row["n_rows"], row["mse"]) == (len(x), pytest.approx(plain, rel=1e-5))
             assert row["mse_mixed"] == pytest.approx(np.mean((network.forward(mixed, arrays) - y) ** 2), rel=1e-5)
     assert not got
+
+
+def test_streamed_array_files_give_the_rows_of_the_batch_job(spark, sf_dir):
+    columns = ["stem", "dataset", "row_idx", "features", "f_1"]
+    streamed, batch = (sorted(map(str, job(spark, sf_dir).select(columns).collect())) for job in (streams.stream_npy_ingest, jobs.ingest_npy_files))
+    assert streamed == batch and batch
