@@ -27,8 +27,9 @@ from sphaera.tables import materialize
 
 BANDS = 50
 BAND_VALUES = 6
-#: Shingles that one block of a family holds on average; two blocks are compared in one task.
+#: Shingles and documents that one block of a family holds on average at most; two blocks are compared in one task.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_DOCUMENTS = 2_000
 _COLUMNS = 4096
 
 
@@ -197,7 +198,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     families = connected_components(bands.join(heads, "key").select(F.col("node").alias("a"), F.col("head").alias("b")))
     sizes = nodes.groupBy("node").agg(F.sum("n_shingles").alias("n"))
     families = materialize(families.join(sizes, "node"), new_run_dir(spark, "near-families"))
-    blocks = families.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    size = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    blocks = families.groupBy("component").agg(F.ceil(size).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = families.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", own.alias("own"), "blocks")

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sphaera.llm import near_dedup
 from sphaera.llm.exact_dedup import exact_duplicates
 from sphaera.llm.mixing import mix_sources
 from sphaera.llm.near_dedup import near_duplicates
@@ -85,6 +86,15 @@ def test_near_duplicates_equal_all_pairs(docs, texts, k):
     assert set(map(tuple, near_duplicates(docs, k, 80).collect())) == expected
 
 
+def test_many_short_near_duplicates_fill_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 20)
+    stem = " ".join(f"w{i}" for i in range(20))
+    rows = [(i, f"{stem} end{i}") for i in range(200)] + [(i, f"other text {i}") for i in range(200, 210)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, 2, 80).collect()}
+    assert found == {i: 0 if i < 200 else i for i in range(210)}
+
+
 def test_shared_passages_are_found_and_others_left_alone(docs, texts):
     runs = defaultdict(set)
     for i, t in enumerate(texts):
