@@ -58,15 +58,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     rates = weighted.crossJoin(total).select(F.col("source").alias("_s"), poisson_steps(rate).alias("_steps"))
     rates = materialize(rates, new_run_dir(spark, "source-rates"))
 
-    identity = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns if c in ("doc_id", "text")])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("draw"), "_row"), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("_steps", lambda p: p <= F.col("_draw")))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    identity = F.xxhash64(F.lit(seed), *[c for c, name in zip(columns, docs.columns) if name in ("doc_id", "text")])
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("draw"), "row"), 11) / F.lit(float(1 << 53))
     drawn = (
-        docs.withColumn("_row", identity)
-        .withColumn("_draw", draw)
-        .join(rates, F.col("source").eqNullSafe(F.col("_s")))
-        .withColumn("_copies", copies)
-        .where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+        docs.select(F.struct(*columns).alias("doc"), identity.alias("row"))
+        .withColumn("draw", draw)
+        .join(rates, F.col("doc.source").eqNullSafe(F.col("_s")))
+        .withColumn("copies", F.size(F.filter("_steps", lambda p: p <= F.col("draw"))))
+        .where("copies > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     )
-    return drawn.orderBy(F.xxhash64(F.lit("order"), "_row", "copy")).select(*docs.columns, "copy")
+    return drawn.orderBy(F.xxhash64(F.lit("order"), "row", "copy")).select("doc.*", "copy")

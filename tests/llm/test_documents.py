@@ -149,6 +149,8 @@ def test_sources_meet_their_weights(spark):
     copies = Counter(r["count"] for r in mixed.where("source is null").groupBy("doc_id").count().collect())
     assert copies[7] / 2000 == pytest.approx(np.exp(-7.5) * 7.5**7 / 5040, rel=0.25)
     assert mix_sources(docs, {"other": 1}).count() == 0
+    clashing = docs.selectExpr("*", "1 as _s", "2 as _steps", "3 as row", "4 as copies", "5 as doc", "6 as draw")
+    assert mix_sources(clashing).select("_s", "_steps", "row", "copies", "doc", "draw").distinct().collect() == [(1, 2, 3, 4, 5, 6)]
 
 
 def test_quality_is_learned_from_labels(spark, docs):
