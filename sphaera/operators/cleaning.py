@@ -69,27 +69,19 @@ def rejection_reason(dataset: Column | None = None) -> Column:
     )
 
 
-def assess_samples(samples: DataFrame) -> DataFrame:
-    """Latest delivery per sample, label normalised, with a ``reason`` column (null = valid)."""
-    latest = latest_delivery(samples.select(*SAMPLE_COLUMNS))
-    normed = latest.withColumn("dataset", normalise_label("dataset"))
-    return normed.withColumn("reason", rejection_reason())
+def assess_deliveries(samples: DataFrame) -> DataFrame:
+    """Every delivered row with its ``status`` (valid or rejected) and ``reason``. Valid rows get the canonical label, others keep theirs."""
+    label = normalise_label("dataset")
+    judged = samples.select(*SAMPLE_COLUMNS, rejection_reason(label).alias("reason"))
+    valid = F.col("reason").isNull()
+    return judged.withColumn("dataset", F.when(valid, label).otherwise(F.col("dataset"))).withColumn(
+        "status", F.when(valid, "valid").otherwise("rejected")
+    )
 
 
 def clean_samples(samples: DataFrame) -> DataFrame:
     """The cleaned sample table: one valid row per sample_id, latest delivery, canonical label."""
-    return assess_samples(samples).where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS)
-
-
-def quarantined_samples(samples: DataFrame) -> DataFrame:
-    """Samples whose latest delivery is invalid: sample_id, the label as delivered, and the reason."""
-    latest = latest_delivery(samples.select(*SAMPLE_COLUMNS))
-    return (
-        latest.withColumn("_norm", normalise_label("dataset"))
-        .withColumn("reason", rejection_reason(F.col("_norm")))
-        .where(F.col("reason").isNotNull())
-        .select("sample_id", "dataset", "campaign", "loaded_at", "source_file", "reason")
-    )
+    return assess_deliveries(latest_delivery(samples)).where("status = 'valid'").select(*SAMPLE_COLUMNS)
 
 
 def campaign_quality_report(samples: DataFrame, clean: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sphaera.operators.quantiles import exact_quantiles
+from sphaera.operators.ranking import value_bucket
 from sphaera.operators.scaling import long_values
 from sphaera.tables import materialize
 
@@ -102,6 +103,53 @@ def profile_splits(raw_rows: DataFrame, scaled_rows: DataFrame, out_dir: str | N
     return out_stats, out_rows
 
 
+def campaign_drift(rows: DataFrame, stats: DataFrame, out_dir: str, buckets: int = 1000) -> DataFrame:
+    """How far each campaign's values lie from the training rows of its dataset, per feature and target.
+
+    ``rows``: dataset, campaign, split, features, f_1. ``stats``: the standard
+    scaler's statistics. ``distance`` is the largest gap between the two
+    cumulative distributions (Kolmogorov-Smirnov), ``mean_shift`` the difference
+    of means in training standard deviations. Without training rows both are null.
+
+    A gap can only be largest at a value of the campaign or just below one, so
+    no campaign is compared with every training value. Equal values are counted
+    first; running counts are summed within value ranges, ``buckets`` per column.
+    """
+    column = ["dataset", "column_name"]
+    train = F.count_if(F.col("split") == "train")
+    counts = long_values(rows).groupBy(*column, "campaign", "value").agg(F.count(F.lit(1)).alias("n"), train.alias("t"))
+    counts = materialize(counts, f"{out_dir}/value_counts")
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = F.broadcast(counts.groupBy(*column).agg(F.percentile_approx("value", fractions, 10 * buckets).alias("bounds")))
+    placed = counts.join(bounds, column).withColumn("bucket", value_bucket(F.col("value"), F.col("bounds"), buckets)).drop("bounds")
+
+    def totals(keys: list[str], n: str) -> DataFrame:
+        """Rows of each bucket's group: all of them, and those in lower buckets."""
+        group = Window.partitionBy(*keys)
+        lower = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        sums = placed.groupBy(*keys, "bucket").agg(F.sum(n).alias("s"))
+        return sums.select(*keys, "bucket", F.sum("s").over(group).alias(f"{n}_all"), F.coalesce(F.sum("s").over(lower), F.lit(0)).alias(f"{n}_lower"))
+
+    here = Window.partitionBy(*column, "bucket")
+    upto = here.orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own = Window.partitionBy(*column, "bucket", "campaign").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = Window.partitionBy(*column, "bucket", "value")
+    running = placed.select(
+        "*", F.sum("t").over(upto).alias("t_upto"), F.sum("t").over(equal).alias("t_equal"), F.sum("n").over(own).alias("n_upto")
+    ).join(totals(column, "t"), [*column, "bucket"]).join(totals([*column, "campaign"], "n"), [*column, "campaign", "bucket"])
+    n, t = F.col("n_lower") + F.col("n_upto"), F.col("t_lower") + F.col("t_upto")
+    gap = lambda a, b: F.abs(F.try_divide(a, F.col("n_all")) - F.try_divide(b, F.col("t_all")))
+    drift = running.groupBy(*column, "campaign").agg(
+        F.sum("n").alias("n_rows"), F.max("t_all").alias("n_train"),
+        F.max(F.greatest(gap(n, t), gap(n - F.col("n"), t - F.col("t_equal")))).alias("distance"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+    )
+    return drift.join(F.broadcast(stats.select(*column, "center", "scale")), column, "left").select(
+        "dataset", "campaign", "column_name", "n_rows", "n_train", "distance",
+        ((F.col("mean") - F.col("center")) / F.col("scale")).alias("mean_shift"),
+    )
+
+
 def _kde_stats(vals: DataFrame, group: list[str]) -> DataFrame:
     stats = vals.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),

@@ -45,8 +45,8 @@ def rank_by_buckets(
     )
 
 
-def value_bucket(value: Column, bounds: Column, max_bounds: int = 4096) -> Column:
-    """Number of sorted ``bounds`` strictly below ``value``: a monotone bucket of a numeric key.
+def value_bucket(value: Column, bounds: Column, max_bounds: int = 4096, inclusive: bool = False) -> Column:
+    """Number of sorted ``bounds`` below ``value`` (with ``inclusive``, also those equal to it): a monotone bucket.
 
     A binary search over the bounds, ceil(log2(max_bounds + 1)) halving steps.
     """
@@ -55,7 +55,8 @@ def value_bucket(value: Column, bounds: Column, max_bounds: int = 4096) -> Colum
 
     def halve(acc, _):
         mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        below = F.element_at(bounds, mid + 1) < value
+        bound = F.element_at(bounds, mid + 1)
+        below = bound <= value if inclusive else bound < value
         return F.when(
             acc["lo"] < acc["hi"],
             F.when(below, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))).otherwise(
@@ -70,7 +71,7 @@ def rank_by_value(
     df: DataFrame,
     group_cols: Sequence[str],
     value: str,
-    tie_cols: Sequence[Column | str] = (),
+    tie_cols: Sequence[str] = (),
     rank_col: str = "rank",
     n_buckets: int | None = None,
     accuracy: int = 10000,
@@ -80,8 +81,10 @@ def rank_by_value(
 
     NaN values rank after all numbers and nulls after NaN. Bucket bounds are
     approximate quantiles of each group's numbers, so buckets are of similar
-    size whatever the distribution. Without ``n_buckets``, the count comes from
-    the largest group: about ``rows_per_bucket`` rows each, 8 buckets at least.
+    size whatever the distribution. A value that many rows share fills several
+    bounds; its rows are split further by quantiles of the first tie column,
+    which must be numeric. Without ``n_buckets``, the count comes from the
+    largest group: about ``rows_per_bucket`` rows each, 8 buckets at least.
     """
     group_cols = list(group_cols)
     v = F.col(value)
@@ -90,17 +93,21 @@ def rank_by_value(
         n_buckets = max(8, math.ceil(largest / rows_per_bucket))
     number = v.isNotNull() & ~F.isnan(v)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.where(number).groupBy(*group_cols).agg(
-        F.array_distinct(F.percentile_approx(value, fractions, max(accuracy, 10 * n_buckets))).alias("_bounds")
-    )
-    joined = df.join(bounds, group_cols, "left")
+    accuracy = max(accuracy, 10 * n_buckets)
+    quantiles = {"_bounds": F.when(number, v)} | {"_tie_bounds": F.col(c) for c in tie_cols[:1]}
+    bounds = df.groupBy(*group_cols).agg(*[F.percentile_approx(c, fractions, accuracy).alias(name) for name, c in quantiles.items()])
+    joined = df.join(bounds, group_cols)
+    known = {name: F.coalesce(F.col(name), F.array().cast(joined.schema[name].dataType)) for name in quantiles}
+    tie = value_bucket(F.col(tie_cols[0]), known["_tie_bounds"], n_buckets) if tie_cols else F.lit(0)
+    below = value_bucket(v, known["_bounds"], n_buckets)
+    equal = value_bucket(v, known["_bounds"], n_buckets, inclusive=True) - below
     bucket = (
-        F.when(v.isNull(), F.lit(n_buckets + 1))
-        .when(F.isnan(v), F.lit(n_buckets))
-        .otherwise(value_bucket(v, F.coalesce(F.col("_bounds"), F.array().cast("array<double>")), n_buckets))
+        F.when(v.isNull(), 3 * n_buckets + tie)
+        .when(F.isnan(v), 2 * n_buckets + tie)
+        .otherwise(2 * below + F.when(equal > 0, 1 + F.floor(tie * equal / n_buckets)).otherwise(0))
     )
     ranked = rank_by_buckets(joined, group_cols, bucket, [v.asc_nulls_last(), *tie_cols], rank_col)
-    return ranked.drop("_bounds")
+    return ranked.drop(*quantiles)
 
 
 def running_min(

@@ -33,12 +33,12 @@ def with_features(clean: DataFrame) -> DataFrame:
 
 
 def long_values(rows: DataFrame, include_target: bool = True, features: str = "features", target: str = "f_1") -> DataFrame:
-    """One row per (sample, column): dataset, split, sample_id, column_index, column_name, value.
+    """One row per (sample, column): column_index, column_name, value and those of dataset, campaign, split, sample_id that exist.
 
     The target gets the index after the last feature.
     """
     arr = F.concat(F.col(features), F.array(F.col(target))) if include_target else F.col(features)
-    cols = [c for c in ("sample_id", "dataset", "split") if c in rows.columns]
+    cols = [c for c in ("sample_id", "dataset", "campaign", "split") if c in rows.columns]
     exploded = rows.select(*cols, F.posexplode(arr).alias("column_index", "value"))
     return exploded.withColumn("column_name", column_name("dataset", "column_index")).withColumn(
         "column_index", F.col("column_index").cast("int")

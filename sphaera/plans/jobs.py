@@ -23,9 +23,7 @@ from sphaera.tables import materialize, read_table
 
 def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned samples; the quarantine of rejected rows is written beside them."""
-    st = SampleStages(spark, data_dir)
-    st.quarantine  # written with the cleaned table
-    return st.clean
+    return SampleStages(spark, data_dir).clean
 
 
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +102,13 @@ def campaign_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.campaign_quality_report(st.raw, st.clean)
 
 
+def campaign_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every campaign's features and target from the training split of its feature set."""
+    st = SampleStages(spark, data_dir)
+    rows = scaling.with_features(st.clean).join(st.splits.select("sample_id", "split"), "sample_id")
+    return profiling.campaign_drift(rows, st.scaler("standard"), new_run_dir(spark, "campaign_drift"))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.late_arrival_report(read_table(spark, data_dir, "samples"))
 
@@ -283,8 +288,7 @@ def time_to_target_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every trial snapshot into a trial table keyed by trial_id; newer updated_at wins."""
     store = new_run_dir(spark, "trial_table")
-    stores.merge_trial_snapshots(read_table(spark, data_dir, "trials"), store)
-    return stores.read_trial_table(spark, store).select(*study.TRIAL_COLUMNS)
+    return stores.merge_latest(read_table(spark, data_dir, "trials"), store, "trial_id", "updated_at").select(*study.TRIAL_COLUMNS)
 
 
 def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +381,7 @@ def checkpoint_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_run_dir(spark, "checkpoint_store")
     stores.write_checkpoints(rows, store)
     stores.write_checkpoints(rows, store)
-    keys = stores.latest_checkpoint_keys(spark, store)
+    keys = materialize(stores.latest_checkpoint_keys(spark, store), new_run_dir(spark, "latest_checkpoints"))
     return stores.load_checkpoints(spark, store, keys).select(
         "trial_id", "layer", "study_id", "epoch", "n_in", "n_out", "weight", "bias"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sphaera.operators import cleaning, scaling, splitting
 from sphaera.session import new_run_dir
+from sphaera.sources import stores
 from sphaera.tables import materialize, read_table, table_path
 
 
@@ -27,6 +28,15 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
     return (int(st.getLength()), int(st.getFileCount()), int(fs.getFileStatus(path).getModificationTime()))
 
 
+def merge_deliveries(deliveries: DataFrame, table: str) -> DataFrame:
+    """Merge delivered samples into the assessed sample table at ``table``, the latest delivery of each sample winning.
+
+    The table has a folder of valid and one of rejected samples. Later
+    deliveries are merged by calling this again; merging the same ones changes nothing.
+    """
+    return stores.merge_latest(cleaning.assess_deliveries(deliveries), table, "sample_id", "loaded_at", ["status"])
+
+
 class SampleStages:
     """Lazily computed, written stages of the sample pipeline for one input folder.
 
@@ -37,22 +47,19 @@ class SampleStages:
 
     _shared: dict[tuple, dict] = {}
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_dir: str | None = None, write: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, run_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.write = write
-        if write and run_dir is None:
+        if run_dir is None:
             key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _fingerprint(spark, data_dir))
             shared = self._shared.setdefault(key, {"run_dir": new_run_dir(spark, "samples"), "paths": {}})
             self.run_dir = shared["run_dir"]
             self._paths = shared["paths"]
         else:
-            self.run_dir = run_dir or (new_run_dir(spark, "samples") if write else None)
+            self.run_dir = run_dir
             self._paths = {}
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if not self.write:
-            return df
         if name in self._paths:
             return self.spark.read.parquet(self._paths[name])
         out = materialize(df, f"{self.run_dir}/{name}")
@@ -63,13 +70,21 @@ class SampleStages:
     def raw(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "samples")
 
+    @cached_property
+    def assessed(self) -> DataFrame:
+        if "assessed" not in self._paths:
+            merge_deliveries(self.raw, f"{self.run_dir}/assessed")
+            self._paths["assessed"] = f"{self.run_dir}/assessed"
+        return stores.read_current(self.spark, self._paths["assessed"])
+
     @cached_property
     def clean(self) -> DataFrame:
-        return self._keep(cleaning.clean_samples(self.raw), "clean_samples")
+        return self.assessed.where("status = 'valid'").select(*cleaning.SAMPLE_COLUMNS)
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return self._keep(cleaning.quarantined_samples(self.raw), "quarantined_samples")
+        """Samples whose latest delivery is invalid, with the reason and the label as delivered."""
+        return self.assessed.where("status = 'rejected'").select("sample_id", "dataset", "campaign", "loaded_at", "source_file", "reason")
 
     @cached_property
     def splits(self) -> DataFrame:

@@ -3,10 +3,10 @@
 * The **study store** holds trial records; appending a batch first removes
   rows already stored (``left_anti`` on the record key), so a retried append
   adds nothing and never alters a stored row.
-* The **trial table** holds one current row per trial. A merge writes a new
-  version folder holding the latest snapshot per trial of the previous version
-  and the arriving snapshots; readers use the highest version. Replaying the
-  same snapshots gives the same table.
+* A **current table** holds the latest row per key: trials by their snapshots,
+  samples by their deliveries. A merge writes a new version folder from the
+  previous version and the arriving rows; readers use the highest version.
+  Merging the same rows again gives the same table.
 * The **checkpoint store** holds model weights partitioned by study, trial and
   epoch, so loading a model reads only that model's partition.
 """
@@ -48,27 +48,25 @@ def _latest_version(spark: SparkSession, table: str) -> int | None:
     return max(versions) if versions else None
 
 
-def read_trial_table(spark: SparkSession, table: str) -> DataFrame:
+def read_current(spark: SparkSession, table: str) -> DataFrame:
     v = _latest_version(spark, table)
     if v is None:
-        raise FileNotFoundError(f"no trial table at {table}")
+        raise FileNotFoundError(f"no current table at {table}")
     return spark.read.parquet(f"{table}/v={v:08d}")
 
 
-def merge_trial_snapshots(snapshots: DataFrame, table: str) -> int:
-    """Merge snapshots into the trial table: per trial_id the latest updated_at wins.
+def merge_latest(rows: DataFrame, table: str, key: str, updated: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Merge rows into a current table: per ``key`` the latest ``updated`` wins, whichever arrives first.
 
-    Returns the new version number. Older snapshots arriving late lose to the
-    stored row; rows equal in (trial_id, updated_at) are copies.
+    Rows equal in both are copies. Returns the table as it is after the merge.
     """
-    spark = snapshots.sparkSession
+    spark = rows.sparkSession
     v = _latest_version(spark, table)
-    combined = snapshots if v is None else spark.read.parquet(f"{table}/v={v:08d}").unionByName(snapshots)
-    w = Window.partitionBy("trial_id").orderBy(F.col("updated_at").desc())
+    combined = rows if v is None else read_current(spark, table).unionByName(rows)
+    w = Window.partitionBy(key).orderBy(F.col(updated).desc())
     current = combined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    nxt = 0 if v is None else v + 1
-    current.write.parquet(f"{table}/v={nxt:08d}")
-    return nxt
+    current.write.partitionBy(*partition_by).parquet(f"{table}/v={0 if v is None else v + 1:08d}")
+    return read_current(spark, table)
 
 
 CHECKPOINT_PARTITIONS = ["study_id", "trial_id", "epoch"]
@@ -96,7 +94,9 @@ def load_checkpoint(spark: SparkSession, store: str, study_id: int, trial_id: in
 def load_checkpoints(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
     """Layers of the requested (study_id, trial_id, epoch) models.
 
-    The key table is joined on the partition columns, so dynamic partition
-    pruning restricts the scan to the requested folders.
+    ``keys`` should be a written table: Spark then knows its size, broadcasts it
+    while it is small and prunes the store's partitions by it. It prunes only by
+    filtered tables, hence the filter that every key passes.
     """
-    return spark.read.parquet(store).join(keys, CHECKPOINT_PARTITIONS, "left_semi")
+    requested = keys.where(F.col("trial_id").isNotNull() & (F.col("epoch") >= 0))
+    return spark.read.parquet(store).join(requested, CHECKPOINT_PARTITIONS, "left_semi")

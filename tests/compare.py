@@ -62,25 +62,19 @@ def assert_same(spark_df, expected_arrow, key: list[str], rel: float = 1e-6, abs
             assert _close(a, b, rel, abs_), f"column {c}: {a!r} != {b!r} in row {lr}"
 
 
-def run_duckdb(folder: str, sql: str, attempts: int = 3):
-    """Run one statement on a fresh DuckDB connection over the tables in ``folder``; returns an Arrow table.
+def run_duckdb(folder: str, sql: str):
+    """Run one statement over copies of the tables in ``folder``; returns an Arrow table.
 
-    DuckDB can fail a Parquet read with an internal dictionary-cache assertion
-    that does not recur on a new connection, so internal errors are retried.
+    Tables are loaded first, since DuckDB fails now and then with an internal
+    error when one statement scans the same Parquet file many times.
     """
     import duckdb
 
     from sphaera.tables import TABLES
 
-    for attempt in range(attempts):
-        con = duckdb.connect()
+    with duckdb.connect() as con:
         con.execute("SET TimeZone = 'UTC'")
         for t in TABLES:
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-        try:
-            return con.execute(sql).to_arrow_table()
-        except duckdb.InternalException:
-            if attempt == attempts - 1:
-                raise
-        finally:
-            con.close()
+            if t in sql:
+                con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        return con.execute(sql).to_arrow_table()

@@ -97,6 +97,27 @@ def test_large_group_quantiles_match_exact(spark):
             assert forced[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
 
 
+def test_repeated_values_rank_over_several_buckets(spark):
+    """One value, null or NaN in most rows: ranks stay right and no bucket holds more than a small share."""
+    rows = [(i, float("nan") if i % 4 == 1 else None if i % 4 == 2 else 1.0 if i % 8 else float(i)) for i in range(8000)]
+    df = spark.createDataFrame(rows, "id long, v double").withColumn("g", F.lit("a"))
+    sizes = []
+    original = ranking.rank_by_buckets
+
+    def spy(joined, groups, bucket, order, rank_col):
+        sizes.append(joined.groupBy(bucket).count().agg(F.max("count")).first()[0])
+        return original(joined, groups, bucket, order, rank_col)
+
+    ranking.rank_by_buckets = spy
+    try:
+        ranked = ranking.rank_by_value(df, ["g"], "v", ["id"], "r", n_buckets=16).collect()
+    finally:
+        ranking.rank_by_buckets = original
+    order = sorted(rows, key=lambda r: (r[1] is None, r[1] is not None and math.isnan(r[1]), r[1] if r[1] and r[1] == r[1] else 0.0, r[0]))
+    assert {r["id"]: r["r"] for r in ranked} == {i: at for at, (i, _) in enumerate(order)}
+    assert sizes[0] <= 1100
+
+
 def test_bucketed_rank_equals_window_rank(spark):
     rng = np.random.default_rng(11)
     data = [(int(g), int(i), float(v)) for i, (g, v) in enumerate(zip(rng.integers(0, 3, 4000), rng.normal(size=4000)))]

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sphaera.operators import cleaning, study
+from sphaera.plans.samples import merge_deliveries
 from sphaera.sources import csv_files, npy, stores
 from sphaera.streaming import monitors
+from sphaera.tables import materialize, read_table
 
 
 def _npy(arr, fortran=False) -> bytes:
@@ -59,11 +61,31 @@ def test_append_is_idempotent_and_merge_keeps_latest(spark):
     assert stores.read_store(spark, f"{root}/store").count() == 3
     newer = snaps.where(F.col("state") == "COMPLETE")
     older = snaps.where(F.col("state") == "RUNNING")
-    stores.merge_trial_snapshots(newer, f"{root}/table")
-    stores.merge_trial_snapshots(older, f"{root}/table")   # a late, older snapshot
-    stores.merge_trial_snapshots(snaps.where(F.col("trial_id") == 2), f"{root}/table")
-    cur = {r["trial_id"]: r["state"] for r in stores.read_trial_table(spark, f"{root}/table").collect()}
-    assert cur == {1: "COMPLETE", 2: "FAIL"}
+    for rows in (newer, older, snaps.where("trial_id = 2")):  # the second holds a late, older snapshot
+        merged = stores.merge_latest(rows, f"{root}/table", "trial_id", "updated_at")
+    assert {r["trial_id"]: r["state"] for r in merged.collect()} == {1: "COMPLETE", 2: "FAIL"}
+
+
+def test_later_deliveries_merge_into_the_cleaned_table(spark, sf_dir):
+    table = tempfile.mkdtemp(prefix="sphaera-samples-")
+    samples = read_table(spark, sf_dir, "samples")
+    late = F.col("loaded_at") >= F.lit("2026-05-01").cast("timestamp")
+    for part in (samples.where(late), samples.where(~late), samples.where(late)):
+        merged = merge_deliveries(part, table)
+    valid = merged.where("status = 'valid'").select(*cleaning.SAMPLE_COLUMNS)
+    expected = cleaning.clean_samples(samples)
+    assert valid.count() == expected.count() and valid.exceptAll(expected).count() == 0
+    assert merged.where("status = 'rejected' and reason is null").count() == 0
+
+
+def test_loading_checkpoints_reads_only_their_partitions(spark):
+    root = tempfile.mkdtemp(prefix="sphaera-checkpoints-")
+    weights = spark.range(60).selectExpr("id % 3 as study_id", "id % 6 as trial_id", "cast(id div 6 as int) as epoch", "0 as layer", "id as weight")
+    stores.write_checkpoints(weights, f"{root}/store")
+    keys = materialize(stores.latest_checkpoint_keys(spark, f"{root}/store"), f"{root}/keys")
+    loaded = stores.load_checkpoints(spark, f"{root}/store", keys)
+    assert sorted(r["weight"] for r in loaded.collect()) == list(range(54, 60))
+    assert "dynamicpruning" in loaded._jdf.queryExecution().executedPlan().toString()
 
 
 def test_summary_csv_round_trip(spark):
