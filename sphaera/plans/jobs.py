@@ -312,7 +312,7 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = network.latest_checkpoints(catalog)
     latest.where(F.col("reason").isNotNull()).write.parquet(f"{out}/refused_checkpoints")
     scored = network.score_split(
-        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), latest, f"{out}/predictions", "test"
+        st.scaled, scaling.target_stats(st.scaler("standard")), read_table(spark, data_dir, "weights"), latest, out, "test"
     )
     return materialize(network.with_raw_text(scored), f"{out}/test_scores").select(
         "trial_id", "epoch", "sample_id", "true_scaled", "pred_scaled", "true_raw", "pred_raw"
@@ -333,10 +333,11 @@ def prediction_results(spark: SparkSession, data_dir: str) -> DataFrame:
     best = network.best_models(read_table(spark, data_dir, "trials"), _catalog(spark, data_dir), "study_id", ["COMPLETE"])
     test = st.clean.join(st.splits.where("split = 'test'").select("sample_id"), "sample_id")
     out = new_run_dir(spark, "prediction_results")
-    return network.prediction_results(
+    results = network.prediction_results(
         scaling.apply_scaler(scaling.with_features(test), stats), scaling.target_stats(stats), read_table(spark, data_dir, "weights"),
-        materialize(best, f"{out}/models"), f"{out}/predictions",
+        materialize(best, f"{out}/models"), out,
     )
+    return materialize(results, f"{out}/predictions")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +356,7 @@ def predict_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "predict_array_files")
     predicted = network.predict_array_rows(
         ingest_npy_files(spark, data_dir), SampleStages(spark, data_dir).scaler("standard"), read_table(spark, data_dir, "weights"),
-        materialize(best, f"{out}/models"), f"{out}/by_model",
+        materialize(best, f"{out}/models"), out,
     )
     return materialize(predicted, f"{out}/predictions")
 
@@ -368,8 +369,10 @@ def response_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     st = SampleStages(spark, data_dir)
     catalog = _catalog(spark, data_dir)
     chosen = network.best_models(read_table(spark, data_dir, "trials"), catalog, "feature_set").where("feature_set = 'X3'")
+    out = new_run_dir(spark, "response_surface")
     return network.response_surface(
-        spark, st.clean, st.scaler("standard"), read_table(spark, data_dir, "weights"), chosen, gridsize=500, u_fac=100.0
+        spark, st.clean, st.scaler("standard"), read_table(spark, data_dir, "weights"), materialize(chosen, f"{out}/models"), out,
+        gridsize=500, u_fac=100.0,
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
+import tempfile
 
 import numpy as np
 import pytest
@@ -200,18 +201,24 @@ def test_model_size_worked_values(spark, d, h, layers, kind, widths, n):
     assert r["w"] == widths and r["n"] == n
 
 
-def test_forward_pass_matches_numpy(spark):
+def test_forward_pass_matches_numpy(spark, monkeypatch):
+    """Two copies of a network with a repeated layer row, each in a group of its own, over several chunks of rows."""
+    monkeypatch.setattr(network, "GROUP_MODELS", 1)
+    monkeypatch.setattr(network, "CHUNK_ROWS", 7)
+    monkeypatch.setattr(network, "PRODUCT_ROWS", 3)
     rng = np.random.default_rng(5)
     w0, b0 = rng.normal(size=(4, 3)).astype(np.float32), rng.normal(size=4).astype(np.float32)
     w1, b1 = rng.normal(size=(1, 4)).astype(np.float32), rng.normal(size=1).astype(np.float32)
     weights = spark.createDataFrame([
         (7, 20, 0, 3, 4, w0.reshape(-1).tolist(), b0.tolist()), (7, 20, 1, 4, 1, w1.reshape(-1).tolist(), b1.tolist()),
     ], "trial_id long, epoch int, layer int, n_in int, n_out int, weight array<float>, bias array<float>")
+    weights = weights.union(weights.where("layer = 0")).union(weights.withColumn("trial_id", F.lit(8).cast("long")))
     x = rng.normal(size=(50, 3))
     rows = spark.createDataFrame([(i, "X3", x[i].tolist()) for i in range(50)], "sample_id long, dataset string, features array<double>")
-    cat = spark.createDataFrame([(7, 20, "X3", None)], "trial_id long, epoch int, feature_set string, reason string")
-    models = network.collect_models(weights, cat)
-    got = {r["sample_id"]: r["pred_scaled"] for r in network.predict_by_feature_set(rows, models).collect()}
+    cat = spark.createDataFrame([(t, 20, "X3", 21, None) for t in (7, 8)], "trial_id long, epoch int, feature_set string, n_params long, reason string")
+    predicted = network.predict(rows, weights, cat, tempfile.mkdtemp(prefix="sphaera-predict-")).collect()
+    assert len(predicted) == 100
+    got = {r["sample_id"]: r["pred_scaled"] for r in predicted if r["trial_id"] == 8}
     hid = np.maximum(x @ w0.astype(np.float64).T + b0, 0)
     exp = (hid @ w1.astype(np.float64).T + b1)[:, 0]
     assert [got[i] for i in range(50)] == pytest.approx(exp.tolist(), rel=1e-12)
