@@ -8,7 +8,7 @@ input order or retries. Positions are computed with bucketed ranking
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sphaera.functions.hashing import hex_bucket, md5_key
@@ -28,6 +28,14 @@ def shuffle_positions(df: DataFrame, group_cols: list[str], key: str, prefix: st
     return ranked.drop(digest)
 
 
+def split_label(position: str, n: str, train_size: float = 0.7, test_size: float = 0.2) -> Column:
+    """The split of a 0-based shuffled position among ``n`` rows: training rows first, test rows last."""
+    size = F.col(n).cast("double")
+    a = F.floor(F.lit(float(train_size)) * size)
+    t = F.ceil((size - a) * F.lit(test_size / (1.0 - train_size)))
+    return F.when(F.col(position) < a, "train").when(F.col(position) >= size - t, "test").otherwise("val")
+
+
 def split_samples(clean: DataFrame, train_size: float = 0.7, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Assign every clean sample to 'train', 'val' or 'test' within its feature set.
 
@@ -37,17 +45,9 @@ def split_samples(clean: DataFrame, train_size: float = 0.7, test_size: float =
     """
     keyed = clean.select("sample_id", "dataset")
     positioned = shuffle_positions(keyed, ["dataset"], "sample_id", f"{seed}:")
-    sizes = keyed.groupBy("dataset").agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    q = test_size / (1.0 - train_size)
-    a = F.floor(F.lit(float(train_size)) * F.col("_n"))
-    t = F.ceil((F.col("_n") - a) * F.lit(q))
-    split = (
-        F.when(F.col("position") < a, F.lit("train"))
-        .when(F.col("position") >= F.col("_n") - t, F.lit("test"))
-        .otherwise(F.lit("val"))
-    )
+    sizes = keyed.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"))
     return positioned.join(F.broadcast(sizes), "dataset").select(
-        "sample_id", "dataset", split.alias("split"), F.col("position").cast("long")
+        "sample_id", "dataset", split_label("position", "_n", train_size, test_size).alias("split"), F.col("position").cast("long")
     )
 
 
