@@ -15,9 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. Both keep
     the graph connected and turn it into stars around the smallest nodes within
-    a logarithmic number of steps. Each step is an aggregate and a join, so a
-    node with very many neighbours is never gathered in one task, and each is
-    written before the next, so a lost executor repeats one step only.
+    a logarithmic number of steps. Each step is an aggregate and a join. The rows
+    of a node with very many neighbours are joined in one task until adaptive
+    execution finds them large enough to split. Every step is written before the
+    next, so a lost executor repeats one step only.
     """
     spark = edges.sparkSession
     stars = materialize(
