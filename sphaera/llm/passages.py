@@ -1,4 +1,4 @@
-"""Shared steps of the passage searches: comparing sorted neighbours, and joining overlapping spans."""
+"""Shared steps of the passage searches: comparing rows of equal keys, and joining overlapping spans."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from sphaera.session import new_run_dir
 from sphaera.tables import materialize
 
 Compare = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Find = Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def sliding(op: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -42,6 +43,58 @@ def window_minima(values: np.ndarray, width: int, valid: np.ndarray) -> np.ndarr
     return at[new | np.concatenate(([True], cell[1:] != cell[:-1]))[: len(at)]]
 
 
+def shared_spans(rows: DataFrame, find: Find) -> tuple[DataFrame, DataFrame]:
+    """Spans that ``find`` sees shared between documents, and the rows that are still to be compared.
+
+    ``rows`` has ``doc_id``, ``at``, ``key`` and binary columns. Only rows of equal
+    ``key`` can share a span. ``find(table, doc)`` gets all rows of some keys, with
+    their documents as numbers in order of doc_id, and returns the row, start and
+    end of each span and the number of another document that holds it.
+
+    Rows are partitioned by range over key and document, so a frequent key may fill
+    many tasks. Keys that lie whole within one batch are searched there. Those that
+    touch its border may go on elsewhere: their rows are returned second, for a
+    search that spreads one key over tasks.
+    """
+    names = [f.name for f in rows.schema if f.name not in ("doc_id", "at")]
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = ["doc_id", "start", "end", "other_id", *names]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            key = table["key"].to_numpy()
+            border = (key == key[0]) | (key == key[-1])
+            rest = table.filter(pa.array(border)).combine_chunks()
+            n, kind = rest.num_rows, table.schema.field("doc_id").type
+            columns = [rest["doc_id"], rest["at"], pa.nulls(n, pa.int32()), pa.nulls(n, kind), *[rest[c] for c in names]]
+            yield from pa.table(columns, names=out).to_batches()
+
+            _, first, doc = np.unique(table["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+            starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+            several = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
+            inner = np.flatnonzero(~border & np.repeat(several, np.diff(np.append(starts, len(key)))))
+            if not len(inner):
+                continue
+            row, start, end, other = find(table.take(pa.array(inner)).combine_chunks(), doc[inner])
+            ids, n = table["doc_id"], len(row)
+            columns = [ids.take(pa.array(inner[row])), pa.array(start, pa.int32()), pa.array(end, pa.int32()), ids.take(pa.array(first[other]))]
+            columns += [pa.nulls(n, table.schema.field(c).type) for c in names]
+            yield from pa.table(columns, names=out).to_batches()
+
+    found = materialize(
+        rows.repartitionByRange("key", "doc_id", "at").sortWithinPartitions("key").mapInArrow(
+            run, f"doc_id {id_type}, start int, end int, other_id {id_type}, {kinds}"
+        ),
+        new_run_dir(rows.sparkSession, "passages"),
+    )
+    spans = found.where("key is null").select("doc_id", "start", "end", "other_id")
+    return spans, found.where("key is not null").select("doc_id", F.col("start").alias("at"), *names)
+
+
 def _neighbours(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, partner) for the nearest rows of another document before and after each row, within one key; run starts."""
     n = table.num_rows

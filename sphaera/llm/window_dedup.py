@@ -6,10 +6,14 @@ widest window; all passages inside the window that hold the node share that
 signature, so one row stands for them all. Only nodes whose window is long
 enough for a passage are kept.
 
-Windows with equal signatures in different documents are joined where their
+All windows with equal signatures in different documents are joined where their
 intervals, aligned at the node, leave room for a passage, and the passages there
-are verified by their shared shingles. Several hash functions are used, since a
-near copy keeps the smallest hash of most, not of each.
+are verified by their shared shingles. Near copies differ in few shingles, so of
+some more shingles on one side of the node they share at least one; windows that
+share none, as around a common phrase, are never paired. Equal windows count as
+one, and those of a frequent signature are compared in blocks, spread over tasks.
+Several hash functions are used, since a near copy keeps the smallest hash of
+most, not of each.
 """
 
 from __future__ import annotations
@@ -19,16 +23,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sphaera.llm import words
-from sphaera.llm.passages import join_spans, repeated_spans, window_minima
+from sphaera.llm.passages import join_spans, shared_spans, window_minima
 from sphaera.llm.suffix_dedup import _fixed, as_rows
+from sphaera.session import new_run_dir
+from sphaera.tables import materialize
 
 #: Signatures a text gets at every place; a passage at similarity 0.8 misses all with probability 0.2**3.
 HASH_FUNCTIONS = 3
 SHINGLE_WORDS = 5
 #: Shingles may have moved by so many words, in either direction, between two aligned passages.
 SHIFT = 3
+#: Different windows of one signature that a block holds on average at most; two blocks are compared in one task.
+BLOCK_WINDOWS = 1_000
+_PAIRS = 1 << 18
 
 
 def _reach(values: np.ndarray, at: np.ndarray, most: int, step: int) -> np.ndarray:
@@ -94,6 +104,112 @@ def _shingle_codes(around: np.ndarray) -> np.ndarray:
     return sum(marks[:, k : k + n] << (4 * k) for k in range(SHINGLE_WORDS))
 
 
+def _probes(passage: int, needed: int) -> list[int]:
+    """Shingles around the node of which two near-duplicate passages share at least one.
+
+    A passage holds half its length on one side of the node at least. Where more
+    shingles lie there than may differ, that many and one are taken on each side.
+    """
+    half, differ = passage // 2, passage - needed
+    if differ >= half:
+        return [passage - 1]
+    steps = [half - k * (half // (differ + 1)) for k in range(differ + 1)]
+    return [passage - 1 + side * step for side in (-1, 1) for step in steps]
+
+
+def _verified(around: np.ndarray, codes: np.ndarray, i: np.ndarray, j: np.ndarray, passage: int, needed: int):
+    """Whether windows i hold near-duplicates of passages in windows j, and from where to where they start, seen from the node."""
+    alike, first, last = np.zeros(len(i), dtype=bool), np.zeros(len(i), dtype=np.int64), np.zeros(len(i), dtype=np.int64)
+    left = np.minimum(around[i, 0], around[j, 0]).astype(np.int64)
+    right = np.minimum(around[i, 1], around[j, 1]).astype(np.int64)
+    room = np.flatnonzero(left + right + 1 >= passage)
+    offset = np.arange(passage) - (passage - 1)
+    for part in np.array_split(room, len(room) // 4096 + 1):
+        a, b = codes[i[part]], codes[j[part]]
+        same = a == b
+        for shift in range(1, SHIFT + 1):
+            same[:, shift:] |= a[:, shift:] == b[:, :-shift]
+            same[:, :-shift] |= a[:, :-shift] == b[:, shift:]
+        total = np.pad(np.cumsum(same, axis=1, dtype=np.int16), ((0, 0), (1, 0)))
+        shared = total[:, passage : 2 * passage] - total[:, :passage]
+        inside = (-offset <= left[part, None]) & (offset + passage - 1 <= right[part, None])
+        good = inside & (shared >= needed)
+        alike[part] = good.any(axis=1)
+        first[part] = offset[good.argmax(axis=1)]
+        last[part] = offset[passage - 1 - good[:, ::-1].argmax(axis=1)]
+    return alike, first, last
+
+
+def _near_spans(key: np.ndarray, around: np.ndarray, low: np.ndarray, high: np.ndarray, passage: int, needed: int) -> np.ndarray:
+    """Passages of each window that have a near-duplicate in a window of the same key.
+
+    Windows are distinct; ``low`` and ``high`` number the first and last document
+    that holds each. Returns rows of window, first and last start seen from the
+    node, and the first and last document with a near-duplicate.
+    """
+    n, codes, probes = len(key), _shingle_codes(around[:, 2:]), _probes(passage, needed)
+    group = np.unique(key, return_inverse=True)[1].astype(np.int64) * len(probes)
+    name = lambda k, at: (group + k) << 4 * SHINGLE_WORDS | codes[:, at]
+    near = [(k, p + s) for k, p in enumerate(probes) for s in range(-SHIFT, SHIFT + 1) if 0 <= p + s < codes.shape[1]]
+    names = np.concatenate([name(k, at) for k, at in near])
+    order = np.argsort(names, kind="stable")
+    names, partner = names[order], order % n
+    sought = np.column_stack([name(k, at) for k, at in enumerate(probes)])
+    begin = np.searchsorted(names, sought)
+    count = np.searchsorted(names, sought, side="right") - begin
+    part = np.cumsum(count.sum(axis=1)) // _PAIRS
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [n]))
+    out = [np.zeros((0, 5), dtype=np.int64)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        c = count[a:b].ravel()
+        i = np.repeat(np.repeat(np.arange(a, b), len(probes)), c)
+        j = partner[np.repeat(begin[a:b].ravel() - np.cumsum(c) + c, c) + np.arange(len(i))]
+        i, j = np.divmod(np.unique(i * n + j), n)
+        several = np.minimum(low[i], low[j]) < np.maximum(high[i], high[j])
+        i, j = i[several], j[several]
+        alike, first, last = _verified(around, codes, i, j, passage, needed)
+        i, j, first, last = i[alike], j[alike], first[alike], last[alike]
+        if len(i):
+            order = np.lexsort((last, first, i))
+            found = np.column_stack((i, first, last))[order]
+            new = np.flatnonzero(np.concatenate(([True], (found[1:] != found[:-1]).any(axis=1))))
+            ends = np.minimum.reduceat(low[j][order], new), np.maximum.reduceat(high[j][order], new)
+            out.append(np.column_stack((found[new], *ends)))
+    return np.concatenate(out)
+
+
+def _between_blocks(rest: DataFrame, near_spans) -> DataFrame:
+    """Spans among windows whose signatures may fill many tasks: every two blocks of a signature's windows are compared."""
+    id_type = rest.schema["doc_id"].dataType.simpleString()
+    distinct = rest.groupBy("key", "around").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    distinct = materialize(distinct, new_run_dir(rest.sparkSession, "windows"))
+    keys = distinct.groupBy("key").agg(
+        F.min("low").alias("first"), F.max("high").alias("last"), F.ceil(F.count("*") / BLOCK_WINDOWS).cast("int").alias("blocks")
+    )
+    own = F.pmod(F.xxhash64("around"), "blocks").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = distinct.join(keys.where("first < last"), "key").select("key", "around", "low", "high", own.alias("own"), other.alias("other"))
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        low, high = group["low"].to_numpy(), group["high"].to_numpy()
+        _, at, number = np.unique(np.concatenate((low, high)), return_index=True, return_inverse=True)
+        found = near_spans(group["key"].to_numpy(), group["around"], number[: len(low)], number[len(low) :])
+        ids = pa.chunked_array([*group["low"].chunks, *group["high"].chunks])
+        window = group.select(["key", "around"]).take(pa.array(found[:, 0]))
+        columns = [pa.array(found[:, 1], pa.int32()), pa.array(found[:, 2], pa.int32()), ids.take(pa.array(at[found[:, 3]])), ids.take(pa.array(at[found[:, 4]]))]
+        return pa.table([*window.columns, *columns], names=["key", "around", "first", "last", "low", "high"])
+
+    found = (
+        blocks.select("key", "around", "low", "high", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .groupBy("key", "i", "j")
+        .applyInArrow(run, f"key long, around binary, first int, last int, low {id_type}, high {id_type}")
+        .groupBy("key", "around", "first", "last")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+    return rest.join(found, ["key", "around"]).where("doc_id <> low or doc_id <> high")
+
+
 def near_duplicate_passages(
     docs: DataFrame, least_words: int = 50, percent: int = 80, functions: int = HASH_FUNCTIONS
 ) -> DataFrame:
@@ -120,29 +236,28 @@ def near_duplicate_passages(
     )
     width = 2 + _around_words(passage) // 2
 
-    def compare(table: pa.Table, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        around = as_rows(table["around"], width)
-        at = table["at"].to_numpy()
-        alike, start, end = np.zeros(len(i), dtype=bool), np.zeros(len(i), dtype=np.int64), np.zeros(len(i), dtype=np.int64)
-        left = np.minimum(around[i, 0], around[j, 0]).astype(np.int64)
-        right = np.minimum(around[i, 1], around[j, 1]).astype(np.int64)
-        room = np.flatnonzero(left + right + 1 >= passage)
-        for part in np.array_split(room, len(room) // 4096 + 1):
-            a, b = _shingle_codes(around[i[part], 2:]), _shingle_codes(around[j[part], 2:])
-            same = a == b
-            for shift in range(1, SHIFT + 1):
-                same[:, shift:] |= a[:, shift:] == b[:, :-shift]
-                same[:, :-shift] |= a[:, :-shift] == b[:, shift:]
-            total = np.pad(np.cumsum(same, axis=1), ((0, 0), (1, 0)))
-            begin = np.arange(passage)
-            shared = total[:, begin + passage] - total[:, begin]
-            offset = begin - (passage - 1)
-            inside = (-offset <= left[part, None]) & (offset + passage - 1 <= right[part, None])
-            good = inside & (shared >= needed)
-            alike[part] = good.any(axis=1)
-            start[part] = at[i[part]] + offset[good.argmax(axis=1)]
-            end[part] = at[i[part]] + offset[passage - 1 - good[:, ::-1].argmax(axis=1)] + least_words
-        return alike, start, end
-
-    spans = join_spans(repeated_spans(windows, ["around", "doc_id", "at"], compare))
+    def near_spans(key: np.ndarray, around: pa.ChunkedArray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return _near_spans(key, as_rows(around, width), low, high, passage, needed)
+
+    def find(table: pa.Table, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        key, around = table["key"].to_numpy(), as_rows(table["around"], width)
+        whole = np.column_stack((key.view(np.uint8).reshape(-1, 8), around)).view(f"V{8 + width}").ravel()
+        _, window = np.unique(whole, return_inverse=True)
+        order = np.lexsort((doc, window))
+        starts = np.flatnonzero(np.diff(window[order], prepend=-1))
+        ends = np.append(starts[1:], len(order))
+        one = order[starts]
+        found = _near_spans(key[one], around[one], doc[one], doc[order[ends - 1]], passage, needed)
+        n = (ends - starts)[found[:, 0]]
+        row = order[np.repeat(starts[found[:, 0]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        _, first, last, low, high = np.repeat(found, n, axis=0).T
+        other = np.where(low != doc[row], low, high)
+        at, real = table["at"].to_numpy()[row], other != doc[row]
+        return row[real], (at + first)[real], (at + last + least_words)[real], other[real]
+
+    spans, rest = shared_spans(windows, find)
+    between = _between_blocks(rest, near_spans).selectExpr(
+        "doc_id", "at + first as start", f"at + last + {least_words} as end", "if(doc_id <> low, low, high) as other_id"
+    )
+    spans = join_spans(spans.unionByName(between))
     return spans.selectExpr("doc_id", "start", "end", "end - start as n_words", "other_id")

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sphaera.llm import near_dedup
+from sphaera.llm import near_dedup, window_dedup
 from sphaera.llm.exact_dedup import exact_duplicates
 from sphaera.llm.mixing import mix_sources
 from sphaera.llm.near_dedup import near_duplicates
@@ -109,6 +109,21 @@ def test_shared_passages_are_found_and_others_left_alone(docs, texts):
     assert expected <= near <= expected | set(range(2, 4)) | set(range(43, 49))
 
 
+@pytest.mark.parametrize("block", [50, 1000])
+def test_edited_passages_beside_common_phrases(spark, monkeypatch, block):
+    """Pairs of passages with one edited word, all around a phrase that stands in every document."""
+    monkeypatch.setattr(window_dedup, "BLOCK_WINDOWS", block)
+    rng = random.Random(12)
+    phrase, rows = _sentence(rng, 12), []
+    for i in range(300):
+        passage = [*_sentence(rng, 30), *phrase, *_sentence(rng, 30)]
+        edited = [*passage[:8], "edited", *passage[9:]]
+        rows += [(2 * i + k, " ".join([*_sentence(rng, 40), *p, *_sentence(rng, 40)])) for k, p in enumerate((passage, edited))]
+    found = near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert all(r["other_id"] == r["doc_id"] ^ 1 for r in found)
+    assert len({r["doc_id"] for r in found}) >= 0.99 * len(rows)
+
+
 def test_plans_hold_every_piece_once():
     rng = random.Random(3)
     for _ in range(100):
