@@ -6,14 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sphaera.session import new_run_dir
 from sphaera.tables import materialize
 
-Compare = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 Find = Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -95,82 +93,6 @@ def shared_spans(rows: DataFrame, find: Find) -> tuple[DataFrame, DataFrame]:
     return spans, found.where("key is not null").select("doc_id", F.col("start").alias("at"), *names)
 
 
-def _neighbours(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, partner) for the nearest rows of another document before and after each row, within one key; run starts."""
-    n = table.num_rows
-    key = table["key"].to_numpy()
-    other_key = np.concatenate(([True], key[1:] != key[:-1], [True]))
-    other_doc = pc.not_equal(table["doc_id"].slice(1), table["doc_id"].slice(0, n - 1)).to_numpy().astype(bool)
-    border = other_key.copy()
-    border[1:-1] |= other_doc
-    starts = np.flatnonzero(border)
-    run = np.cumsum(border[:-1]) - 1
-    before, after = starts[run] - 1, starts[run + 1]
-    has_before, has_after = ~other_key[starts[run]], ~other_key[starts[run + 1]]
-    rows = np.arange(n)
-    return (
-        np.concatenate((rows[has_before], rows[has_after])),
-        np.concatenate((before[has_before], after[has_after])),
-        starts,
-    )
-
-
-def repeated_spans(rows: DataFrame, order: list[str], compare: Compare) -> DataFrame:
-    """Spans of documents that ``compare`` finds alike between neighbours in sorted order.
-
-    ``rows`` has ``key``, ``doc_id`` and the columns of ``order``, by which rows of
-    equal ``key`` are sorted. ``compare(table, i, j)`` returns a mask of the row
-    pairs that are alike and the start and end of each pair's span in the
-    document of row i. Returns ``doc_id``, ``start``, ``end`` and ``other_id``.
-
-    Rows are partitioned by range over the whole sort order, so equal keys may
-    fill many tasks. The outermost rows of each task are compared once more among
-    themselves, which finds neighbours that were sorted into different tasks.
-    """
-    spark = rows.sparkSession
-    names = rows.columns
-    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in rows.schema)
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        schema = None
-
-        def edge(table: pa.Table) -> pa.RecordBatch:
-            n = table.num_rows
-            struct = pa.StructArray.from_arrays([table[c].combine_chunks() for c in names], names=names)
-            return pa.RecordBatch.from_arrays([pa.nulls(n, schema), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, schema), struct], names=out)
-
-        out = ["doc_id", "start", "end", "other_id", "edge"]
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            schema = table.schema.field("doc_id").type
-            first = held is None
-            if not first:
-                table = pa.concat_tables([held, table])
-            table = table.combine_chunks()
-            i, j, starts = _neighbours(table)
-            if first:
-                yield edge(table.slice(0, int(starts[min(1, len(starts) - 1)]) + 1))
-            alike, start, end = compare(table, i, j)
-            ids = table["doc_id"].combine_chunks()
-            spans = [ids.take(pa.array(i[alike])), pa.array(start[alike], pa.int32()), pa.array(end[alike], pa.int32())]
-            spans += [ids.take(pa.array(j[alike]))]
-            kind = pa.struct([table.schema.field(c) for c in names])
-            yield pa.RecordBatch.from_arrays([*spans, pa.nulls(int(alike.sum()), kind)], names=out)
-            held = table.slice(max(0, int(starts[-2]) - 1))
-        if held is not None:
-            yield edge(held)
-
-    schema = f"doc_id {id_type}, start int, end int, other_id {id_type}, edge struct<{fields}>"
-    order = ["key", *order]
-    found = materialize(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema), new_run_dir(spark, "neighbours")
-    )
-    edges = found.where("edge is not null").select("edge.*").repartition(1).sortWithinPartitions(*order)
-    return found.unionByName(edges.mapInArrow(run, schema)).where("edge is null").drop("edge")
-
-
 def join_spans(spans: DataFrame) -> DataFrame:
     """Overlapping or touching spans of each document joined: ``doc_id``, ``start``, ``end``, ``other_id`` (smallest)."""
     w = Window.partitionBy("doc_id").orderBy("start", "end")

@@ -2,10 +2,12 @@
 
 Suffixes are kept only where the text itself selects them: at the position of
 the smallest hash in some window of word runs. Two copies of a passage select
-the same positions. Suffixes are sorted by their words, each is compared with
-its neighbours from other documents, and the match is extended to the right and
-to the left. Every suffix carries the words around it in short form, so matches
-are extended without fetching texts again; those of a long passage overlap and
+the same positions. Suffixes are sorted by their first words, the seed. Where
+several documents hold a seed, it is extended to passages in every way, from all
+words on its right to all on its left, and equal passages are matched. So a
+passage is found however many documents hold its seed, at a cost that grows with
+their number only. Every suffix carries the words around it in short form, so it
+is extended without fetching texts again; matches of a long passage overlap and
 are joined.
 """
 
@@ -16,9 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sphaera.llm import words
-from sphaera.llm.passages import join_spans, repeated_spans, window_minima
+from sphaera.llm.passages import join_spans, shared_spans, window_minima
+from sphaera.session import new_run_dir
+from sphaera.tables import materialize
 
 #: Words that select a position and must be equal in full.
 SEED_WORDS = 8
@@ -72,12 +77,19 @@ def _suffixes(least_words: int):
     return run
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Equal leading bytes of two matrices' rows, whose last column limits the length."""
-    n = a.shape[1] - 1
-    unequal = a[:, :n] != b[:, :n]
-    first = np.where(unequal.any(axis=1), unequal.argmax(axis=1), n)
-    return np.minimum(first, np.minimum(a[:, n], b[:, n])).astype(np.int64)
+def _passages(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All passages that hold the seeds: suffix, words left of the seed, and a hash of seed and words around it."""
+    n = width - 1
+    seed = words.mix(table["key"].to_numpy().view(np.uint64) ^ np.uint64(SEED_WORDS))
+    sums, rooms = [], []
+    for side, name in enumerate(("left", "right")):
+        marks = as_rows(table[name], width)
+        codes = words.mix(np.arange(1, 256 * n + 1, dtype=np.uint64) + np.uint64(side * 256 * n)).reshape(n, 256)
+        sums.append(np.pad(np.cumsum(codes[np.arange(n), marks[:, :n]], axis=1, dtype=np.uint64), ((0, 0), (1, 0))))
+        rooms.append(marks[:, n].astype(np.int64)[:, None])
+    before = np.arange(width)
+    row, left = np.nonzero((before <= rooms[0]) & (n - before <= rooms[1]))
+    return row, left, words.mix(sums[0][row, left] + sums[1][row, n - left] + seed[row])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -91,8 +103,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     does not count, nor does a repeated row with the same doc_id; rows without a
     doc_id are left out. Null texts count as empty.
 
-    Borders can be off by a few words: a span is as long as its neighbours in sort
-    order share it, and words next to the seed are compared by one byte each.
+    Words next to the seed are compared by one byte each, so a span can be a few
+    words too long.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     width = least_words - SEED_WORDS + 1
@@ -100,11 +112,41 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         _suffixes(least_words), f"doc_id {id_type}, at int, key long, right binary, left binary"
     )
 
-    def compare(table: pa.Table, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        right, left = as_rows(table["right"], width), as_rows(table["left"], width)
-        after, before = _common(right[i], right[j]), _common(left[i], left[j])
-        at = table["at"].to_numpy()[i]
-        return before + SEED_WORDS + after >= least_words, at - before, at + SEED_WORDS + after
-
-    spans = join_spans(repeated_spans(suffixes, ["right", "doc_id", "at"], compare))
+    def find(table: pa.Table, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        row, left, passage = _passages(table, width)
+        order = np.argsort(passage, kind="stable")
+        starts = np.flatnonzero(np.concatenate(([True], np.diff(passage[order]) != 0)))[: len(order)]
+        if not len(starts):
+            return row, row, row, row
+        held, size = doc[row][order], np.diff(np.append(starts, len(order)))
+        low, high = np.empty_like(row), np.empty_like(row)
+        low[order] = np.repeat(np.minimum.reduceat(held, starts), size)
+        high[order] = np.repeat(np.maximum.reduceat(held, starts), size)
+        shared = low < high
+        row, left, other = row[shared], left[shared], np.where(low != doc[row], low, high)[shared]
+        new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(left, prepend=-1) != 1))
+        if not len(new):
+            return row, row, row, row
+        last, at = np.append(new[1:], len(row)) - 1, table["at"].to_numpy()[row[new]]
+        return row[new], at - left[last], at - left[new] + least_words, np.minimum.reduceat(other, new)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                table = pa.Table.from_batches([batch.slice(at, 1000)])
+                row, left, passage = _passages(table, width)
+                start = pa.array(table["at"].to_numpy()[row] - left, pa.int32())
+                columns = [table["doc_id"].take(pa.array(row)), start, pa.array(passage.view(np.int64))]
+                yield from pa.table(columns, names=["doc_id", "start", "passage"]).to_batches()
+
+    spans, rest = shared_spans(suffixes, find)
+    ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
+    seeds = rest.groupBy("key").agg(*ends).where("low < high").select("key")
+    passages = rest.join(seeds, "key").select("doc_id", "at", "key", "right", "left")
+    passages = passages.mapInArrow(extend, f"doc_id {id_type}, start int, passage long")
+    passages = materialize(passages, new_run_dir(docs.sparkSession, "seed-passages"))
+    between = passages.join(passages.groupBy("passage").agg(*ends).where("low < high"), "passage").selectExpr(
+        "doc_id", "start", f"start + {least_words} as end", "if(doc_id <> low, low, high) as other_id"
+    )
+    spans = join_spans(spans.unionByName(between))
     return spans.selectExpr("doc_id", "start", "end", "end - start as n_words", "other_id")

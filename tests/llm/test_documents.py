@@ -109,6 +109,18 @@ def test_shared_passages_are_found_and_others_left_alone(docs, texts):
     assert expected <= near <= expected | set(range(2, 4)) | set(range(43, 49))
 
 
+def test_shared_passages_beside_common_phrases(spark):
+    """Each passage stands in two documents only; the phrase that it ends in stands in all."""
+    rng = random.Random(11)
+    phrase, rows = _sentence(rng, 12), []
+    for i in range(300):
+        passage = [*_sentence(rng, 38), *phrase]
+        rows += [(2 * i + k, " ".join([*_sentence(rng, 20), *passage, *_sentence(rng, 60)])) for k in range(2)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r["doc_id"], r["other_id"]) for r in found) == [(i, i ^ 1) for i in range(600)]
+    assert all(17 <= r["start"] <= 20 and 70 <= r["end"] <= 73 for r in found)
+
+
 @pytest.mark.parametrize("block", [50, 1000])
 def test_edited_passages_beside_common_phrases(spark, monkeypatch, block):
     """Pairs of passages with one edited word, all around a phrase that stands in every document."""
