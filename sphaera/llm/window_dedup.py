@@ -200,8 +200,10 @@ def _between_blocks(rest: DataFrame, near_spans) -> DataFrame:
         columns = [pa.array(found[:, 1], pa.int32()), pa.array(found[:, 2], pa.int32()), ids.take(pa.array(at[found[:, 3]])), ids.take(pa.array(at[found[:, 4]]))]
         return pa.table([*window.columns, *columns], names=["key", "around", "first", "last", "low", "high"])
 
+    tasks = int(rest.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much work: not to be joined into one task
     found = (
         blocks.select("key", "around", "low", "high", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .repartition(tasks, "key", "i", "j")
         .groupBy("key", "i", "j")
         .applyInArrow(run, f"key long, around binary, first int, last int, low {id_type}, high {id_type}")
         .groupBy("key", "around", "first", "last")
