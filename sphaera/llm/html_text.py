@@ -3,8 +3,8 @@
 A page's text blocks are grouped by their tag path, the elements from the root
 to the block. Paths of an article hold much text and punctuation per block,
 those of menus and notices little. Both ratios are smoothed along the page,
-multiplied and cut at a threshold; the element that holds the chosen paths
-gives the article, with its headings and short paragraphs.
+multiplied and cut at a threshold. All blocks of the chosen paths are returned,
+and the element that holds them adds the article's headings and short paragraphs.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
+#: Elements that are part of a text and seldom hold all of it.
+_PARTS = frozenset("p ul ol li dl dt dd table thead tbody tfoot tr td th pre blockquote figure section".split())
 _SCOPES = frozenset("ul ol dl table article section main body div".split())
 THRESHOLD = 0.1
 
@@ -136,6 +138,27 @@ def text_blocks(page: str) -> list[Block]:
     return state.blocks
 
 
+def _holder(blocks: list[Block], chosen: np.ndarray) -> tuple[list[str], tuple[int, ...]]:
+    """The element of the article, as names and places from the root: it holds most of the ``chosen`` text, given by length."""
+    inside: dict[int, float] = {}
+    for b, n in zip(blocks, chosen):
+        for place in b.places:
+            inside[place] = inside.get(place, 0.0) + n
+    row = max(zip(chosen, blocks), key=lambda x: (sum(inside[p] >= 0.9 * chosen.sum() for p in x[1].places), x[0]))[1]
+    names = [name.split(".")[0] for name in row.path]
+    whole = sum(inside[p] >= chosen.sum() for p in row.places)
+    depth = sum(inside[p] >= 0.9 * chosen.sum() for p in row.places)
+    marked = [d + 1 for d in range(depth) if names[d] in ("article", "main")]
+    if marked:
+        depth = marked[-1]
+    else:
+        if whole and names[whole - 1] not in ("html", "body"):
+            depth = whole
+        while depth > 1 and names[depth - 1] in _PARTS and names[depth - 2] not in ("html", "body"):
+            depth -= 1
+    return names[:depth], row.places[:depth]
+
+
 def main_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of the article among all text blocks of a page."""
     if not blocks:
@@ -158,24 +181,12 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
         score[rows] = fused[rows].mean()
     chosen = score >= THRESHOLD * score.max()
 
-    inside: dict[int, float] = {}
-    depth: dict[int, int] = {}
-    for b, n in zip(blocks, np.where(chosen, length, 0)):
-        for d, place in enumerate(b.places):
-            inside[place] = inside.get(place, 0.0) + n
-            depth[place] = d
-    holders = [p for p, n in inside.items() if n >= 0.9 * length[chosen].sum()]
-    holder = max(holders, key=lambda p: depth[p], default=None)
-    if holder is None:
-        return [b for b, c in zip(blocks, chosen) if c]
-    names = {p: b.path[d].split(".")[0] for b in blocks for d, p in enumerate(b.places)}
-    if names[holder] in ("p", "li", "td", "pre", "blockquote"):
-        row = next(b for b in blocks if holder in b.places)
-        at = row.places.index(holder)
-        holder = row.places[at - 1] if at else holder
-    article = names[holder] not in ("html", "body")
+    names, holder = _holder(blocks, np.where(chosen, length, 0))
+    article = bool(names) and names[-1] not in ("html", "body")
+    around = holder[:-1] if article else holder
     heading = lambda b: bool(b.path) and re.match(r"h[1-6]\b", b.path[-1])
-    return [b for b, c in zip(blocks, chosen) if holder in b.places and (c or article or heading(b))]
+    within = lambda b, places: b.places[: len(places)] == places
+    return [b for b, c in zip(blocks, chosen) if c or (article and within(b, holder)) or (heading(b) and within(b, around))]
 
 
 def main_text(page: str | None) -> str:

@@ -20,6 +20,18 @@ def test_article_without_its_surroundings():
     assert [main_text(t) for t in (None, "", "plain", '<a href="x', "<p>1 < 2")] == ["", "", "plain", "", "1 < 2"]
 
 
+LONG = "A long sentence of the text, with commas, and a stop. " * 8
+LEAD = "The lead of the text, in one sentence, says what it is about."
+
+
+def test_text_beside_the_longest_element_stays():
+    body = f"<p>{LONG}</p><p>{LONG}</p>"
+    for inner in (f"<div class=body>{body}</div>", f"<section>{body}</section>", f"<blockquote>{body}</blockquote>", f"<ul><li>{LONG}<li>{LONG}</ul>"):
+        for outer in ("article", "main", "div"):
+            page = f"<html><body><nav>Menu</nav><{outer}><h1>Title</h1><p>{LEAD}</p>{inner}<p>{LEAD}</p></{outer}></body></html>"
+            assert main_text(page).split("\n") == ["Title", LEAD, LONG.strip(), LONG.strip(), LEAD]
+
+
 def test_one_row_per_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0), (2, None, None, 0)], "page_id long, url string, html string, text int")
     rows = extract_text(pages).collect()
