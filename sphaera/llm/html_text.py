@@ -31,8 +31,8 @@ INLINE = frozenset(
 #: Elements whose content is text up to their end tag, whatever it looks like.
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 #: Elements that never hold article text.
-BOILERPLATE = frozenset("head nav footer aside form menu dialog button select svg object canvas audio video".split())
-#: Words in class, id or role that mark an element as no article text.
+BOILERPLATE = frozenset("head nav footer aside menu dialog button select svg object canvas audio video".split())
+#: Names in class, id or role that mark an element as no article text, unless it holds most of the article; so do several joined.
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo "
@@ -57,11 +57,12 @@ class Block:
     places: tuple[int, ...]
     text: str
     linked: int
+    doubtful: tuple[int, ...] = ()
 
 
 @dataclass
 class _Page:
-    stack: list[tuple[str, str, int, bool]] = field(default_factory=list)
+    stack: list[tuple[str, str, int, bool, bool]] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
@@ -70,7 +71,8 @@ class _Page:
         text = " ".join(html.unescape("".join(self.pieces)).split())
         if text and not (self.stack and self.stack[-1][3]):
             outer = [e for e in self.stack if e[0] not in INLINE]
-            self.blocks.append(Block(tuple(e[1] for e in outer), tuple(e[2] for e in outer), text, self.linked))
+            doubtful = tuple(e[2] for e in self.stack if e[4])
+            self.blocks.append(Block(tuple(e[1] for e in outer), tuple(e[2] for e in outer), text, self.linked, doubtful))
         self.pieces, self.linked = [], 0
 
     def close(self, names: set[str] | frozenset[str], until: frozenset[str] = frozenset()) -> None:
@@ -83,20 +85,37 @@ class _Page:
                 return
 
 
-def _hidden(name: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether the element holds no article text, and its class as part of the path."""
+def _hidden(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, str]:
+    """Whether the element holds no article text for certain, or by its looks, and its class as part of the path."""
     if name in BOILERPLATE or (name == "header" and not in_article):
-        return True, ""
+        return True, False, ""
     if not attributes.strip():
-        return False, ""
+        return False, name == "form", ""
     values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
-    marks = " ".join(values.get(k, "") for k in ("class", "id", "role"))
-    words = set(_LETTERS.findall(marks))
+    marks = " ".join(values.get(k, "") for k in ("class", "id", "role")).split()
     style = values.get("style", "").replace(" ", "")
     unseen = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    header = "header" in words and not in_article and name not in ("body", "html", "main", "article")
-    labelled = name not in ("body", "html", "main", "article") and bool(words & LABELS)
-    return unseen or header or labelled, values.get("class", "")
+    labels = LABELS if in_article else LABELS | {"header"}
+    labelled = any((parts := _LETTERS.findall(m)) and labels.issuperset(parts) for m in marks)
+    return unseen, name == "form" or (labelled and name not in ("body", "html", "main", "article")), values.get("class", "")
+
+
+def _without_doubtful(blocks: list[Block]) -> list[Block]:
+    """Leaves out doubtful elements, but for those with most text of the longest article, of main if there is none, or else of the page."""
+    held: dict[str, dict[int, int]] = {"article": {}, "main": {}}
+    for b in blocks:
+        for name, place in zip(b.path, b.places):
+            if (sizes := held.get(name.split(".")[0])) is not None:
+                sizes[place] = sizes.get(place, 0) + len(b.text)
+    sizes = held["article"] or held["main"]
+    longest = max(sizes, key=sizes.get, default=None)
+    total, inside = 0, {}
+    for b in blocks:
+        if longest is None or longest in b.places:
+            total += len(b.text)
+            for place in b.doubtful:
+                inside[place] = inside.get(place, 0) + len(b.text)
+    return [b for b in blocks if all(2 * inside.get(place, 0) > total for place in b.doubtful)]
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -131,11 +150,11 @@ def text_blocks(page: str) -> list[Block]:
             state.close(CLOSES[name], _SCOPES)
         place += 1
         outer = state.stack[-1][3] if state.stack else False
-        hidden, label = _hidden(name, tag[3], any(e[0] in ("article", "main") for e in state.stack))
-        state.stack.append((name, f"{name}.{label}" if label else name, place, outer or hidden))
+        hidden, doubtful, label = _hidden(name, tag[3], any(e[0] in ("article", "main") for e in state.stack))
+        state.stack.append((name, f"{name}.{label}" if label else name, place, outer or hidden, doubtful))
     state.pieces.append(page[at:])
     state.flush()
-    return state.blocks
+    return _without_doubtful(state.blocks)
 
 
 def _holder(blocks: list[Block], chosen: np.ndarray) -> tuple[list[str], tuple[int, ...]]:

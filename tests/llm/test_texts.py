@@ -32,6 +32,17 @@ def test_text_beside_the_longest_element_stays():
             assert main_text(page).split("\n") == ["Title", LEAD, LONG.strip(), LONG.strip(), LEAD]
 
 
+def test_labelled_wrappers_of_the_text_stay():
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LEAD}</p>"
+    expected = ["Title", LONG.strip(), LEAD]
+    side = "<div class=sidebar><p>Some other text, at the side.</p></div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='post has-sidebar'", "form action=page.aspx", "div id=widget"):
+        for inner in (f"<article>{text}</article>", f"<div>{text}</div>"):
+            page = f"<html><body><{wrapper}>{inner}{side}</{wrapper.split()[0]}></body></html>"
+            assert main_text(page).split("\n") == expected
+    assert main_text(f"<body><article>{text}</article><form><p>{LEAD}</p></form></body>").split("\n") == expected
+
+
 def test_one_row_per_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0), (2, None, None, 0)], "page_id long, url string, html string, text int")
     rows = extract_text(pages).collect()
