@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,19 @@ from sphaera.session import new_run_dir
 from sphaera.tables import materialize, read_table
 
 
-def _without_dropped(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that ``groups`` keeps. Rows without a doc_id cannot be told apart and all stay."""
-    dropped = materialize(groups.where("not kept and doc_id is not null").select("doc_id"), new_run_dir(docs.sparkSession, "dropped"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """The row with the smallest doc_id of each group that ``find`` names in column ``group``.
+
+    Rows are numbered first and grouped by number, so rows that repeat a doc_id or have none are told apart.
+    """
+    spark = docs.sparkSession
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = materialize(rows, new_run_dir(spark, "numbered"))
+    groups = find(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), F.col(group).alias("group"))
+    members = groups.join(rows.select("row", "doc.doc_id"), "row")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    kept = materialize(first.select("first.row"), new_run_dir(spark, "kept"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +40,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group with equal texts."""
-    return _without_dropped(docs, exact_duplicates(docs))
+    return _one_of_each(docs, exact_duplicates, "keep_id")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates: 80 % of five-word shingles shared."""
-    return _without_dropped(docs, near_duplicates(docs, shingle_words=5, percent=80))
+    return _one_of_each(docs, lambda rows: near_duplicates(rows, shingle_words=5, percent=80), "component_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

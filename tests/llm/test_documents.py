@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import exact_dedup, near_dedup as drop_near_duplicates
 from sphaera.llm import near_dedup, window_dedup
 from sphaera.llm.exact_dedup import exact_duplicates
 from sphaera.llm.mixing import mix_sources
@@ -214,3 +215,11 @@ def test_rows_without_id_are_kept_apart(spark):
     assert exact == {(None, 7, 4, False): 2, (7, 7, 4, True): 2, (None, None, 1, True): 1}
     near = Counter((r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(docs, 2).collect())
     assert near == {(None, 7, False): 2, (7, 7, True): 2, (None, None, True): 1}
+
+
+def test_rows_that_repeat_an_id_are_dropped_one_by_one(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "its own text"), (3, "sent twice"), (3, "sent twice"), (None, "sent twice"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = Counter([(1, "a b c d e f"), (2, "its own text"), (3, "sent twice"), (None, "no id")])
+    for stage in (exact_dedup, drop_near_duplicates):
+        assert Counter(map(tuple, stage(spark, docs, "").collect())) == expected
