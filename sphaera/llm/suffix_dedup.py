@@ -135,18 +135,24 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 table = pa.Table.from_batches([batch.slice(at, 1000)])
                 row, left, passage = _passages(table, width)
-                start = pa.array(table["at"].to_numpy()[row] - left, pa.int32())
-                columns = [table["doc_id"].take(pa.array(row)), start, pa.array(passage.view(np.int64))]
-                yield from pa.table(columns, names=["doc_id", "start", "passage"]).to_batches()
+                ids = table.select(["seed", "low", "high"]).take(pa.array(row))
+                columns = [*ids.columns, pa.array(left, pa.int32()), pa.array(passage.view(np.int64))]
+                yield from pa.table(columns, names=["seed", "low", "high", "before", "passage"]).to_batches()
 
     spans, rest = shared_spans(suffixes, find)
-    ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
-    seeds = rest.groupBy("key").agg(*ends).where("low < high").select("key")
-    passages = rest.join(seeds, "key").select("doc_id", "at", "key", "right", "left")
-    passages = passages.mapInArrow(extend, f"doc_id {id_type}, start int, passage long")
-    passages = materialize(passages, new_run_dir(docs.sparkSession, "seed-passages"))
-    between = passages.join(passages.groupBy("passage").agg(*ends).where("low < high"), "passage").selectExpr(
-        "doc_id", "start", f"start + {least_words} as end", "if(doc_id <> low, low, high) as other_id"
+    spark, around = docs.sparkSession, ["key", "right", "left"]
+    ends = [F.min("low").alias("low"), F.max("high").alias("high")]
+    seeds = rest.groupBy(*around).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    seeds = materialize(seeds.withColumn("seed", F.monotonically_increasing_id()), new_run_dir(spark, "seeds"))
+    several = seeds.groupBy("key").agg(*ends).where("low < high").select("key")
+    passages = seeds.join(several, "key").mapInArrow(extend, f"seed long, low {id_type}, high {id_type}, before int, passage long")
+    passages = materialize(passages, new_run_dir(spark, "seed-passages"))
+    shared = passages.groupBy("passage").agg(*ends).where("low < high")
+    # All passages of a seed overlap in it, so they are one span.
+    found = passages.select("seed", "before", "passage").join(shared, "passage").groupBy("seed")
+    found = found.agg(F.max("before").alias("most"), F.min("before").alias("least"), *ends)
+    between = rest.join(seeds.select("seed", *around).join(found, "seed"), around).selectExpr(
+        "doc_id", "at - most as start", f"at - least + {least_words} as end", "if(doc_id <> low, low, high) as other_id"
     )
     spans = join_spans(spans.unionByName(between))
     return spans.selectExpr("doc_id", "start", "end", "end - start as n_words", "other_id")
