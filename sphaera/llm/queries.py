@@ -16,6 +16,7 @@ from sphaera.llm.personal_data import find_personal_data
 from sphaera.llm.quality_classifier import classify_quality
 from sphaera.llm.quality_rules import apply_quality_rules
 from sphaera.llm.suffix_dedup import repeated_passages
+from sphaera.llm.vector_search import nearest_vectors
 from sphaera.llm.window_dedup import near_duplicate_passages
 from sphaera.tables import read_table
 
@@ -81,3 +82,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal apart from white space, with the one that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most similar vectors of every twentieth embedding, searched among all."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
