@@ -202,9 +202,9 @@ def test_model_size_worked_values(spark, d, h, layers, kind, widths, n):
 
 
 def test_forward_pass_matches_numpy(spark, monkeypatch):
-    """Two copies of a network with a repeated layer row, each in a group of its own, over several chunks of rows."""
+    """Two copies of a network with a repeated layer row, each in a group of its own, over several lanes of rows."""
     monkeypatch.setattr(network, "GROUP_MODELS", 1)
-    monkeypatch.setattr(network, "CHUNK_ROWS", 7)
+    monkeypatch.setattr(network, "LANE_ROWS", 7)
     monkeypatch.setattr(network, "PRODUCT_ROWS", 3)
     rng = np.random.default_rng(5)
     w0, b0 = rng.normal(size=(4, 3)).astype(np.float32), rng.normal(size=4).astype(np.float32)
@@ -224,6 +224,16 @@ def test_forward_pass_matches_numpy(spark, monkeypatch):
     assert [got[i] for i in range(50)] == pytest.approx(exp.tolist(), rel=1e-12)
 
 
+def test_weights_are_copied_a_fixed_number_of_times(spark, monkeypatch):
+    """Ten times the rows open more lanes only up to the number of shuffle partitions."""
+    monkeypatch.setattr(network, "LANE_ROWS", 10)
+    checkpoints = spark.createDataFrame([(1, 20, "X3", 21, None)], "trial_id long, epoch int, feature_set string, n_params long, reason string")
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for n, lanes in ((25, 3), (1000, most), (10_000, most)):
+        rows = spark.range(n).withColumn("dataset", F.lit("X3"))
+        assert [r["_lanes"] for r in network.scoring_plan(rows, checkpoints).collect()] == [lanes]
+
+
 def test_checkpoint_shapes_are_checked(spark):
     rows = [
         (1, 10, 0, 3, 2, [0.0] * 6, [0.0] * 2), (1, 10, 1, 2, 1, [0.0] * 2, [0.0]),      # chains
