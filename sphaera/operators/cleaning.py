@@ -134,8 +134,11 @@ NULL_COUNT_COLUMNS = ["zen", "azi", "x", "y", "z", "ufac", "sph", "f_1"]
 
 
 def null_counts(samples: DataFrame) -> DataFrame:
-    """Missing values (null or NaN) per normalised label and column, over every delivered row."""
-    sph_missing = F.col("sph").isNull() | F.exists("sph", lambda v: is_missing(v))
+    """Missing values (null or NaN) per normalised label and column, over every delivered row.
+
+    ``sph`` is missing when the array is null or holds a NaN; null elements are not counted.
+    """
+    sph_missing = F.col("sph").isNull() | F.exists("sph", F.isnan)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in NULL_COUNT_COLUMNS:
         miss = sph_missing if c == "sph" else is_missing(c)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sphaera.functions.numeric import is_finite
+from sphaera.functions.numeric import is_missing
 from sphaera.operators.ranking import running_min
 
 PARAMS = ["lr", "batch_size", "weight_decay", "hidden_layers", "hidden_units", "width_type", "drop_out"]
@@ -178,8 +178,8 @@ def optimization_history(current: DataFrame) -> DataFrame:
 
 
 def loss_by_trial(report: DataFrame) -> DataFrame:
-    """Loss and duration of each finished trial beside its study's minimum finite loss."""
-    mins = report.where(is_finite("val_loss")).groupBy("study_id").agg(F.min("val_loss").alias("study_min_loss"))
+    """Loss and duration of each finished trial beside its study's minimum loss; an infinite loss counts, a missing one does not."""
+    mins = report.where(~is_missing("val_loss")).groupBy("study_id").agg(F.min("val_loss").alias("study_min_loss"))
     return report.join(mins, "study_id", "left").select("study_id", "trial_number", "val_loss", "duration", "study_min_loss")
 
 

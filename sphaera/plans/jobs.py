@@ -428,11 +428,10 @@ def sample_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the next wave's candidates (24 draws per wave, as the sampler's default) for every tuning study."""
-    current = _current(spark, data_dir)
-    waves = current.agg(F.coalesce(F.max("trial_number"), F.lit(0)).alias("m")).collect()[0]["m"]
-    candidates = search.sample_configurations(spark, 24, offset=int(waves) + 1)
-    return search.score_candidates(current, read_table(spark, data_dir, "studies"), candidates)
+    """Score the candidates that :func:`sample_configurations` draws, for every tuning study."""
+    return search.score_candidates(
+        _current(spark, data_dir), read_table(spark, data_dir, "studies"), search.sample_configurations(spark, 24)
+    )
 
 
 def successive_halving(spark: SparkSession, data_dir: str) -> DataFrame:

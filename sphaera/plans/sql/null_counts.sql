@@ -11,7 +11,7 @@ WITH s AS (
     count(*) FILTER (WHERE y IS NULL OR (CAST(y AS VARCHAR) ILIKE '%nan%')) AS y,
     count(*) FILTER (WHERE z IS NULL OR (CAST(z AS VARCHAR) ILIKE '%nan%')) AS z,
     count(*) FILTER (WHERE ufac IS NULL OR (CAST(ufac AS VARCHAR) ILIKE '%nan%')) AS ufac,
-    count(*) FILTER (WHERE sph IS NULL OR coalesce(list_bool_or(list_transform(sph, lambda v: v IS NULL OR (CAST(v AS VARCHAR) ILIKE '%nan%'))), false)) AS sph,
+    count(*) FILTER (WHERE sph IS NULL OR coalesce(list_bool_or(list_transform(sph, lambda v: coalesce(CAST(v AS VARCHAR) ILIKE '%nan%', false))), false)) AS sph,
     count(*) FILTER (WHERE f_1 IS NULL OR (CAST(f_1 AS VARCHAR) ILIKE '%nan%')) AS f_1
   FROM s GROUP BY label
 )

@@ -10,7 +10,7 @@ so restarts never double count.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,12 +41,12 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Write one batch's rows unless that batch id is committed; a half-written batch is written anew."""
         target = f"{self.root}/batch_id={batch_id}"
         if fs.exists(self.spark, f"{target}/_SUCCESS"):
             return
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         if not fs.exists(self.spark, self.root):

@@ -137,35 +137,53 @@ def npy_ingest(spark: SparkSession, files_path: str, out: str, schema: T.StructT
     """Decode array files as they arrive; pair features with targets over everything decoded so far.
 
     Each arriving file is decoded in exactly one micro-batch; a restart skips
-    committed batches, so no file is decoded twice.
+    committed batches, so no file is decoded twice. A path that is delivered
+    again replaces its earlier delivery, whichever of them arrives first.
     """
     s = file_stream(spark, files_path, _schema(spark, files_path, schema), max_files_per_trigger)
-    decoded = BatchLog(spark, f"{out}/decoded")
+    decoded, deliveries = BatchLog(spark, f"{out}/decoded"), BatchLog(spark, f"{out}/deliveries")
 
     def decode(batch: DataFrame, batch_id: int) -> None:
-        decoded.write(npy.decode_files(batch), batch_id)
+        versions = batch.groupBy("path").agg(F.max(F.struct("modified_at", "file_id")).alias("version"))
+        decoded.write(npy.decode_files(npy.latest_files(batch)), batch_id)
+        deliveries.write(versions, batch_id)
 
-    run_to_end(s.select("path", "content"), decode, f"{out}/_checkpoint", output_mode="append")
-    rows = decoded.read(T._parse_datatype_string(npy.DECODED_SCHEMA)).drop("batch_id")
-    bad = rows.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
-    return npy.pair_decoded(rows.where(F.col("error").isNull())), bad
+    run_to_end(s.select("path", "content", "modified_at", "file_id"), decode, f"{out}/_checkpoint", output_mode="append")
+    versions = deliveries.read(T._parse_datatype_string("path string, version struct<modified_at: timestamp, file_id: bigint>"))
+    current = versions.groupBy("path").agg(F.max_by("batch_id", F.struct("version", "batch_id")).alias("batch_id"))
+    rows = decoded.read(T._parse_datatype_string(npy.DECODED_SCHEMA)).join(current, ["path", "batch_id"], "left_semi")
+    return npy.pair_files(rows)
 
 
 def pruning_decisions(spark: SparkSession, epochs_path: str, current: DataFrame, studies: DataFrame, out: str,
                       schema: T.StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rung decisions recomputed as validation losses arrive; the last batch's decisions are the current ones."""
+    """Rung decisions kept current as validation losses arrive.
+
+    A new report can move every rank of its rungs, so a batch decides the
+    brackets it has reports for anew, and leaves the others as they are.
+    Reports are stored by study and bracket, which limits what a batch reads.
+    Ranking is distributed, so a study may hold most of the trials. Reports of
+    a trial that ``current`` does not know yet are kept and count from the
+    first batch after a restart that knows it.
+    """
     steps = sorted({s for ss in search.RUNGS.values() for s in ss})
     s = file_stream(spark, epochs_path, _schema(spark, epochs_path, schema), max_files_per_trigger)
     reports = s.where(F.col("epoch").isin([x + 1 for x in steps])).select("trial_id", "epoch", "val_loss").dropDuplicates(["trial_id", "epoch"])
     report_log = BatchLog(spark, f"{out}/reports")
     decision_log = BatchLog(spark, f"{out}/decisions")
+    bracket = ["study_id", "bracket"]
+    owners = current.select("trial_id", "study_id", search.bracket_of(F.col("trial_number")).alias("bracket"))
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        report_log.write(batch, batch_id)
-        seen = report_log.read().drop("batch_id")
+        report_log.write(batch.join(owners, "trial_id", "left"), batch_id, bracket)
+        stored = report_log.read()
+        adopted = stored.where("study_id IS NULL").drop(*bracket).join(owners, "trial_id")
+        owned = stored.where("study_id IS NOT NULL")
+        touched = owned.where(F.col("batch_id") == batch_id).select(*bracket).unionByName(adopted.select(*bracket)).distinct()
+        seen = owned.unionByName(adopted).join(touched, bracket, "left_semi").select("trial_id", "epoch", "val_loss")
         decision_log.write(search.successive_halving(current, seen, studies), batch_id)
 
     run_to_end(reports, decide, f"{out}/_checkpoint", output_mode="append")
     rows = decision_log.read()
-    last = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, "batch_id").drop("batch_id")
+    last = rows.groupBy(*bracket).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, [*bracket, "batch_id"]).select(*[c for c in rows.columns if c != "batch_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 
 import numpy as np
@@ -89,3 +90,46 @@ def test_feature_sets_compare_from_summary_rows(spark):
     df = spark.createDataFrame(rows, "feature_set string, trial_number long, val_loss double, duration double, nmae double, nparams long")
     best = study.compare_feature_sets(df, n=1).select("feature_set", "trial_number").collect()
     assert sorted(map(tuple, best)) == [("X1", 1), ("X3", 1)]
+
+
+def test_infinite_losses_and_null_elements(spark):
+    """An infinite loss is a loss; a null element of a feature array is not a NaN."""
+    from sphaera.operators import cleaning, study
+
+    report = spark.createDataFrame([(1, 0, float("inf"), 1.0), (1, 1, float("nan"), 1.0), (2, 0, None, 1.0)], "study_id long, trial_number long, val_loss double, duration double")
+    assert {r["study_id"]: r["study_min_loss"] for r in study.loss_by_trial(report).collect()} == {1: float("inf"), 2: None}
+    schema = "dataset string, zen double, azi double, x double, y double, z double, ufac double, sph array<double>, f_1 double"
+    sph = [[1.0, None], [1.0, float("nan")], [None, float("nan")], None, []]
+    samples = spark.createDataFrame([("X1", *[1.0] * 6, v, 1.0) for v in sph], schema)
+    assert [r["n_missing"] for r in cleaning.null_counts(samples).where("column_name = 'sph'").collect()] == [3]
+
+
+def test_candidates_score_by_density_ratio(spark):
+    """Scores of the drawn candidates against densities computed trial by trial."""
+    from sphaera.operators import search
+
+    names = ["lr", "batch_size", "weight_decay", "hidden_layers", "hidden_units", "width_type", "drop_out"]
+    draws = [r.asDict() for r in search.sample_configurations(spark, 30, offset=500).collect()]
+    trials = [(1, i, i, "COMPLETE", float((i * 13) % 30), *[d[c] for c in names]) for i, d in enumerate(draws)]
+    current = spark.createDataFrame(trials, "study_id long, trial_id long, trial_number long, state string, value double, lr double, "
+                                            "batch_size int, weight_decay double, hidden_layers int, hidden_units int, width_type string, drop_out double")
+    candidates = search.sample_configurations(spark, 24)
+    scored = {r["candidate"]: r["score"] for r in search.score_candidates(current, spark.createDataFrame([(1, "tuning")], "study_id long, kind string"), candidates).collect()}
+
+    def unit(d):
+        return [(math.log10(d["lr"]) + 5) / 3, (math.log10(d["weight_decay"]) + 6) / 3, (d["hidden_layers"] - 1) / 9, (d["hidden_units"] - 32) / 992, d["drop_out"] / 0.5]
+
+    def density(x, members):
+        s = len(members)
+        h, total = 0.2 * s ** (-1 / 9), 0.0
+        for t in members:
+            p = math.prod(math.exp(-0.5 * ((a - b) / h) ** 2) / (h * math.sqrt(2 * math.pi)) for a, b in zip(unit(x), unit(t)))
+            for c, q in (("width_type", 3), ("batch_size", 4)):
+                p *= ((x[c] == t[c]) + 1 / s) / (1 + q / s)
+            total += p
+        return total / s
+
+    ranked = [draws[i] for i in sorted(range(30), key=lambda i: ((i * 13) % 30, i))]
+    for x in candidates.collect():
+        assert scored[x["candidate"]] == pytest.approx(math.log(density(x, ranked[:3])) - math.log(density(x, ranked[3:])))
+    assert sorted(scored) == list(range(24))

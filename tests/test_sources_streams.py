@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
 import io
 import tempfile
 
@@ -138,6 +140,70 @@ def test_sample_validation_stream_equals_batch_clean(spark, sf_dir):
     assert clean.count() == batch.count() == clean.join(batch.select("sample_id", "loaded_at"), ["sample_id", "loaded_at"]).count()
 
 
+def test_pruning_stream_decides_touched_brackets_only(spark):
+    """Two studies report in turn over a restart; a trial first reports before it is known."""
+    from sphaera.operators import search
+
+    schema = "trial_id long, epoch int, val_loss double"
+    trials = spark.createDataFrame([(i, 1 + i % 2, i) for i in range(40)], "trial_id long, study_id long, trial_number long")
+    studies = spark.createDataFrame([(1, "tuning"), (2, "tuning")], "study_id long, kind string")
+    losses = [(i, e, float((i * 7) % 11)) for i in range(40) for e in (26, 51)]
+    root = tempfile.mkdtemp(prefix="sphaera-stream-")
+    known = trials.where("trial_id <> 4")
+    for name, study, e in (("a", 0, 26), ("b", 1, 26), ("c", 0, 51), ("d", 1, 51)):
+        rows = [r for r in losses if r[0] % 2 == study and r[1] == e]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/{name}")
+        result = monitors.pruning_decisions(spark, root + "/in/*", known if name == "a" else trials, studies, f"{root}/out", spark.createDataFrame([], schema).schema)
+    expected = search.successive_halving(trials, spark.createDataFrame(losses, schema), studies)
+    assert sorted(map(tuple, result.select(expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    batches = {r["batch_id"]: {x["study_id"] for x in spark.read.parquet(f"{root}/out/decisions/batch_id={r['batch_id']}").collect()}
+               for r in spark.read.parquet(f"{root}/out/decisions").select("batch_id").distinct().collect()}
+    assert {2} in batches.values() and len(batches) == 4
+
+
+def _npy(array) -> bytes:
+    out = io.BytesIO()
+    np.save(out, array, allow_pickle=False)
+    return out.getvalue()
+
+
+def test_array_file_stream_keeps_the_latest_delivery(spark):
+    """Later files arrive first, last, empty and broken; the stream equals the batch job on all of them."""
+    from sphaera.sources import npy
+
+    def when(day):
+        return dt.datetime(2026, 3, day)
+
+    path = "runs/c/X1/{}_features.npy".format
+    files = [
+        [(1, path(0), when(5), _npy(np.ones((3, 2)))), (2, path(1), when(1), _npy(np.ones((4, 2)))), (3, path(2), when(1), _npy(np.ones((2, 2))))],
+        [(4, path(0), when(2), _npy(np.zeros((9, 2)))), (5, path(1), when(3), _npy(np.zeros((0, 2)))), (6, path(2), when(3), b"broken")],
+        [(7, path(0), when(5), _npy(np.full((2, 2), 7.0))), (8, "runs/c/X1/0_target.npy", when(1), _npy(np.arange(2.0)))],
+    ]
+    schema = "file_id long, path string, modified_at timestamp, content binary"
+    root = tempfile.mkdtemp(prefix="sphaera-stream-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/{i}")
+        good, bad = monitors.npy_ingest(spark, root + "/in/*", f"{root}/out", spark.createDataFrame([], schema).schema)
+    whole = spark.createDataFrame([r for rows in files for r in rows], schema)
+    expected, refused = npy.pair_files(npy.decode_files(npy.latest_files(whole)))
+    assert sorted(map(str, good.collect())) == sorted(map(str, expected.collect())) and expected.count() == 2
+    assert [r["path"] for r in bad.collect()] == [r["path"] for r in refused.collect()] == [path(2)]
+
+
+def test_npy_headers_that_end_early_or_hold_no_columns(spark):
+    from sphaera.sources.npy import NpyError
+    from sphaera.sources.npy_files import read_header, read_npy
+
+    for content in (b"\x93NUMPY\x02\x00\x10\x00", b"\x93NUMPY\x02\x00\x10\x00\x00\x00{", _npy(np.ones(3))[:40]):
+        with pytest.raises(NpyError):
+            read_header(io.BytesIO(content))
+    root = tempfile.mkdtemp(prefix="sphaera-npy-")
+    with open(f"{root}/empty.npy", "wb") as f:
+        f.write(_npy(np.ones((3, 0))))
+    assert [r["values"] for r in read_npy(spark, root).collect()] == [[], [], []]
+
+
 def test_npy_source_reads_row_ranges(spark):
     from sphaera.sources.npy_files import read_npy
 
