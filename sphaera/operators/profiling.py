@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,10 +82,11 @@ def profile_splits(raw_rows: DataFrame, scaled_rows: DataFrame, out_dir: str | N
     the statistics are written there first and the outlier rows are found
     from the written fences, so the quartiles are computed once.
     """
-    raw = long_values(raw_rows).withColumn("units", F.lit("raw"))
+    raw = long_values(raw_rows.drop("campaign")).withColumn("units", F.lit("raw"))
     scaled = long_values(scaled_rows, target="f_1_scaled").withColumn("units", F.lit("scaled"))
-    # Quartiles, whiskers and outliers each read these values; keep them for the job's passes.
-    vals = raw.unionByName(scaled).persist(StorageLevel.MEMORY_AND_DISK)
+    vals = raw.unionByName(scaled)
+    if out_dir is not None:  # quartiles, whiskers and outliers each read these values
+        vals = materialize(vals, f"{out_dir}/values")
     group = GROUP + ["units"]
     stats, outliers = box_statistics(vals, group)
     if out_dir is not None:
@@ -166,20 +166,23 @@ def density_curves(scaled_rows: DataFrame, points: int = 200) -> DataFrame:
     """Exact Gaussian kernel density of every scaled feature per dataset and split.
 
     Each curve is evaluated at ``points`` evenly spaced values over the split's
-    own range, with bandwidth σ_sample·n^(−1/5). Cost is rows × points kernel
-    evaluations, all in one partial aggregate.
+    own range, with bandwidth σ_sample·n^(−1/5). Equal values are counted first
+    and share one kernel, so the cost is distinct values × points. The
+    counted values are dealt evenly over tasks, as they are few bytes but much work.
     """
     vals = long_values(scaled_rows, include_target=False)
     stats = _kde_stats(vals, GROUP)
     steps = float(points - 1)
-    joined = vals.join(F.broadcast(stats), GROUP)
+    counted = vals.groupBy(*GROUP, "value").agg(F.count(F.lit(1)).alias("weight"))
+    counted = counted.repartition(int(vals.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    joined = counted.join(F.broadcast(stats), GROUP)
     contrib = joined.select(
-        *GROUP, "n", "bandwidth", "vmin", "vmax", "value",
+        *GROUP, "n", "bandwidth", "vmin", "vmax", "value", "weight",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"),
     )
     x = F.col("vmin") + F.col("k") * (F.col("vmax") - F.col("vmin")) / F.lit(steps)
     z = (x - F.col("value")) / F.col("bandwidth")
-    curves = contrib.groupBy(*GROUP, "k", "n", "bandwidth", "vmin", "vmax").agg(F.sum(F.exp(-0.5 * z * z)).alias("_s"))
+    curves = contrib.groupBy(*GROUP, "k", "n", "bandwidth", "vmin", "vmax").agg(F.sum(F.col("weight") * F.exp(-0.5 * z * z)).alias("_s"))
     return curves.select(
         "dataset", "split", "column_name", F.col("k").cast("int"),
         (F.col("vmin") + F.col("k") * (F.col("vmax") - F.col("vmin")) / F.lit(steps)).alias("x"),

@@ -17,12 +17,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sphaera.functions.schema import MAX_WIDTH, column_name, feature_array
 from sphaera.operators.quantiles import approx_quantiles, exact_quantiles
+from sphaera.session import new_run_dir
+from sphaera.tables import materialize
 
 METHODS = ("standard", "minmax", "robust", "power", "none")
 
@@ -272,8 +273,8 @@ def fit_power_lambda(vals: DataFrame, lo: float = -4.0, hi: float = 4.0, points:
 
 def fit_power(rows: DataFrame) -> DataFrame:
     """Yeo-Johnson λ by maximum likelihood, then mean and population σ of ψ_λ, over training rows."""
-    # Every grid round scans these values; keep them for the fit.
-    vals = long_values(_train_rows(rows)).select("dataset", "column_index", "value").persist(StorageLevel.MEMORY_AND_DISK)
+    vals = long_values(_train_rows(rows)).select("dataset", "column_index", "value")
+    vals = materialize(vals, new_run_dir(rows.sparkSession, "power-values"))  # every step of the search scans them
     lam = fit_power_lambda(vals)
     psi = yeo_johnson(F.col("value"), F.col("lambda"))
     stats = vals.join(F.broadcast(lam), ["dataset", "column_index"]).groupBy("dataset", "column_index", "lambda").agg(
@@ -387,11 +388,3 @@ def scaled_samples(clean: DataFrame, splits: DataFrame, stats: DataFrame) -> Dat
         splits.select("sample_id", "split"), "sample_id"
     )
     return apply_scaler(rows, stats).select("sample_id", "dataset", "split", "features", "f_1_scaled")
-
-
-def split_rows(clean: DataFrame, splits: DataFrame) -> DataFrame:
-    """Clean samples with their split and feature array: sample_id, dataset, split, features, f_1."""
-    return with_features(clean).select("sample_id", "dataset", "features", "f_1").join(
-        splits.select("sample_id", "split"), "sample_id"
-    )
-

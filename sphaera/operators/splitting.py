@@ -8,6 +8,8 @@ input order or retries. Positions are computed with bucketed ranking
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,18 +38,19 @@ def split_label(position: str, n: str, train_size: float = 0.7, test_size: float
     return F.when(F.col(position) < a, "train").when(F.col(position) >= size - t, "test").otherwise("val")
 
 
-def split_samples(clean: DataFrame, train_size: float = 0.7, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+def split_samples(clean: DataFrame, train_size: float = 0.7, test_size: float = 0.2, seed: int = 42, carry: Sequence[str] = ()) -> DataFrame:
     """Assign every clean sample to 'train', 'val' or 'test' within its feature set.
 
     With n rows in a feature set: a = floor(train_size·n) train rows first,
     then t = ceil((n − a)·test_size/(1 − train_size)) test rows last, and
-    validation between, all in double precision.
+    validation between, all in double precision. The columns in ``carry`` go
+    along with their sample, so that nothing has to be joined back.
     """
-    keyed = clean.select("sample_id", "dataset")
+    keyed = clean.select("sample_id", "dataset", *carry)
     positioned = shuffle_positions(keyed, ["dataset"], "sample_id", f"{seed}:")
     sizes = keyed.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"))
     return positioned.join(F.broadcast(sizes), "dataset").select(
-        "sample_id", "dataset", split_label("position", "_n", train_size, test_size).alias("split"), F.col("position").cast("long")
+        "sample_id", "dataset", split_label("position", "_n", train_size, test_size).alias("split"), F.col("position").cast("long"), *carry
     )
 
 

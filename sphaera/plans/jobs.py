@@ -105,8 +105,7 @@ def campaign_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance of every campaign's features and target from the training split of its feature set."""
     st = SampleStages(spark, data_dir)
-    rows = scaling.with_features(st.clean).join(st.splits.select("sample_id", "split"), "sample_id")
-    return profiling.campaign_drift(rows, st.scaler("standard"), new_run_dir(spark, "campaign_drift"))
+    return profiling.campaign_drift(st.rows, st.scaler("standard"), new_run_dir(spark, "campaign_drift"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,13 +87,14 @@ class SampleStages:
         return self.assessed.where("status = 'rejected'").select("sample_id", "dataset", "campaign", "loaded_at", "source_file", "reason")
 
     @cached_property
-    def splits(self) -> DataFrame:
-        return self._keep(splitting.split_samples(self.clean), "splits")
+    def rows(self) -> DataFrame:
+        """Clean samples with split, position and feature array, raw units: written once, with no join on the sample."""
+        carried = ["campaign", "features", "f_1"]
+        return self._keep(splitting.split_samples(scaling.with_features(self.clean), carry=carried), "split_samples")
 
     @cached_property
-    def rows(self) -> DataFrame:
-        """Clean samples with split and feature array, raw units."""
-        return scaling.split_rows(self.clean, self.splits)
+    def splits(self) -> DataFrame:
+        return self.rows.select("sample_id", "dataset", "split", "position")
 
     def scaler(self, method: str = "standard") -> DataFrame:
         key = f"_scaler_{method}"
