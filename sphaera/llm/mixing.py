@@ -4,7 +4,8 @@ A document of a source whose target share is ``w`` is wanted ``w * N / n``
 times, where ``N`` and ``n`` count all documents and those of its source. Its
 number of copies is drawn from the Poisson distribution with that mean, by
 inverting the distribution at a uniform number hashed from the row, so every
-task decides alone and a repeated run decides alike.
+task decides alone and a repeated run decides alike. A large mean is cut into
+equal parts of at most ``MOST_RATE``, and the numbers drawn for them are added.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ def poisson_steps(rate: Column) -> Column:
     return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, add)["sums"]).otherwise(F.array(F.lit(1.0)))
 
 
+MOST_RATE = 64
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int = 0) -> DataFrame:
     """Documents repeated or left out so that sources meet their target shares, in random order.
 
@@ -41,7 +45,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     The expected number of rows is the number of input rows. An input column
     named ``copy`` is replaced.
 
-    Equal rows get equal draws, so they are repeated alike. The result is sorted
+    Rows equal in ``doc_id`` and ``text`` (in all columns, where both are missing) get equal draws, so they are repeated alike. The result is sorted
     by a hashed number, which is the global shuffle.
     """
     spark = docs.sparkSession
@@ -55,17 +59,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     weighted = materialize(weighted, new_run_dir(spark, "source-counts"))
     total = weighted.agg(F.sum("_n").alias("_all"), F.sum("_w").alias("_sum"))
     rate = F.coalesce(F.try_divide(F.col("_w") * F.col("_all"), F.col("_sum") * F.col("_n")), F.lit(0.0))
-    rates = weighted.crossJoin(total).select(F.col("source").alias("_s"), poisson_steps(rate).alias("_steps"))
+    parts = F.greatest(F.ceil(rate / MOST_RATE), F.lit(1)).cast("int")
+    rates = weighted.crossJoin(total).select(F.col("source").alias("_s"), parts.alias("_parts"), poisson_steps(rate / parts).alias("_steps"))
     rates = materialize(rates, new_run_dir(spark, "source-rates"))
 
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    identity = F.xxhash64(F.lit(seed), *[c for c, name in zip(columns, docs.columns) if name in ("doc_id", "text")])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("draw"), "row"), 11) / F.lit(float(1 << 53))
+    identity = F.xxhash64(F.lit(seed), *([c for c, name in zip(columns, docs.columns) if name in ("doc_id", "text")] or columns))
+
+    def add_draw(copies: Column, part: Column) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit("draw"), F.col("row") + part), 11) / F.lit(float(1 << 53))
+        return copies + F.size(F.filter("_steps", lambda p: p <= draw))
+
     drawn = (
         docs.select(F.struct(*columns).alias("doc"), identity.alias("row"))
-        .withColumn("draw", draw)
         .join(rates, F.col("doc.source").eqNullSafe(F.col("_s")))
-        .withColumn("copies", F.size(F.filter("_steps", lambda p: p <= F.col("draw"))))
+        .withColumn("copies", F.aggregate(F.sequence(F.lit(0), F.col("_parts") - 1), F.lit(0), add_draw))
         .where("copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     )

@@ -139,7 +139,7 @@ def read_tokens(texts: list[str]) -> Tokens:
             features.append(_features(token))
     table = np.array(rows, dtype=np.int64).reshape(-1, 4)
     edges = lambda e: np.array(e, dtype=np.int64).reshape(-1, 2)
-    return Tokens(*table.T, np.array(features, dtype=float).reshape(len(rows), -1), edges(chain), edges(skip))
+    return Tokens(*table.T, np.array(features, dtype=float).reshape(len(rows), len(_features(""))), edges(chain), edges(skip))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import exact_dedup, near_dedup as drop_near_duplicates
+from corpus_pipeline import exact_dedup, near_dedup as drop_near_duplicates, quality_rules, run
 from sphaera.llm import near_dedup, window_dedup
 from sphaera.llm.exact_dedup import exact_duplicates
 from sphaera.llm.mixing import mix_sources
@@ -24,7 +24,10 @@ from sphaera.llm.quality_classifier import classify_quality
 from sphaera.llm.quality_rules import apply_quality_rules
 from sphaera.llm.queries import vocabulary_path
 from sphaera.llm.suffix_dedup import repeated_passages
+from sphaera.llm.tokens import encode
 from sphaera.llm.window_dedup import near_duplicate_passages
+from sphaera.session import new_run_dir
+from sphaera.tables import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, `key` string, name string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -181,6 +184,48 @@ def test_sources_meet_their_weights(spark):
     assert mix_sources(clashing).select("_s", "_steps", "row", "copies", "doc", "draw").distinct().collect() == [(1, 2, 3, 4, 5, 6)]
 
 
+def test_rare_sources_repeat_as_often_as_they_should(spark):
+    """One row of a source that is to fill half of 200,000 rows; and rows that have no id or text to tell them apart."""
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 0, "rare").otherwise("common").alias("source"))
+    n = {r["source"]: r["count"] for r in mix_sources(docs).groupBy("source").count().collect()}
+    assert abs(n["rare"] - 100_000) < 2_000 and abs(n["common"] - 100_000) < 2_000
+    plain = docs.where("doc_id < 2000").select(F.col("doc_id").alias("line"), F.when(F.col("doc_id") < 200, "a").otherwise("b").alias("source"))
+    n = {r["source"]: r["count"] for r in mix_sources(plain).groupBy("source").count().collect()}
+    assert abs(n["a"] - 1000) < 250 and abs(n["b"] - 1000) < 250
+
+
+def test_added_tokens_are_single_ids():
+    tokenizer = Tokenizer.from_file(os.path.splitext(vocabulary_path())[0] + ".json")
+    for text in ("<|endoftext|>", "one <|endoftext|>two  <|endoftext|>", "<|endoftext|", "a <|endoftext|><|endoftext|> b"):
+        assert encode(vocabulary_path(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_pipeline_keeps_one_of_each_group(spark, tmp_path):
+    """Good documents, copies and near copies of some, and junk, through all stages; no working table stays behind."""
+    rng = random.Random(6)
+    good = [" ".join(w + "." * (i % 9 == 8) for i, w in enumerate(_sentence(rng, rng.randint(120, 400)))) for _ in range(300)]
+    junk = [" ".join(w + "###" for w in _sentence(rng, rng.randint(80, 200))) for _ in range(150)]
+    copies = [*good[:40], *(t.replace(" ", "  ", 1) for t in good[40:60]), *(t + " end" for t in good[60:90])]
+    rows = [(i, t, "en", f"s{i % 2}", len(t)) for i, t in enumerate(good + junk + copies)] + [(9000, None, None, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i < 300), 0) for i in range(450)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    before = set(os.listdir(os.path.join(spark.conf.get("spark.checkpoint.dir"), "sphaera")))
+    for stage in (quality_rules, exact_dedup, drop_near_duplicates):
+        docs = materialize(stage(spark, docs, str(tmp_path)), new_run_dir(spark, "stage"))
+    kept = {r["doc_id"] for r in docs.collect()}
+    assert len(kept & set(range(300))) > 290 and not kept - set(range(300))
+    made = set(os.listdir(os.path.join(spark.conf.get("spark.checkpoint.dir"), "sphaera"))) - before
+    assert not [name for name in made if name.startswith(("block", "exact", "component", "near"))]
+    pieces = run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in pieces} <= kept and len({r["doc_id"] for r in pieces}) > 150
+    fill = Counter()
+    for r in pieces:
+        fill[r["sequence_id"]] += r["length"]
+    assert max(fill.values()) <= 1024
+
+
 def test_quality_is_learned_from_labels(spark, docs):
     rng = random.Random(8)
     good = [" ".join(w + "." * (i % 9 == 8) for i, w in enumerate(_sentence(rng, rng.randint(80, 200)))) for _ in range(300)]

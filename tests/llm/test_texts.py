@@ -82,3 +82,12 @@ def test_found_values_are_added_and_patterns_stay(spark):
         base = set(filter(None, written(pattern_spans(text or "")[0]).split(",")))
         assert base <= set(out[i]["spans"].split(",")) and (i not in (1000, 1001) or out[i]["spans"] == "")
     assert sum("card:9:25" in out[i]["spans"] for i in range(400)) > 380
+
+
+def test_texts_without_digits_hold_nothing(spark):
+    """Plain prose, only nulls, an empty table, and a partition without digits beside one with an address."""
+    prose, address = (1, "Nothing to be found in here."), (2, "x@y.example")
+    for rows in ([prose], [(1, None), (2, None)], [], [prose] * 3 + [address]):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        found = find_personal_data(docs.unionByName(docs.where("doc_id = 1"))).collect()
+        assert {r["spans"] for r in found} <= {"", "email:0:11"} and sum(r["n_email"] for r in found) == rows.count(address)
