@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,23 +14,36 @@ from sphaera.llm.near_dedup import near_duplicates
 from sphaera.llm.packing import pack_documents
 from sphaera.llm.quality_rules import apply_quality_rules
 from sphaera.llm.queries import vocabulary_path
-from sphaera.session import new_run_dir
+from sphaera.session import new_run_dir, temporary_run_dirs
 from sphaera.tables import materialize, read_table
 
 
+def _read_from_files(docs: DataFrame) -> bool:
+    """Whether ``docs`` is a table as read, at most filtered: only then does it offer the place of a row in its file."""
+    try:
+        return bool(docs.select("_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
     """The row with the smallest doc_id of each group that ``find`` names in column ``group``.
 
-    Rows are numbered first and grouped by number, so rows that repeat a doc_id or have none are told apart.
+    Rows are grouped by their number, so rows that repeat a doc_id or have none are told apart. The numbers follow
+    from the files, in which every read finds the rows at the same place; other input is written first. Only the numbers
+    of the rows that stay are kept on disk, and the texts are shuffled once, to meet them.
     """
     spark = docs.sparkSession
+    kept = new_run_dir(spark, "kept")
+    if not _read_from_files(docs):
+        docs = materialize(docs, new_run_dir(spark, "documents"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
-    rows = materialize(rows, new_run_dir(spark, "numbered"))
-    groups = find(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), F.col(group).alias("group"))
-    members = groups.join(rows.select("row", "doc.doc_id"), "row")
-    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    kept = materialize(first.select("first.row"), new_run_dir(spark, "kept"))
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    with temporary_run_dirs(spark):
+        groups = find(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), F.col(group).alias("group"))
+        members = groups.join(rows.select("row", "doc.doc_id"), "row")
+        first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+        kept = materialize(first.select("first.row"), kept)
+    return rows.join(kept.hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,9 +11,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from sphaera.sources import fs
+
 
 def build_session(master: str = "local[*]", app_name: str = "sphaera", **conf: str) -> SparkSession:
     """A session with the settings these jobs assume: UTC time, AQE on, no UI."""
@@ -58,7 +63,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_run_dirs", default=None)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/sphaera/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/sphaera/{name}-{uuid.uuid4().hex[:12]}"
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_run_dirs(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, the folders that :func:`new_run_dir` named within it.
+
+    What is to stay must be written to a folder named before, or counted and
+    collected; a DataFrame that still reads from within cannot be used afterwards.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            fs.delete(spark, path)
