@@ -4,7 +4,8 @@ A page's text blocks are grouped by their tag path, the elements from the root
 to the block. Paths of an article hold much text and punctuation per block,
 those of menus and notices little. Both ratios are smoothed along the page,
 multiplied and cut at a threshold. All blocks of the chosen paths are returned,
-and the element that holds them adds the article's headings and short paragraphs.
+and the element that holds them adds the article's headings and short paragraphs,
+but not the blocks of paths below the threshold that are mostly links.
 """
 
 from __future__ import annotations
@@ -32,12 +33,18 @@ INLINE = frozenset(
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 #: Elements that never hold article text.
 BOILERPLATE = frozenset("head nav footer aside menu dialog button select svg object canvas audio video".split())
-#: Names in class, id or role that mark an element as no article text, unless it holds most of the article; so do several joined.
+#: Names in class, id or role that mark an element as no article text, unless it holds most of the article; so do several joined,
+#: or joined with words of ``PLACES``, as in comment-list.
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "related replies reply respond search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words for the shape or place of an element, which say nothing about what it holds.
+PLACES = frozenset(
+    "area bar block body bottom box container count entries entry form group header holder inner item items left link links list module "
+    "outer panel posts right row section slot stories thread title top unit wrap wrapper zone".split()
+)
 #: Starting one of these ends an open element of the named kinds that it cannot lie in.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -96,7 +103,7 @@ def _hidden(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, s
     style = values.get("style", "").replace(" ", "")
     unseen = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
     labels = LABELS if in_article else LABELS | {"header"}
-    labelled = any((parts := _LETTERS.findall(m)) and labels.issuperset(parts) for m in marks)
+    labelled = any((parts := set(_LETTERS.findall(m))) & labels and parts <= labels | PLACES for m in marks)
     return unseen, name == "form" or (labelled and name not in ("body", "html", "main", "article")), values.get("class", "")
 
 
@@ -195,9 +202,10 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
     window = np.array([0.25, 0.5, 0.25])
     smooth = lambda x: np.convolve(np.pad(x, 1, mode="edge"), window, mode="valid")
     fused = smooth(text_ratio) * (1 + smooth(stop_ratio))
-    score = np.zeros(len(blocks))
+    score, links = np.zeros((2, len(blocks)))
     for rows in paths.values():
         score[rows] = fused[rows].mean()
+        links[rows] = linked[rows].sum() > length[rows].sum() / 2
     chosen = score >= THRESHOLD * score.max()
 
     names, holder = _holder(blocks, np.where(chosen, length, 0))
@@ -205,7 +213,9 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
     around = holder[:-1] if article else holder
     heading = lambda b: bool(b.path) and re.match(r"h[1-6]\b", b.path[-1])
     within = lambda b, places: b.places[: len(places)] == places
-    return [b for b, c in zip(blocks, chosen) if c or (article and within(b, holder)) or (heading(b) and within(b, around))]
+    return [
+        b for b, c, menu in zip(blocks, chosen, links) if c or (article and not menu and within(b, holder)) or (heading(b) and within(b, around))
+    ]
 
 
 def main_text(page: str | None) -> str:

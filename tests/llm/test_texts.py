@@ -43,6 +43,16 @@ def test_labelled_wrappers_of_the_text_stay():
     assert main_text(f"<body><article>{text}</article><form><p>{LEAD}</p></form></body>").split("\n") == expected
 
 
+def test_labelled_parts_and_link_lists_go():
+    """Comments, adverts and notices under common class names, and an unnamed list of links, inside and after the article."""
+    text = f"<h1><a href=/>Title</a></h1><p>{LONG}</p><p>{LEAD}</p>"
+    names = "comment-list comments-area ad-container ad-slot cookie-bar related-posts comments__thread newsletter-box share_links".split()
+    parts = [f"<div class='{name}'><p>{LEAD} I say so, too.</p></div>" for name in names] + ["<ul>" + "<li><a href=/x>Another story, to read</a>" * 6 + "</ul>"]
+    for part in parts:
+        for page in (f"<article>{text}{part}</article>", f"<article>{text}</article>{part}", f"<div class=post>{text}</div>{part}"):
+            assert main_text(f"<html><body>{page}</body></html>").split("\n") == ["Title", LONG.strip(), LEAD], part
+
+
 def test_one_row_per_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0), (2, None, None, 0)], "page_id long, url string, html string, text int")
     rows = extract_text(pages).collect()
