@@ -60,7 +60,7 @@ def _suffixes(least_words: int):
                 seeds = words.shingle_hashes(w.hashes, SEED_WORDS)
                 text = np.repeat(np.arange(len(w)), np.diff(w.first))
                 high = w.first[1:][text]
-                at = window_minima(seeds, rest + 1, (np.arange(len(text)) + least_words <= high)[: len(seeds)])
+                at = window_minima(seeds, rest + 1, (np.arange(len(text)) + least_words <= high)[: len(seeds)], every=True)
                 marks = (w.hashes >> np.uint64(56)).astype(np.uint8)
                 low, high = w.first[:-1][text[at]], high[at]
                 yield pa.RecordBatch.from_arrays(
@@ -103,8 +103,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     does not count, nor does a repeated row with the same doc_id; rows without a
     doc_id are left out. Null texts count as empty.
 
-    Words next to the seed are compared by one byte each, so a span can be a few
-    words too long.
+    Words next to the seed are compared by one byte each. So a span can be a few
+    words too long, and about one in 128 runs that is one word too short is taken for a match.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     width = least_words - SEED_WORDS + 1

@@ -125,6 +125,19 @@ def test_shared_passages_beside_common_phrases(spark):
     assert all(17 <= r["start"] <= 20 and 70 <= r["end"] <= 73 for r in found)
 
 
+def test_shared_passages_that_repeat_a_phrase(spark):
+    """The phrase that selects positions may recur within and beside the passage, at any distance."""
+    rng = random.Random(13)
+    phrase, rows = _sentence(rng, 8), []
+    for i in range(300):
+        passage = [*_sentence(rng, rng.randint(0, 20)), *phrase, *_sentence(rng, rng.randint(1, 15)), *phrase]
+        passage = [*passage, *_sentence(rng, max(0, 50 - len(passage)))]
+        around = lambda: [*_sentence(rng, 15), *phrase, *_sentence(rng, rng.randint(1, 12))]
+        rows += [(2 * i + k, " ".join([*around(), *passage, *around()])) for k in range(2)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r["doc_id"] for r in found} == set(range(600))
+
+
 @pytest.mark.parametrize("block", [50, 1000])
 def test_edited_passages_beside_common_phrases(spark, monkeypatch, block):
     """Pairs of passages with one edited word, all around a phrase that stands in every document."""
