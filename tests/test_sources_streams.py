@@ -161,12 +161,6 @@ def test_pruning_stream_decides_touched_brackets_only(spark):
     assert {2} in batches.values() and len(batches) == 4
 
 
-def _npy(array) -> bytes:
-    out = io.BytesIO()
-    np.save(out, array, allow_pickle=False)
-    return out.getvalue()
-
-
 def test_array_file_stream_keeps_the_latest_delivery(spark):
     """Later files arrive first, last, empty and broken; the stream equals the batch job on all of them."""
     from sphaera.sources import npy
