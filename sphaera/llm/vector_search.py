@@ -124,7 +124,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
     )
     packed = rows.mapInArrow(_packed, "row long, vec_id long, is_query boolean, size int, width int, packed binary")
-    packed = materialize(packed, new_run_dir(spark, "vectors"))
+    folder = new_run_dir(spark, "vectors")
+    packed = materialize(packed, folder)
     n, n_queries = packed.agg(F.count("*"), F.count_if("is_query")).first()
     cells = max(-(-n // MOST_CELL_ROWS), min(CELLS, -(-n // LEAST_CELL_ROWS)), 1)
     blocks = max(-(-n_queries // MOST_CELL_ROWS), 1)
@@ -147,7 +148,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
 
     keys = ["size", "cell", "block"]
     queries = dealt(packed.where("is_query"), "block", blocks, "cell", cells)
-    met = queries.groupBy(keys).cogroup(dealt(packed, "cell", cells, "block", blocks).groupBy(keys))
+    # Read anew: a table grouped with itself loses columns when only rows are counted.
+    candidates = dealt(spark.read.parquet(folder), "cell", cells, "block", blocks)
+    met = queries.groupBy(keys).cogroup(candidates.groupBy(keys))
     hits = met.applyInArrow(search, "row long, query_id long, vec_id long, score long")
     ranked = hits.selectExpr("*", "row_number() OVER (PARTITION BY row ORDER BY score DESC, vec_id) AS rank")
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -45,6 +45,7 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch, tile):
     found = nearest_vectors(df, F.col("vec_id") % 5 == 0, k=6, scale=64)
     assert found.columns == ["query_id", "rank", "vec_id", "score"]
     assert sorted(map(tuple, found.collect())) == _neighbours(rows, 6, 64)
+    assert found.count() == len(_neighbours(rows, 6, 64))
     assert nearest_vectors(df.limit(0), F.col("vec_id") % 5 == 0).count() == 0
 
 
