@@ -24,20 +24,17 @@ def sliding(op: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     return op(x[: len(x) - (width - size)], x[width - size :]) if width > size else x
 
 
-def window_minima(values: np.ndarray, width: int, valid: np.ndarray, every: bool = False) -> np.ndarray:
+def window_minima(values: np.ndarray, width: int, valid: np.ndarray) -> np.ndarray:
     """Positions that hold the smallest value of some run of ``width`` values that starts where ``valid``.
 
-    With ``every``, all places of a value that recurs within a run are taken.
-    Otherwise it is taken about every half width, so periodic text does not
-    select every position, and a run between two of them may have none.
+    A value that recurs within a run is taken about every half width, so periodic text
+    does not select every position, and a run between two of them may have none.
     """
     if len(values) < width:
         return np.zeros(0, dtype=np.int64)
     least = np.where(valid[: len(values) - width + 1], sliding(np.minimum, values, width), np.uint64(0))
     pad = np.zeros(width - 1, dtype=np.uint64)
     at = np.flatnonzero(sliding(np.maximum, np.concatenate((pad, least, pad)), width) == values)
-    if every:
-        return at
     new = np.concatenate(([True], (values[at][1:] != values[at][:-1]) | (np.diff(at) >= width)))[: len(at)]
     start = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0)) if len(at) else at
     cell = (at - at[start]) // max(1, width // 2)

@@ -1,14 +1,14 @@
 """Passages that several documents share, by a sparse suffix array.
 
-Suffixes are kept only where the text itself selects them: at the position of
-the smallest hash in some window of word runs. Two copies of a passage select
-the same positions. Suffixes are sorted by their first words, the seed. Where
-several documents hold a seed, it is extended to passages in every way, from all
-words on its right to all on its left, and equal passages are matched. So a
-passage is found however many documents hold its seed, at a cost that grows with
-their number only. Every suffix carries the words around it in short form, so it
-is extended without fetching texts again; matches of a long passage overlap and
-are joined.
+Every passage selects one of its own positions: where its smallest seed, a run of
+a few words, begins. Only the suffixes that begin there are kept, about one in 20,
+and two copies of a passage keep the same one. A suffix carries hashes of
+the passages that selected it, which tell how far a match reaches to both sides.
+
+The suffixes are sorted by their seeds. One whose neighbours begin with other
+words is in no shared passage and goes at once. Equal suffixes of several
+documents are shared as a whole; the others are extended passage by passage.
+Equal suffixes count as one there, so the work grows with the differing ones.
 """
 
 from __future__ import annotations
@@ -21,75 +21,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sphaera.llm import words
-from sphaera.llm.passages import join_spans, shared_spans, window_minima
+from sphaera.llm.passages import join_spans
 from sphaera.session import new_run_dir
 from sphaera.tables import materialize
 
-#: Words that select a position and must be equal in full.
+#: Words by which a passage selects a position and by which suffixes are sorted.
 SEED_WORDS = 8
 
 
-def _around(marks: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, step: int, n: int) -> np.ndarray:
-    """For each position the next ``n`` marks in direction ``step`` and, last, how many of them its text has."""
-    out = np.zeros((len(at), n + 1), dtype=np.uint8)
-    room = np.clip((high - at) if step > 0 else (at - low + 1), 0, n)
-    index = at[:, None] + step * np.arange(n)
-    out[:, :n] = np.where(np.arange(n) < room[:, None], marks[np.clip(index, 0, len(marks) - 1)], 0)
-    out[:, n] = room
-    return out
-
-
-def _fixed(rows: np.ndarray) -> pa.Array:
-    n, width = rows.shape
-    offsets = np.arange(n + 1, dtype=np.int32) * width
-    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def as_rows(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Equally long binary values as a matrix of bytes."""
-    array = column.combine_chunks()
-    return np.frombuffer(array.buffers()[2], dtype=np.uint8)[array.offset * width :][: len(array) * width].reshape(-1, width)
+def first_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest value, the first of equal ones, in every run of ``width`` values."""
+    at, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        size += step
+    return at
 
 
 def _suffixes(least_words: int):
-    rest = least_words - SEED_WORDS
+    """Texts to suffixes: words before the first passage that selected it, seed hash, and hashes of these passages in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, w in words.slices(batch.column(1)):
+                passages = words.shingle_hashes(w.hashes, least_words)
+                text = np.repeat(np.arange(len(w)), np.diff(w.first))[: len(passages)]
+                whole = np.flatnonzero(np.arange(len(text)) + least_words <= w.first[1:][text])
+                if not len(whole):
+                    continue
                 seeds = words.shingle_hashes(w.hashes, SEED_WORDS)
-                text = np.repeat(np.arange(len(w)), np.diff(w.first))
-                high = w.first[1:][text]
-                at = window_minima(seeds, rest + 1, (np.arange(len(text)) + least_words <= high)[: len(seeds)], every=True)
-                marks = (w.hashes >> np.uint64(56)).astype(np.uint8)
-                low, high = w.first[:-1][text[at]], high[at]
+                chosen = first_minima(seeds, least_words - SEED_WORDS + 1)[whole]
+                new = np.flatnonzero(np.diff(chosen, prepend=-1))
+                start = whole[new]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(first + text[at])),
-                        pa.array((at - low).astype(np.int32)),
-                        pa.array(seeds[at].view(np.int64)),
-                        _fixed(_around(marks, at + SEED_WORDS, low, high, 1, rest)),
-                        _fixed(_around(marks, at - 1, low, high, -1, rest)),
+                        batch.column(0).take(pa.array(first + text[start])),
+                        pa.array((start - w.first[:-1][text[start]]).astype(np.int32)),
+                        pa.array(seeds[chosen[new]].view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.append(new, len(whole)).astype(np.int32)), pa.array(passages[whole].view(np.int64))),
                     ],
-                    names=["doc_id", "at", "key", "right", "left"],
+                    names=["doc_id", "start", "seed", "passages"],
                 )
 
     return run
 
 
-def _passages(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All passages that hold the seeds: suffix, words left of the seed, and a hash of seed and words around it."""
-    n = width - 1
-    seed = words.mix(table["key"].to_numpy().view(np.uint64) ^ np.uint64(SEED_WORDS))
-    sums, rooms = [], []
-    for side, name in enumerate(("left", "right")):
-        marks = as_rows(table[name], width)
-        codes = words.mix(np.arange(1, 256 * n + 1, dtype=np.uint64) + np.uint64(side * 256 * n)).reshape(n, 256)
-        sums.append(np.pad(np.cumsum(codes[np.arange(n), marks[:, :n]], axis=1, dtype=np.uint64), ((0, 0), (1, 0))))
-        rooms.append(marks[:, n].astype(np.int64)[:, None])
-    before = np.arange(width)
-    row, left = np.nonzero((before <= rooms[0]) & (n - before <= rooms[1]))
-    return row, left, words.mix(sums[0][row, left] + sums[1][row, n - left] + seed[row])
+def _beside_equal_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted suffixes without those whose neighbours have other seeds; the ends of a batch stay, as their neighbours are elsewhere."""
+    for batch in batches:
+        seed = batch.column("seed").to_numpy()
+        same = np.concatenate(([True], seed[1:] == seed[:-1], [True]))
+        yield batch.filter(pa.array((same[1:] | same[:-1])[: len(seed)]))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -97,62 +81,38 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
     ``doc_id``, ``start`` and ``end`` (words before the span, and up to its end),
-    ``n_words`` and ``other_id`` (a document that shares words of the span). Every
-    shared run of at least ``least_words`` words is found; touching runs are
-    joined. Documents without one have no row. Repetition within one document
-    does not count, nor does a repeated row with the same doc_id; rows without a
-    doc_id are left out. Null texts count as empty.
-
-    Words next to the seed are compared by one byte each. So a span can be a few
-    words too long, and about one in 128 runs that is one word too short is taken for a match.
+    ``n_words`` and ``other_id`` (a document that shares words of the span). A word
+    is in a span exactly if it is in a run of ``least_words`` words that another
+    document holds too; touching runs are joined. Documents without one have no
+    row. Repetition within one document does not count, nor does a repeated row
+    with the same doc_id; rows without a doc_id are left out. Null texts count as
+    empty. Passages are compared by 64-bit hashes.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    width = least_words - SEED_WORDS + 1
-    suffixes = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _suffixes(least_words), f"doc_id {id_type}, at int, key long, right binary, left binary"
-    )
+    if least_words < SEED_WORDS:
+        raise ValueError(f"passages have at least {SEED_WORDS} words")
+    spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, start int, seed long, passages array<long>"
+    suffixes = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_suffixes(least_words), schema)
+    # A frequent seed may fill many partitions: the range goes on over documents.
+    ordered = suffixes.repartitionByRange("seed", "doc_id", "start").sortWithinPartitions("seed")
+    kept = ordered.mapInArrow(_beside_equal_seeds, schema).withColumn("suffix", F.xxhash64("passages"))
+    kept = materialize(kept, new_run_dir(spark, "suffixes"))
 
-    def find(table: pa.Table, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        row, left, passage = _passages(table, width)
-        order = np.argsort(passage, kind="stable")
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(passage[order]) != 0)))[: len(order)]
-        if not len(starts):
-            return row, row, row, row
-        held, size = doc[row][order], np.diff(np.append(starts, len(order)))
-        low, high = np.empty_like(row), np.empty_like(row)
-        low[order] = np.repeat(np.minimum.reduceat(held, starts), size)
-        high[order] = np.repeat(np.maximum.reduceat(held, starts), size)
-        shared = low < high
-        row, left, other = row[shared], left[shared], np.where(low != doc[row], low, high)[shared]
-        new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(left, prepend=-1) != 1))
-        if not len(new):
-            return row, row, row, row
-        last, at = np.append(new[1:], len(row)) - 1, table["at"].to_numpy()[row[new]]
-        return row[new], at - left[last], at - left[new] + least_words, np.minimum.reduceat(other, new)
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                table = pa.Table.from_batches([batch.slice(at, 1000)])
-                row, left, passage = _passages(table, width)
-                ids = table.select(["seed", "low", "high"]).take(pa.array(row))
-                columns = [*ids.columns, pa.array(left, pa.int32()), pa.array(passage.view(np.int64))]
-                yield from pa.table(columns, names=["seed", "low", "high", "before", "passage"]).to_batches()
-
-    spans, rest = shared_spans(suffixes, find)
-    spark, around = docs.sparkSession, ["key", "right", "left"]
     ends = [F.min("low").alias("low"), F.max("high").alias("high")]
-    seeds = rest.groupBy(*around).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    seeds = materialize(seeds.withColumn("seed", F.monotonically_increasing_id()), new_run_dir(spark, "seeds"))
-    several = seeds.groupBy("key").agg(*ends).where("low < high").select("key")
-    passages = seeds.join(several, "key").mapInArrow(extend, f"seed long, low {id_type}, high {id_type}, before int, passage long")
-    passages = materialize(passages, new_run_dir(spark, "seed-passages"))
+    distinct = kept.groupBy("seed", "suffix", "passages").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    distinct = materialize(distinct, new_run_dir(spark, "distinct-suffixes"))
+    differing = distinct.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    whole = distinct.where("low < high").join(differing, "seed", "left_anti").selectExpr(
+        "seed", "suffix", "0 as first", "size(passages) - 1 as last", "low", "high"
+    )
+    passages = distinct.join(differing, "seed", "left_semi").select("seed", "suffix", "low", "high", F.posexplode("passages").alias("at", "passage"))
     shared = passages.groupBy("passage").agg(*ends).where("low < high")
-    # All passages of a seed overlap in it, so they are one span.
-    found = passages.select("seed", "before", "passage").join(shared, "passage").groupBy("seed")
-    found = found.agg(F.max("before").alias("most"), F.min("before").alias("least"), *ends)
-    between = rest.join(seeds.select("seed", *around).join(found, "seed"), around).selectExpr(
-        "doc_id", "at - most as start", f"at - least + {least_words} as end", "if(doc_id <> low, low, high) as other_id"
+    # All passages of a suffix hold its seed, so they are one span.
+    extended = passages.drop("low", "high").join(shared, "passage").groupBy("seed", "suffix").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), *ends
+    )
+    spans = kept.select("doc_id", "start", "seed", "suffix").join(whole.unionByName(extended), ["seed", "suffix"]).selectExpr(
+        "doc_id", "start + first as start", f"start + last + {least_words} as end", "if(doc_id <> low, low, high) as other_id"
     )
-    spans = join_spans(spans.unionByName(between))
+    spans = join_spans(spans)
     return spans.selectExpr("doc_id", "start", "end", "end - start as n_words", "other_id")

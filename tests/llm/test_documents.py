@@ -106,13 +106,49 @@ def test_shared_passages_are_found_and_others_left_alone(docs, texts):
         for at in range(len(w) - 49):
             runs[tuple(w[at : at + 50])].add(i)
     expected = set().union(*(ids for ids in runs.values() if len(ids) > 1))
-    found = repeated_passages(docs).collect()
-    assert {r["doc_id"] for r in found} == expected
-    assert all(r["n_words"] >= 50 for r in found)
+    assert {r["doc_id"] for r in repeated_passages(docs).collect()} == expected
     near = {r["doc_id"] for r in near_duplicate_passages(docs).collect()}
     assert expected <= near <= expected | set(range(2, 4)) | set(range(43, 49))
 
 
+def _shared_words(rows, least):
+    """Plain version: words of each document in a run of ``least`` words that another document holds."""
+    held = defaultdict(set)
+    for i, text in rows:
+        w = (text or "").split()
+        for at in range(len(w) - least + 1):
+            held[tuple(w[at : at + least])].add(i)
+    out = set()
+    for i, text in rows:
+        w = (text or "").split()
+        for at in range(len(w) - least + 1):
+            if len(held[tuple(w[at : at + least])]) > 1:
+                out |= {(i, k) for k in range(at, at + least)}
+    return out
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnopqrstuvwxyz"])
+def test_shared_passages_equal_a_plain_search(spark, letters):
+    """Texts patched together from common pieces of any length; few letters make periodic text."""
+    rng = random.Random(14)
+    piece = lambda n: [rng.choice(letters) for _ in range(n)]
+    pieces = [piece(rng.randint(1, 40)) for _ in range(40)] + [["a"] * 30]
+    rows = [(i, " ".join(sum((rng.choice(pieces) if rng.random() < 0.8 else piece(9) for _ in range(rng.randint(0, 9))), []))) for i in range(300)]
+    rows += [(300, None), (301, ""), rows[5], (302, rows[6][1])]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), least_words=20).collect()
+    assert {(r["doc_id"], k) for r in found for k in range(r["start"], r["end"])} == _shared_words(rows, 20)
+    assert all(r["other_id"] != r["doc_id"] and r["n_words"] == r["end"] - r["start"] for r in found)
+
+
+def test_runs_one_word_too_short_are_not_shared(spark):
+    rng = random.Random(15)
+    rows = []
+    for i in range(1000):
+        run = _sentence(rng, 49)
+        rows += [(2 * i + k, " ".join([*_sentence(rng, 20), f"x{i}-{k}", *run, f"y{i}-{k}", *_sentence(rng, 20)])) for k in range(2)]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
 def test_shared_passages_beside_common_phrases(spark):
     """Each passage stands in two documents only; the phrase that it ends in stands in all."""
     rng = random.Random(11)
@@ -122,7 +158,7 @@ def test_shared_passages_beside_common_phrases(spark):
         rows += [(2 * i + k, " ".join([*_sentence(rng, 20), *passage, *_sentence(rng, 60)])) for k in range(2)]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
     assert sorted((r["doc_id"], r["other_id"]) for r in found) == [(i, i ^ 1) for i in range(600)]
-    assert all(17 <= r["start"] <= 20 and 70 <= r["end"] <= 73 for r in found)
+    assert all((r["start"], r["end"]) == (20, 70) for r in found)
 
 
 def test_shared_passages_that_repeat_a_phrase(spark):
