@@ -395,6 +395,48 @@ def parallel_coordinates(report: DataFrame, ranges: dict[str, tuple[float, float
     )
 
 
+#: Bounds of the axes that are equal in every study's plot; the others span the observed values.
+AXIS_BOUNDS = {"nhu": (32, 1024), "nhl": (1, 10), "lr": (1e-5, 1e-3), "wd": (1e-6, 1e-3), "do": (0, 0.5), "nmae": (0, 12.5)}
+
+
+def shared_parallel_axes(report: DataFrame) -> DataFrame:
+    """Positions of the trials of all studies on the same parallel axes, once for each column that leads and colours the plot.
+
+    The other seven columns are the axes, rescaled onto the first one's range.
+    ``st`` and ``bs`` become 0-based codes of their sorted distinct values over all
+    studies. Values beyond the fixed bounds are not clipped; nMAE colours from 1 to 10.
+    """
+    columns = [*AXES, "nmae"]
+    known = F.broadcast(report.agg(*[F.array_sort(F.collect_set(c)).alias(f"_{c}") for c in ("st", "bs")]))  # one row
+    rows = report.crossJoin(known)
+
+    def parts(name: str) -> tuple[Column, Column, Column]:
+        """Value, lower and upper bound of a column, as doubles."""
+        if name in AXIS_BOUNDS:
+            low, high = AXIS_BOUNDS[name]
+            return F.col(name).cast("double"), F.lit(float(low)), F.lit(float(high))
+        code = F.when(F.col(name).isNotNull(), F.array_position(f"_{name}", F.col(name)) - 1)
+        return code.cast("double"), F.lit(0.0), F.when(F.size(f"_{name}") > 0, F.size(f"_{name}") - 1.0)
+
+    def share(name: str) -> Column:
+        value, low, high = parts(name)
+        return F.when(high != low, (value - low) / (high - low))
+
+    places = []
+    for leading in columns:
+        colour = (parts(leading)[0] - 1) / 9 if leading == "nmae" else share(leading)
+        axes = [c for c in columns if c != leading]
+        _, low, high = parts(axes[0])
+        for i, axis in enumerate(axes):
+            value = parts(axis)[0]
+            position = share(axis) * (high - low) + low if i else value
+            places.append(F.struct(
+                F.lit(leading).alias("leading"), F.lit(axis).alias("axis"), F.lit(i).alias("axis_order"),
+                value.alias("raw_value"), position.alias("position"), colour.alias("colour"),
+            ))
+    return rows.select("study_id", "trial_number", F.inline(F.array(*places)))
+
+
 def compare_feature_sets(report_with_set: DataFrame, n: int = 10,
                          feature_sets: tuple[str, ...] = ("X1", "X2", "X3", "X4")) -> DataFrame:
     """Each feature set's ``n`` best tuning trials, with model size mapped to a 50–200 marker size.

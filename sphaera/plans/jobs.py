@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sphaera.operators import cleaning, features, metrics, network, profiling, scaling, search, splitting, study
+from sphaera.operators import cleaning, features, metrics, network, profiling, saved_models, scaling, search, splitting, study
 from sphaera.plans.samples import SampleStages
 from sphaera.session import new_run_dir
 from sphaera.sources import csv_files, npy, stores
@@ -271,6 +271,10 @@ def parallel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.parallel_coordinates(_report(spark, data_dir))
 
 
+def shared_parallel_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.shared_parallel_axes(_report(spark, data_dir))
+
+
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _report_with_set(spark, data_dir).where(F.col("kind") == "tuning")
     return study.compare_feature_sets(rows, n=10)
@@ -349,6 +353,37 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error margin of every saved model and its coverage; the test predictions are written with their bounds."""
+    st = SampleStages(spark, data_dir)
+    stats = st.scaler("standard")
+    report, _ = saved_models.prediction_intervals(
+        scaling.apply_scaler(st.rows, stats), stats, read_table(spark, data_dir, "weights"),
+        network.latest_checkpoints(_catalog(spark, data_dir)), new_run_dir(spark, "prediction_intervals"),
+    )
+    return report
+
+
+def ensemble_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_models.ensemble_errors(
+        SampleStages(spark, data_dir).scaled, _current(spark, data_dir), read_table(spark, data_dir, "weights"),
+        network.latest_checkpoints(_catalog(spark, data_dir)), new_run_dir(spark, "ensemble_errors"),
+    )
+
+
+def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature set's best saved model for raw features, written as a table."""
+    best = network.best_models(read_table(spark, data_dir, "trials"), _catalog(spark, data_dir), "feature_set")
+    stats = SampleStages(spark, data_dir).scaler("standard")
+    return materialize(saved_models.publish_models(best, read_table(spark, data_dir, "weights"), stats), new_run_dir(spark, "published_models"))
+
+
+def changes_since_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_models.changes_since_training(
+        read_table(spark, data_dir, "samples"), _current(spark, data_dir), read_table(spark, data_dir, "studies"), read_table(spark, data_dir, "weights")
+    )
+
+
 def predict_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for every row of the delivered array files, by the best saved model of their feature set."""
     best = network.best_models(read_table(spark, data_dir, "trials"), _catalog(spark, data_dir), "feature_set")
