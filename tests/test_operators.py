@@ -311,3 +311,31 @@ def test_parallel_coordinates_fixed_ranges(spark):
     lo0, hi0 = min(r["position"] for r in codes), max(r["position"] for r in codes)
     for r in fixed:
         assert r["position"] == pytest.approx((r["raw_value"] - 1) / 9 * (hi0 - lo0) + lo0)
+
+
+def test_kth_smallest_counts_repeated_values(spark):
+    values = {1: [0.0, 0.0, 3.0, 3.0, 3.0001, 1e9], 2: [5.0] * 40 + [5.001] * 60, 3: [1.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g int, v double")
+    for k in (1, 2, 3, 5, 6, 41, 100):
+        got = {r["g"]: (r["n"], r["v"]) for r in quantiles.kth_smallest(df, ["g"], "v", lambda n: F.lit(k) + 0 * n).collect()}
+        assert got == {g: (len(vs), sorted(vs)[k - 1] if k <= len(vs) else None) for g, vs in values.items()}
+
+
+def test_error_sums_leave_the_lanes_not_predictions(spark, monkeypatch):
+    """One row per model and lane is returned, however many rows are scored; made-up networks, one with a NaN weight."""
+    monkeypatch.setattr(network, "LANE_ROWS", 400)
+    weights = spark.createDataFrame(
+        [(t, 1, 0, 3, 1, [w, 0.0, 1.0], [0.5]) for t, w in ((1, 1.0), (2, -2.0), (3, float("nan")))],
+        "trial_id long, epoch int, layer int, n_in int, n_out int, weight array<float>, bias array<float>",
+    )
+    models = spark.createDataFrame([(t, 1, "X3", 4, None) for t in (1, 2, 3)], "trial_id long, epoch int, feature_set string, n_params long, reason string")
+    x, y = np.random.default_rng(3).normal(size=(1000, 3)), np.arange(1000) % 7 - 100.0
+    rows = spark.createDataFrame([(i, "X3", x[i].tolist(), float(y[i])) for i in range(1000)], "sample_id long, dataset string, features array<double>, true_scaled double")
+    parts = network.score_models(rows, weights, models, tempfile.mkdtemp(prefix="sphaera-sums-"), network._error_sums, network.SUMS_SCHEMA)
+    assert parts.count() == 3 * 3
+    got = {r["trial_id"]: r for r in network.error_sums(rows, weights, models, tempfile.mkdtemp(prefix="sphaera-sums-")).collect()}
+    for trial, w in ((1, 1.0), (2, -2.0)):
+        e = y - (w * x[:, 0] + x[:, 2] + 0.5)
+        assert (got[trial]["n"], got[trial]["n_nan"]) == (1000, 0)
+        assert got[trial]["square"] == pytest.approx(np.sum(e * e)) and got[trial]["r2"] == pytest.approx(1 - np.sum(e * e) / np.sum((y - y.mean()) ** 2))
+    assert (got[3]["n"], got[3]["n_nan"]) == (0, 1000)
