@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from sphaera.operators import network
 from sphaera.session import new_run_dir
 from sphaera.tables import write_predictions
 
@@ -19,3 +20,8 @@ def test_predictions_store_the_order_of_samples_once(spark):
     assert write_predictions(rows, path).count() == models * samples
     folder = path.removeprefix("file://").removeprefix("file:")
     assert sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder)) < 1_000_000
+
+
+def test_hidden_values_of_a_product_fit_the_cache():
+    """Layers of 64 units in doubles: within half a megabyte, a product doesn't wait for memory."""
+    assert network.PRODUCT_ROWS * 64 * 8 <= 1 << 19
