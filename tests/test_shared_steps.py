@@ -6,11 +6,19 @@ import os
 
 from pyspark.sql import functions as F
 
-from sphaera.operators import network
+from sphaera.operators import network, splitting
 from sphaera.session import new_run_dir
 from sphaera.tables import write_predictions
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().toString()
+
+
+def _samples(spark, n: int = 50):
+    return spark.range(n).select(F.col("id").alias("sample_id"), F.lit("X3").alias("dataset"), (F.col("id") * 0.5).alias("f_1"))
+
+
 def test_predictions_store_the_order_of_samples_once(spark):
     models, samples = 60, 30_000
     rows = spark.range(0, models * samples, 1, 1).select(
@@ -25,3 +33,16 @@ def test_predictions_store_the_order_of_samples_once(spark):
 def test_hidden_values_of_a_product_fit_the_cache():
     """Layers of 64 units in doubles: within half a megabyte, a product doesn't wait for memory."""
     assert network.PRODUCT_ROWS * 64 * 8 <= 1 << 19
+
+
+def test_preview_sorts_no_whole_table(spark):
+    clean = _samples(spark)
+    splits = clean.select("sample_id", "dataset", F.lit("train").alias("split"), F.col("sample_id").alias("position"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shown = splitting.preview_samples(clean, splits, n=5)
+        assert "SortMergeJoin" not in _plan(shown)
+        assert {(r["sample_id"], r["f_1"]) for r in shown.collect()} == {(i, i * 0.5) for i in range(5)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
