@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from sphaera.operators import network, splitting
+from sphaera.operators import network, quantiles, splitting
 from sphaera.session import new_run_dir
 from sphaera.tables import write_predictions
 
@@ -46,3 +46,9 @@ def test_preview_sorts_no_whole_table(spark):
         assert {(r["sample_id"], r["f_1"]) for r in shown.collect()} == {(i, i * 0.5) for i in range(5)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_quantile_sketches_are_computed_once(spark):
+    found = quantiles.exact_quantiles(_samples(spark, 101), ["dataset"], "f_1", [0.25, 0.5], ["a", "b"])
+    assert "percentile_approx" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("X3", 101, 12.5, 25.0)]
