@@ -9,13 +9,17 @@ partial aggregate or a join against a group-level table.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sphaera.operators.quantiles import exact_quantiles
 from sphaera.operators.ranking import value_bucket
 from sphaera.operators.scaling import long_values
+from sphaera.session import new_run_dir
 from sphaera.tables import materialize
 
 GROUP = ["dataset", "split", "column_index", "column_name"]
@@ -162,30 +166,48 @@ def _kde_stats(vals: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
+def _kernel_sums(points: int):
+    """Counted values to one row per curve: the sum of their kernels at every point of the curve."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        curves: dict[str, np.ndarray] = {}
+        for batch in batches:
+            names = batch.column("curve").dictionary_encode()
+            number = names.indices.to_numpy()
+            value, weight = (batch.column(c).to_numpy() for c in ("value", "weight"))
+            for i in range(len(names.dictionary)):
+                at = np.flatnonzero(number == i)
+                curve = names.dictionary[i].as_py()
+                low, high, bandwidth = (batch.column(c)[int(at[0])].as_py() for c in ("vmin", "vmax", "bandwidth"))
+                x = low + np.arange(points) * (high - low) / (points - 1)
+                z = (x[:, None] - value[at]) / bandwidth
+                curves[curve] = curves.get(curve, 0.0) + np.exp(-0.5 * z * z) @ weight[at]
+        if curves:
+            yield pa.RecordBatch.from_pydict({"curve": list(curves), "sums": [s.tolist() for s in curves.values()]})
+
+    return run
+
+
 def density_curves(scaled_rows: DataFrame, points: int = 200) -> DataFrame:
     """Exact Gaussian kernel density of every scaled feature per dataset and split.
 
     Each curve is evaluated at ``points`` evenly spaced values over the split's
     own range, with bandwidth σ_sample·n^(−1/5). Equal values are counted first
     and share one kernel, so the cost is distinct values × points. The
-    counted values are dealt evenly over tasks, as they are few bytes but much work.
+    counted values are dealt evenly over tasks, as they are few bytes but much work;
+    a task returns one sum per point of each curve.
     """
     vals = long_values(scaled_rows, include_target=False)
-    stats = _kde_stats(vals, GROUP)
-    steps = float(points - 1)
-    counted = vals.groupBy(*GROUP, "value").agg(F.count(F.lit(1)).alias("weight"))
+    stats = _kde_stats(vals, GROUP).withColumn("curve", F.concat_ws("/", "dataset", "split", "column_index"))
+    stats = F.broadcast(materialize(stats, new_run_dir(vals.sparkSession, "density_statistics")))
+    counted = vals.groupBy(*GROUP, "value").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     counted = counted.repartition(int(vals.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    joined = counted.join(F.broadcast(stats), GROUP)
-    contrib = joined.select(
-        *GROUP, "n", "bandwidth", "vmin", "vmax", "value", "weight",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"),
-    )
-    x = F.col("vmin") + F.col("k") * (F.col("vmax") - F.col("vmin")) / F.lit(steps)
-    z = (x - F.col("value")) / F.col("bandwidth")
-    curves = contrib.groupBy(*GROUP, "k", "n", "bandwidth", "vmin", "vmax").agg(F.sum(F.col("weight") * F.exp(-0.5 * z * z)).alias("_s"))
+    joined = counted.join(stats, GROUP).select("curve", "value", "weight", "vmin", "vmax", "bandwidth")
+    parts = joined.mapInArrow(_kernel_sums(points), "curve string, sums array<double>")
+    curves = parts.select("curve", F.posexplode("sums").alias("k", "_s")).groupBy("curve", "k").agg(F.sum("_s").alias("_s")).join(stats, "curve")
     return curves.select(
-        "dataset", "split", "column_name", F.col("k").cast("int"),
-        (F.col("vmin") + F.col("k") * (F.col("vmax") - F.col("vmin")) / F.lit(steps)).alias("x"),
+        "dataset", "split", "column_name", "k",
+        (F.col("vmin") + F.col("k") * (F.col("vmax") - F.col("vmin")) / F.lit(float(points - 1))).alias("x"),
         (F.col("_s") / (F.col("n") * F.col("bandwidth") * F.lit(SQRT_2PI))).alias("density"),
         "bandwidth",
     )

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from sphaera.operators import network, quantiles, splitting
+from sphaera.operators import network, profiling, quantiles, splitting
 from sphaera.session import new_run_dir
 from sphaera.tables import write_predictions
 
@@ -52,3 +52,10 @@ def test_quantile_sketches_are_computed_once(spark):
     found = quantiles.exact_quantiles(_samples(spark, 101), ["dataset"], "f_1", [0.25, 0.5], ["a", "b"])
     assert "percentile_approx" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [("X3", 101, 12.5, 25.0)]
+
+
+def test_density_kernels_are_summed_where_the_values_are(spark):
+    rows = _samples(spark).select("sample_id", "dataset", F.lit("train").alias("split"), F.array("f_1", "f_1", "f_1").alias("features"))
+    curves = profiling.density_curves(rows, points=20)
+    assert "EXP(" not in _plan(curves)
+    assert curves.count() == 3 * 20
