@@ -266,8 +266,16 @@ def near_duplicate_passages(
         row = order[np.repeat(starts[found[:, 0]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
         _, first, last, low, high = np.repeat(found, n, axis=0).T
         other = np.where(low != doc[row], low, high)
-        at, real = table["at"].to_numpy()[row], other != doc[row]
-        return row[real], (at + first)[real], (at + last + least_words)[real], other[real]
+        real = np.flatnonzero(other != doc[row])
+        real = real[np.argsort(row[real], kind="stable")]
+        # All passages of a window hold its node, so they join into one span.
+        new = np.flatnonzero(np.diff(row[real], prepend=-1))
+        if not len(new):
+            return row[:0], row[:0], row[:0], row[:0]
+        first, last, other = (op.reduceat(x[real], new) for op, x in ((np.minimum, first), (np.maximum, last), (np.minimum, other)))
+        row = row[real][new]
+        at = table["at"].to_numpy()[row]
+        return row, at + first, at + last + least_words, other
 
     spans, rest = shared_spans(windows, find)
     between = _between_blocks(rest, near_spans).selectExpr(

@@ -189,6 +189,20 @@ def test_edited_passages_beside_common_phrases(spark, monkeypatch, block):
     assert len({r["doc_id"] for r in found}) >= 0.99 * len(rows)
 
 
+def test_a_window_has_one_span_for_all_its_near_copies(spark, monkeypatch):
+    """40 copies of a text, each with another edited word, have about 500 windows and many more pairs of them."""
+    written, join = [], window_dedup.join_spans
+    monkeypatch.setattr(window_dedup, "join_spans", lambda spans: (written.append(spans.count()), join(spans))[1])
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(120)]
+    rows = []
+    for i in range(40):
+        at = rng.randrange(120)
+        rows.append((i, " ".join([*words[:at], f"edit{i}", *words[at + 1 :]])))
+    assert near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).count() == 40
+    assert written[0] < 1000
+
+
 def test_plans_hold_every_piece_once():
     rng = random.Random(3)
     for _ in range(100):
