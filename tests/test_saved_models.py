@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sphaera.functions.schema import feature_array
-from sphaera.operators import saved_models
+from sphaera.operators import network, saved_models, scaling
 from sphaera.operators.cleaning import clean_samples
 from sphaera.plans import jobs
 from sphaera.plans.reference_sql import load_sql
@@ -52,6 +52,25 @@ def test_margins_are_the_order_statistic_of_validation_errors(spark, sf_dir, out
             assert row["coverage"] == pytest.approx(np.mean(test <= margin))
 
 
+def test_only_test_predictions_are_stored_with_their_bounds(spark, sf_dir, tmp_path):
+    stages, out = SampleStages(spark, sf_dir), str(tmp_path / "intervals")
+    stats, weights = stages.scaler("standard"), read_table(spark, sf_dir, "weights")
+    catalog = network.checkpoint_catalog(weights, read_table(spark, sf_dir, "trials"), read_table(spark, sf_dir, "studies"))
+    report, bounded = saved_models.prediction_intervals(
+        scaling.apply_scaler(stages.rows, stats), stats, weights, network.latest_checkpoints(catalog), out
+    )
+    models = {r["trial_id"]: r for r in report.collect()}
+    rows = bounded.collect()
+    assert rows and len(rows) == sum(m["n_test"] for m in models.values())
+    for r in rows:
+        margin = models[r["trial_id"]]["margin"]
+        bounds = (None, None) if margin is None else (pytest.approx(r["pred_raw"] - margin, rel=1e-5, abs=1e-5), pytest.approx(r["pred_raw"] + margin, rel=1e-5, abs=1e-5))
+        assert (r["lower"], r["upper"]) == bounds
+    assert {f.dataType.simpleString() for f in bounded.schema if f.name in ("pred_raw", "lower", "upper")} == {"float"}
+    stored = {f.name: spark.read.parquet(str(f)).count() for f in (tmp_path / "intervals").iterdir() if not list(f.glob("scoring_plan"))}
+    assert [name for name, n in stored.items() if n > len(models)] == ["test_intervals"]
+
+
 def test_ensembles_average_the_best_models(spark, sf_dir, outputs):
     models, _ = outputs
     values = {r["trial_id"]: r["value"] for r in read_table(spark, sf_dir, "trials").orderBy("updated_at").collect() if r["state"] == "COMPLETE"}
