@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from sphaera.operators import network
 from sphaera.plans import jobs
 from sphaera.plans.reference_sql import load_sql
 from tests.compare import run_duckdb
@@ -110,3 +112,16 @@ def test_validate_checkpoints_matches_numpy(spark, sf_dir, con):
         assert got[key]["mse"] == pytest.approx(np.mean(e * e), rel=1e-9)
         assert got[key]["loss"] == pytest.approx(np.mean(np.where(np.abs(e) < 1, 0.5 * e * e, np.abs(e) - 0.5)), rel=1e-9)
         assert got[key]["r2"] == pytest.approx(1 - np.sum(e * e) / np.sum((y - y.mean()) ** 2), rel=1e-9)
+
+
+def test_error_sums_leave_out_nan_outputs_across_products(spark, tmp_path):
+    """Made-up network: max(0, 2x + 1) + max(0, -x), over more rows than one product takes."""
+    n = network.PRODUCT_ROWS + 7
+    x = np.append(np.linspace(-3, 3, n - 1), np.nan)
+    table = pa.table({"features": pa.array([[v] for v in x]), "true_scaled": np.zeros(n)})
+    layers = [(np.array([[2.0], [-1.0]]), np.array([1.0, 0.0])), (np.array([[1.0, 1.0]]), np.array([0.0]))]
+    got = network._error_sums(table)(1, 2, layers).to_pylist()[0]
+    e = np.maximum(0, 2 * x[:-1] + 1) + np.maximum(0, -x[:-1])
+    assert (got["n"], got["n_nan"], got["n_nonzero"], got["n_close"]) == (n - 1, 1, 0, int((e < 0.1).sum()))
+    expected = {"square": (e * e).sum(), "absolute": e.sum(), "huber": np.where(e < 1, 0.5 * e * e, e - 0.5).sum(), "relative": 0}
+    assert {k: got[k] for k in expected} == pytest.approx(expected, rel=1e-12)
