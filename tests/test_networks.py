@@ -125,3 +125,15 @@ def test_error_sums_leave_out_nan_outputs_across_products(spark, tmp_path):
     assert (got["n"], got["n_nan"], got["n_nonzero"], got["n_close"]) == (n - 1, 1, 0, int((e < 0.1).sum()))
     expected = {"square": (e * e).sum(), "absolute": e.sum(), "huber": np.where(e < 1, 0.5 * e * e, e - 0.5).sum(), "relative": 0}
     assert {k: got[k] for k in expected} == pytest.approx(expected, rel=1e-12)
+
+
+def test_copies_of_weights_do_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(network, "LANE_ROWS", 10)
+    rows = spark.range(5000).selectExpr("'X3' as dataset")
+    models = spark.createDataFrame([(1, 1, "X3", None)], "trial_id long, epoch int, feature_set string, reason string")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        assert [r["_lanes"] for r in network.scoring_plan(rows, models).collect()] == [network.MOST_LANES]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
