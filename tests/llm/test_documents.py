@@ -10,6 +10,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -203,6 +205,48 @@ def test_a_window_has_one_span_for_all_its_near_copies(spark, monkeypatch):
     assert written[0] < 1000
 
 
+def _edited_windows(copies: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different windows of the most frequent signature among copies of a text with two edited words in a hundred, and their documents."""
+    rng = random.Random(8)
+    words = _sentence(rng, 200)
+    texts = [" ".join(w if rng.random() > 0.02 else "".join(rng.choices("abcdefgh", k=5)) for w in words) for _ in range(copies)]
+    batch = pa.record_batch({"doc_id": pa.array(range(copies)), "text": pa.array(texts)})
+    table = pa.Table.from_batches(window_dedup._windows(46, 1)([batch]))
+    key = Counter(table["key"].to_pylist()).most_common(1)[0][0]
+    table = table.filter(pc.equal(table["key"], key))
+    around, first = np.unique(window_dedup.as_rows(table["around"], 50), axis=0, return_index=True)
+    return np.full(len(first), key), around, table["doc_id"].to_numpy()[first]
+
+
+def test_comparisons_of_edited_copies_grow_with_their_number(monkeypatch):
+    verified, pairs = window_dedup._verified, []
+    monkeypatch.setattr(window_dedup, "_verified", lambda *a: (pairs.append(len(a[2])), verified(*a))[1])
+
+    def compare(copies: int, partners: int) -> tuple[float, np.ndarray]:
+        monkeypatch.setattr(window_dedup, "PARTNERS", partners)
+        pairs.clear()
+        key, around, doc = _edited_windows(copies)
+        found = window_dedup._one_per_window(window_dedup._near_spans(key, around, doc, doc, 46, 41))
+        return sum(pairs) / len(key), found[:, :3]
+
+    few, _ = compare(500, 16)
+    many, found = compare(2000, 16)
+    assert many < 1.5 * few
+    every, expected = compare(2000, 10**6)
+    assert every > 5 * many
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_windows_of_a_frequent_signature_have_one_span_each(spark):
+    key, around, doc = _edited_windows(300)
+    rows = [(int(d) + copy, 100, int(k), bytearray(a)) for k, a, d in zip(key, around, doc) for copy in (0, 1000)]
+    compare, as_rows = window_dedup._near_spans, window_dedup.as_rows
+    near = lambda key, around, low, high: compare(key, as_rows(around, 50), low, high, 46, 41)
+    spans = window_dedup._between_blocks(spark.createDataFrame(rows, "doc_id long, at int, key long, around binary"), near).collect()
+    assert sorted(r["doc_id"] for r in spans) == sorted(r[0] for r in rows)
+    assert all(r["other_id"] != r["doc_id"] for r in spans)
+
+
 def test_plans_hold_every_piece_once():
     rng = random.Random(3)
     for _ in range(100):
