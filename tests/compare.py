@@ -66,7 +66,8 @@ def run_duckdb(folder: str, sql: str):
     """Run one statement over copies of the tables in ``folder``; returns an Arrow table.
 
     Tables are loaded first, since DuckDB fails now and then with an internal
-    error when one statement scans the same Parquet file many times.
+    error when one statement scans the same Parquet file many times. Another, in
+    its cache of dictionaries, comes up only with several threads.
     """
     import duckdb
 
@@ -74,6 +75,7 @@ def run_duckdb(folder: str, sql: str):
 
     with duckdb.connect() as con:
         con.execute("SET TimeZone = 'UTC'")
+        con.execute("SET threads = 1")
         for t in TABLES:
             if t in sql:
                 con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
